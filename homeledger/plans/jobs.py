@@ -10,14 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeledger.operators import affordability as _afford
+from homeledger.operators import audits as _audits
 from homeledger.operators import cards, marts
 from homeledger.operators.indicators import latest_indicators as _latest_indicators
 from homeledger.operators.indicators import latest_mortgage_rate as _latest_mortgage_rate
 from homeledger.operators.staging import stage_indicators as _stage_indicators
 from homeledger.operators.staging import stage_listings as _stage_listings
+from homeledger.operators import messages as _messages
+from homeledger.operators import quality as _quality
+from homeledger.plans import refresh as _refresh
 from homeledger.plans.store import TableStore
 from homeledger.session import warehouse_root
+from homeledger.sources import responses as _responses
 from homeledger.sources import tables
+from homeledger.sources.listings_csv import listing_text
+from homeledger.sources.warehouse import CatalogWarehouse
 
 GOLD_DATABASE = "gold"
 
@@ -50,17 +58,6 @@ def latest_mortgage_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- marts -------------------------------------------------------------------------------
 
-def build_marts(listings: DataFrame, indicators: DataFrame) -> dict[str, DataFrame]:
-    """The five mart plans over staged inputs (not yet stored)."""
-    return {
-        "gold_price_stats": marts.gold_price_stats(listings, indicators),
-        "gold_city_stats": marts.gold_city_stats(listings),
-        "gold_property_segments": marts.gold_property_segments(listings),
-        "gold_affordability": marts.gold_affordability(listings, indicators),
-        "gold_market_overview": marts.gold_market_overview(listings, indicators),
-    }
-
-
 def _mart_order(name: str) -> list | None:
     if name == "gold_property_segments":
         return [F.asc("segment_sort_order")]
@@ -177,3 +174,176 @@ def card_top_cities_by_price(spark, data_dir):
 
 def card_top_cities_by_listings(spark, data_dir):
     return cards.card_top_cities_by_listings(gold_city_stats(spark, data_dir))
+
+
+# ---- more views over the staged tables ----------------------------------------------------
+
+
+def city_affordability(spark, data_dir):
+    """Payment and tier for the average home of each city at the current rate."""
+    return _afford.city_affordability(stage_listings(spark, data_dir),
+                                      stage_indicators(spark, data_dir))
+
+
+def segment_affordability(spark, data_dir):
+    """Payment and tier for the average home of each bedroom segment."""
+    return _afford.segment_affordability(stage_listings(spark, data_dir),
+                                         stage_indicators(spark, data_dir))
+
+
+def state_segment_matrix(spark, data_dir):
+    """Listing count, average price and price per sqft per state and bedroom segment."""
+    return _afford.state_segment_matrix(stage_listings(spark, data_dir))
+
+
+def tier_threshold_rates(spark, data_dir):
+    """Per state, the mortgage rates at which the average home reaches each tier boundary."""
+    return _afford.tier_threshold_rates(stage_listings(spark, data_dir))
+
+
+def approx_city_median_prices(spark, data_dir):
+    """Per city, exact counts and an approximate median price from mergeable sketches."""
+    return _afford.approx_city_median_prices(stage_listings(spark, data_dir))
+
+
+def approx_national_median_price(spark, data_dir):
+    """National exact count and approximate median price."""
+    return _afford.approx_national_median_price(stage_listings(spark, data_dir))
+
+
+def approx_distinct_cities(spark, data_dir):
+    """HyperLogLog estimates of distinct states and city names."""
+    return _afford.approx_distinct_cities(stage_listings(spark, data_dir))
+
+
+def repeated_listing_rows(spark, data_dir):
+    """Listing records landed more than once, with copies and runs."""
+    return _audits.repeated_listing_rows(tables.listing_records(spark, data_dir))
+
+
+def observation_revisions(spark, data_dir):
+    """Observations whose value differs between landings."""
+    return _audits.observation_revisions(stage_indicators(spark, data_dir))
+
+
+def run_counts(spark, data_dir):
+    """Landed listing and observation rows per landing run."""
+    return _audits.run_counts(tables.listing_records(spark, data_dir),
+                              tables.observation_records(spark, data_dir))
+
+
+def cast_failure_counts(spark, data_dir):
+    """Per numeric listing field: missing texts and texts that do not parse."""
+    return _audits.cast_failure_counts(tables.listing_records(spark, data_dir))
+
+
+def consumer_lag(spark, data_dir):
+    """Per consumer group and partition: end of the topic, committed position and lag."""
+    return _audits.consumer_lag(tables.topic_messages(spark, data_dir),
+                                tables.offset_commits(spark, data_dir))
+
+
+def late_messages(spark, data_dir):
+    """Messages published earlier than a message at a lower offset of their partition."""
+    return _audits.late_messages(tables.topic_messages(spark, data_dir))
+
+
+def repeated_messages(spark, data_dir):
+    """Messages whose bytes repeat an earlier offset of the same partition."""
+    return _audits.repeated_messages(tables.topic_messages(spark, data_dir))
+
+
+# ---- listings file, responses and messages ------------------------------------------------
+
+def scan_listings_csv(spark, data_dir):
+    """The listings file's eight staged fields as text, missing-value tokens nulled."""
+    return listing_text(tables.listing_csv(spark, data_dir))
+
+
+def explode_observations(spark, data_dir):
+    """One row per observation of each successful landed API response."""
+    return _responses.explode_observations(tables.series_responses(spark, data_dir))
+
+
+def route_messages(spark, data_dir):
+    """The feed (listing, indicator or rejected) of every topic message."""
+    return _messages.route_messages(tables.topic_messages(spark, data_dir)).select(
+        "topic_partition", "message_offset", "feed")
+
+
+def feed_counts(spark, data_dir):
+    """Messages per feed over the whole topic."""
+    return _messages.feed_counts(_messages.route_messages(tables.topic_messages(spark, data_dir)))
+
+
+QUARANTINE_DATABASE = "quarantine"
+
+
+def rejected_messages(spark, data_dir):
+    """Messages the consumer cannot route, stored apart from bronze with their raw bytes."""
+    store = TableStore(spark, warehouse_root(spark), QUARANTINE_DATABASE)
+    rejected = _messages.rejected_messages(tables.topic_messages(spark, data_dir))
+    return store.replace("rejected_messages", rejected,
+                         "Messages that could not be routed, kept for review.")
+
+
+# ---- checks, refresh and publishing -------------------------------------------------------
+
+SERVING_DATABASE = "serving"
+
+
+def serving_warehouse(spark: SparkSession) -> CatalogWarehouse:
+    return CatalogWarehouse(spark, warehouse_root(spark), SERVING_DATABASE)
+
+
+def _stored_marts(spark, data_dir) -> tuple[dict, dict]:
+    listings = stage_listings(spark, data_dir)
+    indicators = stage_indicators(spark, data_dir)
+    stored = {name: gold_store(spark).replace(name, df, marts.MART_DESCRIPTIONS[name])
+              for name, df in _refresh.build_marts(listings, indicators).items()}
+    staged = {"stg_listings": listings, "stg_economic_indicators": indicators}
+    return staged, stored
+
+
+def model_tests(spark, data_dir):
+    """The fifteen column tests on the staging tables and the five marts."""
+    staged, stored = _stored_marts(spark, data_dir)
+    tables_ = dict(staged)
+    tables_.update(stored)
+    return _quality.model_tests(tables_)
+
+
+def overview_expectations(spark, data_dir):
+    """The four expectations, run on the overview as served (published, then read back)."""
+    warehouse = serving_warehouse(spark)
+    overview = gold_market_overview(spark, data_dir)
+    warehouse.publish("gold_market_overview", overview,
+                      marts.MART_DESCRIPTIONS["gold_market_overview"])
+    return _quality.overview_expectations(spark, warehouse.read("gold_market_overview"))
+
+
+def quality_gate(spark, data_dir):
+    """All nineteen checks as one stored report.  ``quality.enforce`` turns a failure into an
+    error for runs that must stop."""
+    staged, stored = _stored_marts(spark, data_dir)
+    warehouse = serving_warehouse(spark)
+    warehouse.publish("gold_market_overview", stored["gold_market_overview"],
+                      marts.MART_DESCRIPTIONS["gold_market_overview"])
+    report = _refresh.full_report(spark, staged, stored, warehouse.read("gold_market_overview"))
+    return gold_store(spark).replace(_refresh.REPORT_TABLE, report)
+
+
+def refresh_marts(spark, data_dir):
+    """Rebuild and store the marts, check them, and publish them only when all checks pass."""
+    result = _refresh.refresh_marts(spark, tables.listing_records(spark, data_dir),
+                                    tables.observation_records(spark, data_dir),
+                                    gold_store(spark), serving_warehouse(spark))
+    return result.report
+
+
+def publish_warehouse(spark, data_dir):
+    """Replace the five served marts with their current content; report served row counts."""
+    _, stored = _stored_marts(spark, data_dir)
+    warehouse = serving_warehouse(spark)
+    _refresh.publish(warehouse, stored)
+    return _refresh.served_row_counts(warehouse, marts.MART_NAMES)

@@ -56,3 +56,31 @@ def input_tag(*paths: str) -> str:
     """A short stable tag for a set of input paths, used to keep per-input job state apart."""
     digest = hashlib.sha1("\n".join(paths).encode("utf-8")).hexdigest()
     return digest[:12]
+
+
+_SHIPPED_FLAG = "spark.homeledger.pyfiles.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors before a job runs Python UDFs.
+
+    Equivalent to passing the package with ``--py-files``: it is zipped once per session on the
+    driver and distributed by Spark's file server to every executor, including ones started
+    later.
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    import os
+    import tempfile
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="homeledger-pyfiles-"), "homeledger.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")
