@@ -347,3 +347,16 @@ def publish_warehouse(spark, data_dir):
     warehouse = serving_warehouse(spark)
     _refresh.publish(warehouse, stored)
     return _refresh.served_row_counts(warehouse, marts.MART_NAMES)
+
+
+def price_model(spark, data_dir):
+    """Fit the listing-price model on priced records and estimate every record without one."""
+    from homeledger.functions.numbers import parse_bedrooms, parse_decimal
+    from homeledger.operators.price_model import estimate_missing_prices
+
+    records = tables.listing_records(spark, data_dir)
+    typed = records.select(
+        "city", "state", "zip_code", parse_decimal("price").alias("price"),
+        parse_bedrooms("bed").alias("bedrooms"), parse_decimal("bath").alias("bathrooms"),
+        parse_decimal("house_size").alias("sqft"), parse_decimal("acre_lot").alias("acre_lot"))
+    return estimate_missing_prices(typed)

@@ -102,3 +102,43 @@ def stream_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     agg.run_overview_partials(read_topic_stream(spark, _topic(data_dir)), f"{root}/partials",
                               f"{root}/checkpoint")
     return agg.merged_overview(spark, f"{root}/partials")
+
+
+# ---- publishing and the daily run ---------------------------------------------------------
+
+def produce_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the listings file and landed responses to a file-transport topic; the messages
+    written, as (source, series_id, payload)."""
+    from homeledger.plans.pipeline import produce
+    from homeledger.plans.store import TableStore
+    from homeledger.sources.topic_log import FileTopic
+
+    listings_path = tables.table_path(data_dir, tables.LISTING_CSV)
+    responses_path = tables.table_path(data_dir, tables.SERIES_RESPONSES)
+    root = _state_dir(spark, "produce_messages", listings_path, responses_path)
+    topic = FileTopic(spark, f"{root}/topic")
+    result = produce(tables.listing_csv(spark, data_dir), tables.series_responses(spark, data_dir),
+                     topic, TableStore(spark, root, "reports"))
+    return result.messages
+
+
+def daily_refresh(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
+    """The whole daily run over a data folder; the 19-row check report of its refresh."""
+    from homeledger.plans import jobs
+    from homeledger.plans.pipeline import daily_run
+    from homeledger.sources.topic_log import FileTopic
+
+    names = (tables.LISTING_CSV, tables.SERIES_RESPONSES, tables.TOPIC_MESSAGES,
+             tables.OFFSET_COMMITS, tables.LISTING_RECORDS, tables.OBSERVATION_RECORDS)
+    root = _state_dir(spark, "daily_refresh", *[tables.table_path(data_dir, n) for n in names])
+    base = tables.topic_messages(spark, data_dir)
+    partitions = base.agg(F.max("topic_partition")).first()[0]
+    topic = FileTopic(spark, f"{root}/topic", [_topic(data_dir)],
+                      partitions=(partitions + 1) if partitions is not None else 1)
+    result = daily_run(spark, tables.listing_csv(spark, data_dir),
+                       tables.series_responses(spark, data_dir), topic,
+                       tables.offset_commits(spark, data_dir),
+                       tables.listing_records(spark, data_dir),
+                       tables.observation_records(spark, data_dir), root,
+                       jobs.gold_store(spark), jobs.serving_warehouse(spark), group)
+    return result.report

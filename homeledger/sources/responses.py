@@ -68,14 +68,26 @@ def _elements_udf(bodies: pd.Series) -> pd.Series:
     return pd.Series([observation_elements(b) for b in bodies], dtype=object)
 
 
-def response_elements(responses: DataFrame) -> DataFrame:
-    """One row per observations element of each successful response."""
+def parsed_responses(responses: DataFrame) -> DataFrame:
+    """Each response with ``_e``, its observations elements, or NULL when the response is not
+    a status-200 JSON object holding an observations array (such responses are skipped)."""
     ship_package(responses.sparkSession)
-    ok = responses.where(F.col("status_code") == F.lit(200))
-    parsed = ok.select("response_id", "series_id",
-                       F.from_json(_elements_udf(F.col("body")), _ELEMENTS).alias("_e"))
-    return parsed.select("response_id", "series_id", F.explode("_e").alias("_o")).select(
-        "response_id", "series_id", "_o.*")
+    elements = F.when(F.col("status_code") == F.lit(200),
+                      F.from_json(_elements_udf(F.col("body")), _ELEMENTS))
+    return responses.select("response_id", "series_id", "status_code", elements.alias("_e"))
+
+
+def skipped_responses(parsed: DataFrame) -> DataFrame:
+    """How many responses were skipped (not 200, or no readable observations array)."""
+    return parsed.agg(F.count_if(F.col("_e").isNull()).alias("skipped_responses"))
+
+
+def response_elements(responses: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """One row per observations element of each successful response."""
+    parsed = parsed if parsed is not None else parsed_responses(responses)
+    return (parsed.where(F.col("_e").isNotNull())
+            .select("response_id", "series_id", F.explode("_e").alias("_o"))
+            .select("response_id", "series_id", "_o.*"))
 
 
 def explode_observations(responses: DataFrame) -> DataFrame:
@@ -85,9 +97,9 @@ def explode_observations(responses: DataFrame) -> DataFrame:
         "response_id", "series_id", "position", *OBSERVATION_FIELDS)
 
 
-def indicator_messages(responses: DataFrame) -> DataFrame:
+def indicator_messages(responses: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """One outgoing message per object element: source "api", the series, the element."""
-    elements = response_elements(responses).where(F.col("is_object"))
+    elements = response_elements(responses, parsed).where(F.col("is_object"))
     return elements.select(
         F.lit("api").alias("source"), F.col("series_id"),
         F.from_json("payload_json", T.MapType(T.StringType(), T.StringType())).alias("payload"))
