@@ -93,6 +93,30 @@ def field_text(s: str, member) -> str | None:
     return s[start:end]
 
 
+_FAST = json.JSONDecoder(parse_constant=_reject_constant, parse_float=str, parse_int=str)
+
+
+def loads_keeping_number_text(s: str):
+    """Parse one strict JSON document; numbers come back as their text as written."""
+    try:
+        return _FAST.decode(s)
+    except ValueError as exc:
+        raise JsonError(str(exc)) from exc
+
+
+def plain_text(value) -> str | None:
+    """Text of a value parsed by ``loads_keeping_number_text`` that is not an array or object."""
+    if value is None:
+        return None
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    return value
+
+
+def is_container(value) -> bool:
+    return isinstance(value, (dict, list))
+
+
 def parse_document(s: str):
     """Parse one strict JSON document with only white space around it; return its value and,
     for an object, its members with positions."""

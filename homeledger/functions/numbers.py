@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 # "1d", "inf" and "NaN", which listings must treat as unparseable.
 DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+# The characters such a number may contain.  Spark's cast accepts a text made only of these
+# exactly when it matches DECIMAL_PATTERN (every extra form it knows needs another letter), so
+# checking the alphabet and casting is equivalent to the pattern and much cheaper per row.
+DECIMAL_ALPHABET = "0123456789.+-eE \t\n\x0b\f\r"
+
 INT_MIN = -(2 ** 31)
 INT_MAX = 2 ** 31 - 1
 
@@ -22,16 +27,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _decimal_alphabet_only(t: Column) -> Column:
+    return F.translate(t, DECIMAL_ALPHABET, "") == F.lit("")
+
+
 def parse_decimal(text) -> Column:
     """Text to DOUBLE when it is a plain decimal number (blanks and exponent allowed), else NULL."""
     t = _col(text)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    return F.when(_decimal_alphabet_only(t), t.try_cast("double"))
 
 
 def parse_indicator_value(text) -> Column:
     """Indicator value text to DOUBLE: a decimal number, or the text NaN giving NaN; else NULL."""
     t = _col(text)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")).when(
+    return F.when(_decimal_alphabet_only(t), t.try_cast("double")).when(
         F.trim(t) == F.lit("NaN"), F.lit(float("nan")))
 
 

@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from homeledger.functions.json_text import JsonError, field_text, object_members, parse_document
+from homeledger.functions.json_text import (JsonError, field_text, is_container,
+                                             loads_keeping_number_text, object_members,
+                                             parse_document, plain_text)
 from homeledger.functions.text import LISTING_FIELDS, null_missing_token
 from homeledger.session import ship_package
 
@@ -42,47 +44,82 @@ def _rejected(reason: str) -> dict:
     return {"feed": FEED_REJECTED, "reason": reason}
 
 
-def _extra(s: str, members: dict, skip) -> str | None:
-    extra = {k: field_text(s, m) for k, m in members.items() if k not in skip}
+def _extra_json(texts: dict, skip) -> str | None:
+    extra = {k: v for k, v in texts.items() if k not in skip}
     return json.dumps(extra) if extra else None
 
 
+def _routed(source, envelope: dict, fields: dict) -> dict:
+    """Route a decoded envelope whose field values are already text."""
+    if source == "api":
+        return {"feed": FEED_INDICATOR, "series_id": envelope.get("series_id"),
+                "date": fields.get("date"), "value": fields.get("value"),
+                "extra_json": _extra_json(fields, INDICATOR_FIELDS)}
+    out = {"feed": FEED_LISTING, "extra_json": _extra_json(fields, LISTING_FIELDS)}
+    out.update({f: fields.get(f) for f in LISTING_FIELDS})
+    return out
+
+
+def _route_with_spans(s: str) -> dict:
+    """Routing that keeps arrays and objects as their original JSON text (slower path)."""
+    parsed, members = parse_document(s)
+    source = parsed.get("source")
+    envelope = {k: field_text(s, m) for k, m in members.items()}
+    if isinstance(source, str) and source in ("dataset", "api"):
+        payload = members.get("payload")
+        fields = {}
+        if payload is not None:
+            inner, _ = object_members(s, payload[1])
+            fields = {k: field_text(s, m) for k, m in inner.items()}
+        return _routed(source, envelope, fields)
+    return _routed(None, envelope, envelope)
+
+
+def _texts(fields: dict):
+    """Field values as text in one pass, or None when one of them is an array or object (those
+    need their original JSON text, which only the slower span-keeping path has)."""
+    out = {}
+    for k, v in fields.items():
+        t = type(v)
+        if t is str or v is None:
+            out[k] = v
+        elif t is bool:
+            out[k] = "true" if v else "false"
+        else:
+            return None
+    return out
+
+
 def route_value(value) -> dict:
     """Route one message value (bytes or None) to a dict of the routed struct's fields."""
     if value is None:
         return _rejected("null value")
     try:
-        s = bytes(value).decode("utf-8")
+        s = value.decode("utf-8") if type(value) is bytes else bytes(value).decode("utf-8")
     except UnicodeDecodeError:
         return _rejected("invalid utf-8")
     try:
-        parsed, members = parse_document(s)
+        doc = loads_keeping_number_text(s)
     except JsonError:
         return _rejected("invalid json")
-    if members is None:
+    if type(doc) is not dict:
         return _rejected("not an object")
-    if not members:
+    if not doc:
         return _rejected("empty object")
-    source = parsed.get("source")
-    if isinstance(source, str) and source in ("dataset", "api"):
-        payload = members.get("payload")
-        fields: dict = {}
-        if payload is not None:
-            if not isinstance(payload[0], dict):
-                return _rejected("payload not an object")
-            fields, _ = object_members(s, payload[1])
-        if source == "dataset":
-            out = {"feed": FEED_LISTING, "extra_json": _extra(s, fields, LISTING_FIELDS)}
-            out.update({f: field_text(s, fields.get(f)) for f in LISTING_FIELDS})
-            return out
-        return {"feed": FEED_INDICATOR,
-                "series_id": field_text(s, members.get("series_id")),
-                "date": field_text(s, fields.get("date")),
-                "value": field_text(s, fields.get("value")),
-                "extra_json": _extra(s, fields, INDICATOR_FIELDS)}
-    out = {"feed": FEED_LISTING, "extra_json": _extra(s, members, LISTING_FIELDS)}
-    out.update({f: field_text(s, members.get(f)) for f in LISTING_FIELDS})
-    return out
+    source = doc.get("source")
+    if source == "dataset" or source == "api":
+        fields = doc.get("payload", {})
+        if type(fields) is not dict:
+            return _rejected("payload not an object")
+        texts = _texts(fields)
+        series = doc.get("series_id")
+        if texts is None or is_container(series):
+            return _route_with_spans(s)
+        return _routed(source, {"series_id": plain_text(series)}, texts)
+    texts = _texts(doc)
+    if texts is None:
+        return _route_with_spans(s)
+    return _routed(None, texts, texts)
 
 
 @F.pandas_udf(ROUTED_SCHEMA)
@@ -92,10 +129,23 @@ def _route_udf(values: pd.Series) -> pd.DataFrame:
                          for name in ROUTED_SCHEMA.fieldNames()})
 
 
+def spread_for_python(df: DataFrame) -> DataFrame:
+    """Spread a batch input that has fewer partitions than cores before per-row Python work.
+
+    Large inputs already arrive in many splits and are left alone; a small file (often a
+    single row group) would otherwise be decoded by one task.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def route_messages(messages: DataFrame, keep=("topic_partition", "message_offset")) -> DataFrame:
     """Add the routed fields to each message: ``feed``, ``reason`` (rejects only), the eight
     listing fields, ``series_id``, ``date``, ``value`` and ``extra`` (other keys, or NULL)."""
     ship_package(messages.sparkSession)
+    messages = spread_for_python(messages)
     routed = messages.select(*keep, _route_udf(F.col("message_value")).alias("_r"))
     return routed.select(
         *keep, "_r.feed", "_r.reason", *[F.col(f"_r.{f}") for f in ROUTED_FIELDS],

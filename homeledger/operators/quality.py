@@ -91,27 +91,37 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def check_not_null_columns(df: DataFrame, suite: str, table: str, columns) -> DataFrame:
+    """not_null for several columns of one table in a single pass, one report row each."""
+    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_{i}")
+                      for i, c in enumerate(columns)])
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}").alias("failures"))
+                     for i, c in enumerate(columns)])
+    exploded = counts.select(F.inline(rows))
+    return exploded.select(
+        F.lit(suite).alias("suite"), F.lit(table).alias("table_name"),
+        F.lit("not_null").alias("check_name"), F.col("column_name").cast("string"),
+        F.col("failures").cast("long").alias("failures"), (F.col("failures") == 0).alias("passed"))
+
+
+# The column tests: per table, the columns that must not be NULL and those that must be unique.
+MODEL_TEST_COLUMNS = (
+    ("stg_listings", ("price",), ()),
+    ("stg_economic_indicators", ("series_id",), ()),
+    ("gold_price_stats", ("state",), ("state",)),
+    ("gold_city_stats", ("state", "city", "total_listings"), ()),
+    ("gold_property_segments", ("bedroom_segment", "total_listings"), ("bedroom_segment",)),
+    ("gold_affordability", ("state", "affordability_tier"), ("state",)),
+    ("gold_market_overview", ("total_listings", "national_avg_price"), ()),
+)
+
+
 def model_tests(tables: dict[str, DataFrame]) -> DataFrame:
     """The fifteen column tests over the staging tables and the five marts."""
-    s = MODEL_TESTS
-    t = tables
-    checks = [
-        check_not_null(t["stg_listings"], s, "stg_listings", "price"),
-        check_not_null(t["stg_economic_indicators"], s, "stg_economic_indicators", "series_id"),
-        check_not_null(t["gold_price_stats"], s, "gold_price_stats", "state"),
-        check_unique(t["gold_price_stats"], s, "gold_price_stats", "state"),
-        check_not_null(t["gold_city_stats"], s, "gold_city_stats", "state"),
-        check_not_null(t["gold_city_stats"], s, "gold_city_stats", "city"),
-        check_not_null(t["gold_city_stats"], s, "gold_city_stats", "total_listings"),
-        check_not_null(t["gold_property_segments"], s, "gold_property_segments", "bedroom_segment"),
-        check_unique(t["gold_property_segments"], s, "gold_property_segments", "bedroom_segment"),
-        check_not_null(t["gold_property_segments"], s, "gold_property_segments", "total_listings"),
-        check_not_null(t["gold_affordability"], s, "gold_affordability", "state"),
-        check_unique(t["gold_affordability"], s, "gold_affordability", "state"),
-        check_not_null(t["gold_affordability"], s, "gold_affordability", "affordability_tier"),
-        check_not_null(t["gold_market_overview"], s, "gold_market_overview", "total_listings"),
-        check_not_null(t["gold_market_overview"], s, "gold_market_overview", "national_avg_price"),
-    ]
+    checks = []
+    for table, not_null, unique in MODEL_TEST_COLUMNS:
+        checks.append(check_not_null_columns(tables[table], MODEL_TESTS, table, not_null))
+        checks.extend(check_unique(tables[table], MODEL_TESTS, table, c) for c in unique)
     return union_all(checks)
 
 

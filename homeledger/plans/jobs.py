@@ -299,8 +299,7 @@ def serving_warehouse(spark: SparkSession) -> CatalogWarehouse:
 def _stored_marts(spark, data_dir) -> tuple[dict, dict]:
     listings = stage_listings(spark, data_dir)
     indicators = stage_indicators(spark, data_dir)
-    stored = {name: gold_store(spark).replace(name, df, marts.MART_DESCRIPTIONS[name])
-              for name, df in _refresh.build_marts(listings, indicators).items()}
+    stored = _refresh.store_marts(gold_store(spark), _refresh.build_marts(listings, indicators))
     staged = {"stg_listings": listings, "stg_economic_indicators": indicators}
     return staged, stored
 

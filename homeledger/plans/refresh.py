@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from homeledger.operators import marts, quality
 from homeledger.operators.staging import stage_indicators, stage_listings
-from homeledger.plans.store import TableStore
+from homeledger.plans.store import TableStore, run_concurrently
 
 REPORT_TABLE = "quality_report"
 
@@ -45,10 +45,18 @@ def full_report(spark: SparkSession, staged: dict[str, DataFrame],
                               quality.overview_expectations(spark, overview)])
 
 
+def store_marts(gold: TableStore, built: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace every stored mart (concurrently) and return the stored tables."""
+    return run_concurrently({
+        name: (lambda n=name, df=df: gold.replace(n, df, marts.MART_DESCRIPTIONS[n]))
+        for name, df in built.items()})
+
+
 def publish(warehouse, stored: dict[str, DataFrame]) -> None:
     """Replace every served mart with its stored content, with its description."""
-    for name, df in stored.items():
-        warehouse.publish(name, df, marts.MART_DESCRIPTIONS[name])
+    run_concurrently({
+        name: (lambda n=name, df=df: warehouse.publish(n, df, marts.MART_DESCRIPTIONS[n]))
+        for name, df in stored.items()})
 
 
 def refresh_marts(spark: SparkSession, listing_records: DataFrame,
@@ -61,8 +69,7 @@ def refresh_marts(spark: SparkSession, listing_records: DataFrame,
     listings = stage_listings(listing_records).persist(StorageLevel.MEMORY_AND_DISK)
     indicators = stage_indicators(observation_records)
     try:
-        stored = {name: gold.replace(name, df, marts.MART_DESCRIPTIONS[name])
-                  for name, df in build_marts(listings, indicators).items()}
+        stored = store_marts(gold, build_marts(listings, indicators))
         staged = {"stg_listings": listings, "stg_economic_indicators": indicators}
         report = gold.replace(REPORT_TABLE,
                               full_report(spark, staged, stored, stored["gold_market_overview"]))

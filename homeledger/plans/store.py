@@ -7,9 +7,21 @@ cuts the lineage of the result, so later steps start from the stored rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 
+def run_concurrently(tasks: dict[str, Callable[[], DataFrame]], max_workers: int = 8
+                     ) -> dict[str, DataFrame]:
+    """Run independent write jobs at the same time; Spark's scheduler shares the executors
+    between them, so small jobs no longer leave cores idle while they run one by one."""
+    with ThreadPoolExecutor(max_workers=min(max_workers, max(1, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

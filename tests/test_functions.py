@@ -107,3 +107,18 @@ def test_weighted_median_equals_expanded(spark):
     df = spark.createDataFrame([(1.0, 3), (2.0, 1), (10.0, 4), (7.0, 0)], "v double, w long")
     got = exact_median(df, [], "v", weight="w").first()["median"]
     assert got == float(np.median([1.0] * 3 + [2.0] + [10.0] * 4))
+
+
+def test_alphabet_check_equals_the_decimal_pattern(spark):
+    """Cast-after-alphabet-check accepts exactly the texts the decimal pattern accepts."""
+    import itertools
+    import re
+
+    from homeledger.functions.numbers import DECIMAL_PATTERN
+    pieces = ["", "1", "12", ".", "5", "e", "E", "+", "-", " ", "\t", "0", "d", "x", "inf", "NaN"]
+    texts = sorted({"".join(p) for p in itertools.product(pieces, repeat=3)})
+    got = {r.t: r.d for r in spark.createDataFrame([(t,) for t in texts], "t string")
+           .select("t", parse_decimal("t").alias("d")).collect()}
+    pattern = re.compile(DECIMAL_PATTERN)
+    for t in texts:
+        assert (got[t] is not None) == bool(pattern.match(t)), repr(t)
