@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from homeledger.operators import marts_sql, staging_sql
@@ -17,7 +19,9 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,ordered", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, name, sql, ordered):
+def test_matches_reference_sql(spark, folder, name, sql, ordered):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     df = getattr(jobs, name)(spark, data_dir)
     assert_same_rows(df, duck(data_dir), sql, ordered)

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from homeledger.operators import affordability_sql, audits_sql
@@ -26,10 +28,10 @@ def test_matches_reference_sql(spark, data_dir, name, sql, ordered):
     assert_same_rows(df, duck(data_dir), sql, ordered)
 
 
-@pytest.mark.parametrize("name", ["late_messages", "repeated_messages", "repeated_listing_rows",
-                                  "cast_failure_counts", "consumer_lag", "run_counts"])
-def test_odd_rows_match_reference_sql(spark, name):
-    import os
+ODD_CASES = [c for c in CASES if not c[0].startswith("card_")]
+
+
+@pytest.mark.parametrize("name,sql,ordered", ODD_CASES, ids=[c[0] for c in ODD_CASES])
+def test_odd_rows_match_reference_sql(spark, name, sql, ordered):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    sql = getattr(audits_sql, name.upper() + "_SQL")
-    assert_same_rows(getattr(jobs, name)(spark, odd), duck(odd), sql)
+    assert_same_rows(getattr(jobs, name)(spark, odd), duck(odd), sql, ordered)
