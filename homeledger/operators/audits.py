@@ -32,11 +32,16 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """Every (consumer group, topic partition) pair with the partition end, the group's newest
     committed position (NULL if none) and the lag between them.
 
-    Both sides of the pairing are small dimension tables (distinct groups, distinct partitions),
-    each produced by an aggregation.
+    The partition ends are gathered into one row (one array entry per topic partition, a count
+    fixed by the topic's configuration); each group receives that row and explodes it, so the
+    pairing never multiplies two tables of unknown size.
     """
+    ends = partition_ends(messages).agg(
+        F.collect_list(F.struct("topic_partition", "end_offset")).alias("_ends"))
     groups = commits.select("consumer_group").distinct()
-    pairs = groups.crossJoin(partition_ends(messages))
+    pairs = (groups.crossJoin(F.broadcast(ends))
+             .select("consumer_group", F.explode("_ends").alias("_e"))
+             .select("consumer_group", "_e.topic_partition", "_e.end_offset"))
     return (pairs.join(latest_commits(commits), ["consumer_group", "topic_partition"], "left")
             .select("consumer_group", "topic_partition", "end_offset", "committed_offset",
                     (F.col("end_offset") - F.coalesce("committed_offset", F.lit(0)))

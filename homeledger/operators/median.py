@@ -43,8 +43,6 @@ def value_band(v: Column) -> Column:
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on ``keys`` where NULL matches NULL; the right side's key copies are dropped."""
-    if not keys:
-        return left.crossJoin(right)
     renamed = right.select(*[F.col(c).alias(f"_r{c}" if c in keys else c) for c in right.columns])
     cond = None
     for k in keys:

@@ -69,3 +69,10 @@ LATEST_INDICATORS_SQL = (f"WITH {STG_INDICATORS_CTE}, {LATEST_INDICATORS_CTE} "
 
 LATEST_MORTGAGE_RATE_SQL = (f"WITH {STG_INDICATORS_CTE}, {LATEST_INDICATORS_CTE} "
                             "SELECT mortgage_rate FROM latest_mortgage")
+
+LATEST_PER_SERIES_SQL = f"""WITH {STG_INDICATORS_CTE}
+SELECT series_id, observation_date, indicator_value FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY series_id ORDER BY observation_date DESC NULLS LAST,
+                                 indicator_value DESC NULLS LAST) AS rn
+    FROM stg_economic_indicators WHERE series_id IS NOT NULL)
+WHERE rn = 1"""

@@ -15,6 +15,7 @@ from homeledger.operators import audits as _audits
 from homeledger.operators import cards, marts
 from homeledger.operators.indicators import latest_indicators as _latest_indicators
 from homeledger.operators.indicators import latest_mortgage_rate as _latest_mortgage_rate
+from homeledger.operators.indicators import latest_per_series as _latest_per_series
 from homeledger.operators.staging import stage_indicators as _stage_indicators
 from homeledger.operators.staging import stage_listings as _stage_listings
 from homeledger.operators import messages as _messages
@@ -51,6 +52,11 @@ def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return _latest_indicators(stage_indicators(spark, data_dir))
 
 
+def latest_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest observation date and value of every indicator series."""
+    return _latest_per_series(stage_indicators(spark, data_dir))
+
+
 def latest_mortgage_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest mortgage rate, or no row when the series is absent."""
     return _latest_mortgage_rate(stage_indicators(spark, data_dir))

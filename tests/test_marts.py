@@ -11,6 +11,7 @@ CASES = [
     ("stage_indicators", staging_sql.STAGE_INDICATORS_SQL, False),
     ("latest_indicators", staging_sql.LATEST_INDICATORS_SQL, False),
     ("latest_mortgage_rate", staging_sql.LATEST_MORTGAGE_RATE_SQL, False),
+    ("latest_per_series", staging_sql.LATEST_PER_SERIES_SQL, False),
     ("gold_price_stats", marts_sql.GOLD_PRICE_STATS_SQL, False),
     ("gold_city_stats", marts_sql.GOLD_CITY_STATS_SQL, False),
     ("gold_property_segments", marts_sql.GOLD_PROPERTY_SEGMENTS_SQL, True),
