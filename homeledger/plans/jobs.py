@@ -365,3 +365,20 @@ def price_model(spark, data_dir):
         parse_bedrooms("bed").alias("bedrooms"), parse_decimal("bath").alias("bathrooms"),
         parse_decimal("house_size").alias("sqft"), parse_decimal("acre_lot").alias("acre_lot"))
     return estimate_missing_prices(typed)
+
+
+def register_views(spark, data_dir) -> list[str]:
+    """Name the staged tables (and any stored marts) as temporary views for SQL users.
+
+    ``stg_listings`` and ``stg_economic_indicators`` are views over the bronze tables, not
+    stored copies, so every query over them reads the landed data as it is now.
+    """
+    stage_listings(spark, data_dir).createOrReplaceTempView("stg_listings")
+    stage_indicators(spark, data_dir).createOrReplaceTempView("stg_economic_indicators")
+    names = ["stg_listings", "stg_economic_indicators"]
+    store = gold_store(spark)
+    for name in marts.MART_NAMES:
+        if store.exists(name):
+            store.read(name).createOrReplaceTempView(name)
+            names.append(name)
+    return names

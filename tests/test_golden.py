@@ -147,3 +147,13 @@ def test_publishing_twice_doubles_only_counts(spark, staged):
     one = rows(marts.gold_market_overview(listings, indicators))[0]
     two = rows(marts.gold_market_overview(twice, indicators))[0]
     assert two[0] == 2 * one[0] and two[1:] == one[1:]
+
+
+def test_views_answer_sql(spark, small_dir):
+    from homeledger.plans import jobs
+    jobs.gold_price_stats(spark, small_dir)
+    names = jobs.register_views(spark, small_dir)
+    assert {"stg_listings", "stg_economic_indicators", "gold_price_stats"} <= set(names)
+    n = spark.sql("SELECT COUNT(*) AS n FROM stg_listings").first().n
+    assert n == jobs.stage_listings(spark, small_dir).count()
+    assert spark.sql("SELECT COUNT(*) AS n FROM gold_price_stats").first().n > 0
