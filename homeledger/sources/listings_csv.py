@@ -12,12 +12,11 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a listings CSV file (or folder of them) with all fields as strings.
 
     Columns are bound by the header's names, not by position, and no type is inferred, so
-    leading zeros and number formats survive as written.  Empty fields are kept as empty text
-    here and nulled with the other missing-value tokens by ``listing_text``.
+    leading zeros and number formats survive as written.  Empty fields read as NULL and the
+    missing-value tokens are nulled by ``listing_text``.
     """
     return (spark.read.option("header", "true").option("inferSchema", "false")
-            .option("escape", '"').option("nullValue", None).option("emptyValue", "")
-            .csv(path))
+            .option("escape", '"').csv(path))
 
 
 def listing_text(raw: DataFrame, fields=LISTING_FIELDS) -> DataFrame:

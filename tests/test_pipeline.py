@@ -64,3 +64,19 @@ def test_daily_run_counts_the_file_again_and_ingests_once(spark, small_dir):
     file_rows = priced.where(F.col("price").isNotNull()).count()
     assert overview2.total_listings - overview1.total_listings == file_rows
     assert len(first) == 19
+
+
+def test_listings_csv_round_trip(spark, small_dir, scratch_dir):
+    """A CSV written from the listings table reads back, by header, to the same text."""
+    from homeledger.sources.listings_csv import read_listings_csv
+    source = tables.listing_csv(spark, small_dir)
+    path = os.path.join(scratch_dir, "listings_csv")
+    # shuffled column order: the reader must bind by header name, not position
+    cols = list(reversed(source.columns))
+    (source.select(*cols).write.option("header", "true").option("quoteAll", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
+    back = listing_text(read_listings_csv(spark, path), LISTING_FIELDS)
+    want = listing_text(source, LISTING_FIELDS)
+    assert sorted((tuple(r) for r in back.collect()), key=repr) == \
+        sorted((tuple(r) for r in want.collect()), key=repr)
