@@ -40,15 +40,21 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                       starting_offsets: str = "earliest",
-                      max_offsets_per_trigger: int | None = None) -> DataFrame:
+                      max_offsets_per_trigger: int | None = None,
+                      min_partitions: int | None = None) -> DataFrame:
     """A Kafka topic as a stream, renamed to the topic columns used throughout.
 
     ``starting_offsets`` is "earliest" or Kafka's JSON form, for example the committed
-    positions from ``committed_starting_offsets``.  Needs the Kafka connector on the classpath.
+    positions from ``committed_starting_offsets``.  A Kafka source reads one task per topic
+    partition unless told otherwise, so ``min_partitions`` (default: the cluster's parallelism)
+    splits offset ranges to decode every micro-batch on all cores without a shuffle.  Needs the
+    Kafka connector on the classpath.
     """
+    parallelism = min_partitions or spark.sparkContext.defaultParallelism
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic).option("startingOffsets", starting_offsets)
+              .option("minPartitions", str(parallelism))
               .option("failOnDataLoss", "true"))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
