@@ -382,3 +382,15 @@ def register_views(spark, data_dir) -> list[str]:
             store.read(name).createOrReplaceTempView(name)
             names.append(name)
     return names
+
+
+def state_price_trend(spark, data_dir):
+    """Per state and landing run: listings, mean price and price per square foot."""
+    from homeledger.operators.trends import state_price_trend as trend
+    return trend(tables.listing_records(spark, data_dir))
+
+
+def indicator_history(spark, data_dir):
+    """Per series and month: the month's last observation, as most recently landed."""
+    from homeledger.operators.trends import indicator_history as history
+    return history(tables.observation_records(spark, data_dir))

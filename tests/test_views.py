@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from homeledger.operators import affordability_sql, audits_sql
+from homeledger.operators import affordability_sql, audits_sql, trends_sql
 from homeledger.operators.cards_sql import CARD_SQL
 from homeledger.plans import jobs
 from tests.oracle import assert_same_rows, duck
@@ -19,6 +19,8 @@ CASES = [
     ("city_affordability", affordability_sql.CITY_AFFORDABILITY_SQL, False),
     ("segment_affordability", affordability_sql.SEGMENT_AFFORDABILITY_SQL, True),
     ("state_segment_matrix", affordability_sql.STATE_SEGMENT_MATRIX_SQL, False),
+    ("state_price_trend", trends_sql.STATE_PRICE_TREND_SQL, False),
+    ("indicator_history", trends_sql.INDICATOR_HISTORY_SQL, False),
 ] + [(name, sql, True) for name, sql in CARD_SQL.items()]
 
 
