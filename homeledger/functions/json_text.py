@@ -2,7 +2,7 @@
 
 Spark's JSON reader normalises numbers (``0.10`` becomes ``0.1``, ``1e5`` becomes ``100000.0``)
 and accepts text after the closing brace, while the routing rules keep field text exactly as
-sent and accepts only one strict document.  These helpers walk a JSON object member by member
+sent and accept only one strict document.  These helpers walk a JSON object member by member
 with the standard library's scanner and record where each value starts and ends, so numbers,
 arrays and objects keep their original text.  They run inside Arrow-batched pandas UDFs.
 """

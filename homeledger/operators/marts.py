@@ -28,6 +28,47 @@ MART_DESCRIPTIONS = {
 }
 
 
+_COMMON_COLUMNS = {
+    "state": "State text as landed (case and blanks kept).",
+    "city": "City text as landed.",
+    "total_listings": "Landed listing records with price text, repeats and all runs included.",
+    "avg_price": "Mean parsed price, rounded to cents.",
+    "avg_price_per_sqft": "Mean of price / square feet over rows with both (non-zero size); 0 if none.",
+    "current_mortgage_rate": "Newest 30-year mortgage rate, percent.",
+    "current_case_shiller_index": "Newest home price index value.",
+}
+
+MART_COLUMN_DESCRIPTIONS = {
+    "gold_price_stats": {**_COMMON_COLUMNS,
+                         "max_price": "Highest parsed price.", "min_price": "Lowest parsed price."},
+    "gold_city_stats": {**_COMMON_COLUMNS,
+                        "median_price": "Interpolated median parsed price, rounded to cents.",
+                        "avg_bedrooms": "Mean bedrooms, one decimal.",
+                        "avg_sqft": "Mean square feet (zeros included), whole number."},
+    "gold_property_segments": {**_COMMON_COLUMNS,
+                               "bedroom_segment": "Studio, 1-Bed to 4-Bed, 5+ Bed or Unknown.",
+                               "segment_sort_order": "Display order of the segment, 0 to 6.",
+                               "avg_sqft": "Mean square feet, whole number.",
+                               "avg_acre_lot": "Mean lot size in acres, three decimals."},
+    "gold_affordability": {**_COMMON_COLUMNS,
+                           "est_monthly_payment": "Payment on 80% of the rounded mean price over "
+                                                  "30 years at the current rate, in cents.",
+                           "affordability_tier": "$ below 1000, $$ below 2000, $$$ below 3500, "
+                                                 "else $$$$."},
+    "gold_market_overview": {**_COMMON_COLUMNS,
+                             "total_states": "Distinct state texts.",
+                             "total_cities": "Distinct city texts (a name in two states once).",
+                             "national_avg_price": "Mean parsed price, rounded to cents.",
+                             "national_median_price": "Interpolated median price, in cents.",
+                             "national_avg_price_per_sqft": "Mean price per square foot; 0 if none."},
+}
+
+
+def column_descriptions(name: str, columns) -> dict[str, str]:
+    described = MART_COLUMN_DESCRIPTIONS.get(name, {})
+    return {c: described[c] for c in columns if c in described}
+
+
 def avg_price() -> F.Column:
     return round_half_away(F.avg("price"), 2)
 

@@ -74,7 +74,8 @@ def _mart_order(name: str) -> list | None:
 
 def store_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Replace the stored mart and return its stored rows, in the mart's order if it has one."""
-    stored = gold_store(spark).replace(name, df, marts.MART_DESCRIPTIONS[name])
+    stored = gold_store(spark).replace(name, df, marts.MART_DESCRIPTIONS[name],
+                                       marts.column_descriptions(name, df.columns))
     order = _mart_order(name)
     return stored.orderBy(*order) if order else stored
 

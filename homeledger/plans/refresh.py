@@ -48,14 +48,16 @@ def full_report(spark: SparkSession, staged: dict[str, DataFrame],
 def store_marts(gold: TableStore, built: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Replace every stored mart (concurrently) and return the stored tables."""
     return run_concurrently({
-        name: (lambda n=name, df=df: gold.replace(n, df, marts.MART_DESCRIPTIONS[n]))
+        name: (lambda n=name, df=df: gold.replace(
+            n, df, marts.MART_DESCRIPTIONS[n], marts.column_descriptions(n, df.columns)))
         for name, df in built.items()})
 
 
 def publish(warehouse, stored: dict[str, DataFrame]) -> None:
     """Replace every served mart with its stored content, with its description."""
     run_concurrently({
-        name: (lambda n=name, df=df: warehouse.publish(n, df, marts.MART_DESCRIPTIONS[n]))
+        name: (lambda n=name, df=df: warehouse.publish(
+            n, df, marts.MART_DESCRIPTIONS[n], marts.column_descriptions(n, df.columns)))
         for name, df in stored.items()})
 
 

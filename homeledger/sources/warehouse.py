@@ -26,6 +26,21 @@ class CatalogWarehouse:
         return self.store.read(name)
 
 
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def comment_statements(table: str, description: str | None,
+                       column_comments: dict[str, str] | None) -> list[str]:
+    """Standard ``COMMENT ON`` statements for a table's and its columns' descriptions."""
+    out = []
+    if description:
+        out.append(f"COMMENT ON TABLE {table} IS {_sql_text(description)}")
+    for column, text in (column_comments or {}).items():
+        out.append(f"COMMENT ON COLUMN {table}.{column} IS {_sql_text(text)}")
+    return out
+
+
 class JdbcWarehouse:
     """Served tables in a JDBC database; connection details come from the caller."""
 
@@ -41,8 +56,30 @@ class JdbcWarehouse:
 
     def publish(self, name: str, df: DataFrame, description: str | None = None,
                 column_comments: dict[str, str] | None = None) -> None:
+        """Drop and recreate the table with the rows, then set its descriptions."""
         (df.write.mode("overwrite").option("truncate", "false")
          .jdbc(self.url, self._table(name), properties=self.properties))
+        statements = comment_statements(self._table(name), description, column_comments)
+        if statements:
+            self._execute(statements)
+
+    def _execute(self, statements: list[str]) -> None:
+        """Run DDL statements over one JDBC connection opened on the Spark driver."""
+        jvm = self.spark._jvm
+        props = jvm.java.util.Properties()
+        for k, v in self.properties.items():
+            if k != "driver":
+                props.setProperty(k, v)
+        if "driver" in self.properties:
+            jvm.java.lang.Class.forName(self.properties["driver"])
+        conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
+        try:
+            stmt = conn.createStatement()
+            for sql in statements:
+                stmt.execute(sql)
+            stmt.close()
+        finally:
+            conn.close()
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, self._table(name), properties=self.properties)

@@ -68,3 +68,18 @@ def committed_starting_offsets(topic: str, positions: dict[int, int]) -> str:
     """Kafka's startingOffsets JSON for per-partition committed positions."""
     import json
     return json.dumps({topic: {str(p): int(o) for p, o in positions.items()}})
+
+
+def kafka_stream_from_commits(spark: SparkSession, bootstrap_servers: str, topic: str,
+                              starts: DataFrame, max_offsets_per_trigger: int | None = None
+                              ) -> DataFrame:
+    """A Kafka stream starting each partition at a committed position.
+
+    ``starts`` holds one row per topic partition (``topic_partition``, ``_start``), as
+    ``streaming.ingest.start_positions`` returns; a table that small is read on the driver to
+    build Kafka's ``startingOffsets``.  Partitions without a commit start at the earliest offset.
+    """
+    positions = {r["topic_partition"]: r["_start"] for r in starts.collect()
+                 if r["_start"] is not None}
+    starting = committed_starting_offsets(topic, positions) if positions else "earliest"
+    return read_kafka_stream(spark, bootstrap_servers, topic, starting, max_offsets_per_trigger)

@@ -80,3 +80,17 @@ def test_listings_csv_round_trip(spark, small_dir, scratch_dir):
     want = listing_text(source, LISTING_FIELDS)
     assert sorted((tuple(r) for r in back.collect()), key=repr) == \
         sorted((tuple(r) for r in want.collect()), key=repr)
+
+
+def test_published_marts_keep_descriptions(spark, small_dir):
+    counts = {r.table_name: r.rows for r in jobs.publish_warehouse(spark, small_dir).collect()}
+    assert set(counts) == {"gold_price_stats", "gold_city_stats", "gold_property_segments",
+                           "gold_affordability", "gold_market_overview"}
+    for name, rows in counts.items():
+        assert rows == jobs.gold_store(spark).read(name).count()
+    info = {r.col_name: r.data_type for r in
+            spark.sql("DESCRIBE TABLE EXTENDED serving.gold_price_stats").collect()}
+    assert info.get("Comment", "").startswith("Listing price summary")
+    columns = {r.col_name: r.comment for r in
+               spark.sql("DESCRIBE TABLE serving.gold_price_stats").collect()}
+    assert columns["max_price"] == "Highest parsed price."

@@ -41,3 +41,10 @@ def test_empty_table_fails_row_count(spark):
     empty = spark.createDataFrame([], "k string")
     row = quality.check_row_count(empty, "s", "t").first()
     assert (row.failures, row.passed) == (1, False)
+
+
+def test_jdbc_comment_statements_quote_text():
+    from homeledger.sources.warehouse import comment_statements
+    out = comment_statements("public.t", "it's a table", {"c": "a column"})
+    assert out == ["COMMENT ON TABLE public.t IS 'it''s a table'",
+                   "COMMENT ON COLUMN public.t.c IS 'a column'"]
