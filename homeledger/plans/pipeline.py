@@ -19,6 +19,7 @@ from homeledger.operators.messages import (FEED_INDICATOR, FEED_LISTING, listing
                                            message_value)
 from homeledger.plans.refresh import RefreshResult, refresh_marts
 from homeledger.plans.store import TableStore
+from homeledger.session import path_exists
 from homeledger.sources import responses as resp
 from homeledger.sources.listings_csv import listing_text
 from homeledger.sources.topic_log import FileTopic
@@ -104,7 +105,7 @@ def daily_run(spark: SparkSession, listings_file: DataFrame, responses: DataFram
     """Produce, ingest from committed positions, then refresh, check and publish."""
     produce(listings_file, responses, topic, TableStore(spark, state, "reports"))
     paths = ingest.IngestPaths(f"{state}/ingest")
-    own_commits_exist = _exists(spark, paths.commits)
+    own_commits_exist = path_exists(spark, paths.commits)
     commits = offset_commits.select("consumer_group", "topic_partition", "committed_offset",
                                     "committed_at")
     if own_commits_exist:
@@ -114,8 +115,3 @@ def daily_run(spark: SparkSession, listings_file: DataFrame, responses: DataFram
     listings = listing_records.unionByName(to_listing_records(landed))
     observations = observation_records.unionByName(to_observation_records(landed))
     return refresh_marts(spark, listings, observations, gold, warehouse)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))

@@ -12,6 +12,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from homeledger.session import path_exists
+
 
 def run_concurrently(tasks: dict[str, Callable[[], DataFrame]], max_workers: int = 8
                      ) -> dict[str, DataFrame]:
@@ -58,6 +60,4 @@ class TableStore:
         return self.spark.read.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return bool(fs.exists(jvm_path))
+        return path_exists(self.spark, self.path(name))

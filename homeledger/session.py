@@ -47,6 +47,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (any Hadoop-supported store)."""
+    jpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """The session's table warehouse folder, where stored marts and served tables live."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from homeledger.session import path_exists
 from homeledger.sources.tables import TOPIC_SCHEMA
 
 # Row positions inside a Spark task occupy the low 33 bits of monotonically_increasing_id.
@@ -44,14 +45,10 @@ class FileTopic:
     def segments_dir(self) -> str:
         return f"{self.root}/segments"
 
-    def _exists(self, path: str) -> bool:
-        jpath = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return bool(jpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(jpath))
-
     def read(self) -> DataFrame:
         """All messages: base files and every appended segment."""
         parts = [self.spark.read.schema(TOPIC_SCHEMA).parquet(p) for p in self.base_paths]
-        if self._exists(self.segments_dir):
+        if path_exists(self.spark, self.segments_dir):
             parts.append(self.spark.read.schema(TOPIC_SCHEMA).parquet(f"{self.segments_dir}/*"))
         if not parts:
             return self.spark.createDataFrame([], TOPIC_SCHEMA)

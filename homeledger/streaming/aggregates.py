@@ -19,6 +19,7 @@ from homeledger.operators.indicators import MORTGAGE_SERIES, PRICE_INDEX_SERIES
 from homeledger.operators.median import exact_median
 from homeledger.operators.messages import FEED_INDICATOR, FEED_LISTING, route_messages
 from homeledger.operators.staging import stage_indicators, stage_listings
+from homeledger.session import path_exists
 
 
 def routed_stream(messages: DataFrame) -> DataFrame:
@@ -55,8 +56,7 @@ def run_complete(result: DataFrame, result_path: str, checkpoint: str,
 
 
 def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
 

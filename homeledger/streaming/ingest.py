@@ -13,9 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from homeledger.operators.audits import latest_commits
-from homeledger.operators.messages import BRONZE_COLUMNS, FEED_REJECTED, route_messages
+from homeledger.operators.messages import (BRONZE_COLUMNS, FEED_REJECTED, ROUTED_FIELDS,
+                                           route_messages)
+from homeledger.session import path_exists
 
 BATCH_STAMP_FORMAT = "yyyyMMdd_HHmmss"
 
@@ -63,9 +66,7 @@ def start_bronze_sink(stream: DataFrame, paths: IngestPaths, trigger: dict, name
 
 def read_bronze(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The bronze table as committed by the sink (its commit log hides partial writes)."""
-    from homeledger.operators.messages import ROUTED_FIELDS
-    from pyspark.sql import types as T
-    if not _exists(spark, paths.bronze):
+    if not path_exists(spark, paths.bronze):
         schema = T.StructType(
             [T.StructField("topic_partition", T.IntegerType()),
              T.StructField("message_offset", T.LongType()), T.StructField("feed", T.StringType())]
@@ -75,11 +76,6 @@ def read_bronze(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     return spark.read.parquet(paths.bronze).select(*BRONZE_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
-
-
 def drain(stream: DataFrame, paths: IngestPaths) -> None:
     """Consume everything available now into bronze, then stop."""
     start_bronze_sink(stream, paths, {"availableNow": True}).awaitTermination()

@@ -10,20 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homeledger.session import is_file
 from homeledger.sources.tables import TOPIC_SCHEMA
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
-
-
 def file_stream_path(spark: SparkSession, path: str) -> str:
     """A path the streaming file source accepts: folders as they are, and a single file as a
     glob that matches only that file (the source lists folders or patterns, not files)."""
     path = path.rstrip("/")
-    if not _is_file(spark, path):
+    if not is_file(spark, path):
         return path
     folder, _, name = path.rpartition("/")
     return f"{folder}/[{name[0]}]{name[1:]}"
