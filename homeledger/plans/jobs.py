@@ -22,7 +22,7 @@ from homeledger.operators.staging import stage_indicators as _stage_indicators
 from homeledger.operators.staging import stage_listings as _stage_listings
 from homeledger.plans import refresh as _refresh
 from homeledger.plans.store import TableStore
-from homeledger.session import warehouse_root
+from homeledger.session import input_state, warehouse_root
 from homeledger.sources import responses as _responses
 from homeledger.sources import tables
 from homeledger.sources.listings_csv import listing_text
@@ -72,14 +72,33 @@ def _mart_order(name: str) -> list | None:
     return None
 
 
-def store_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Replace the stored mart and return its stored rows, in the mart's order if it has one."""
-    stored = gold_store(spark).replace(name, df, marts.MART_DESCRIPTIONS[name],
-                                       marts.column_descriptions(name, df.columns))
+def _ordered(name: str, stored: DataFrame) -> DataFrame:
     order = _mart_order(name)
     return stored.orderBy(*order) if order else stored
 
 
+def _mart_inputs(spark: SparkSession, data_dir: str) -> str:
+    return input_state(spark, [tables.table_path(data_dir, tables.LISTING_RECORDS),
+                               tables.table_path(data_dir, tables.OBSERVATION_RECORDS)])
+
+
+def store_mart(spark: SparkSession, name: str, df: DataFrame, inputs: str | None = None
+               ) -> DataFrame:
+    """Replace the stored mart and return its stored rows, in the mart's order if it has one."""
+    stored = gold_store(spark).replace(name, df, marts.MART_DESCRIPTIONS[name],
+                                       marts.column_descriptions(name, df.columns), inputs)
+    return _ordered(name, stored)
+
+
+def served_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The stored mart when it was built from exactly the current input files; otherwise the
+    mart is rebuilt and stored first.  Dashboard cards read marts this way."""
+    store = gold_store(spark)
+    if store.exists(name) and store.built_from(name) == _mart_inputs(spark, data_dir):
+        return _ordered(name, store.read(name))
+    return _mart(spark, data_dir, name)
+
+
 def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     listings = stage_listings(spark, data_dir)
     indicators = stage_indicators(spark, data_dir)
@@ -90,7 +109,8 @@ def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         "gold_affordability": lambda: marts.gold_affordability(listings, indicators),
         "gold_market_overview": lambda: marts.gold_market_overview(listings, indicators),
     }
-    return store_mart(spark, name, builders[name]())
+    inputs = _mart_inputs(spark, data_dir)
+    return store_mart(spark, name, builders[name](), inputs)
 
 
 def gold_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,71 +136,71 @@ def gold_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- dashboard cards ---------------------------------------------------------------------
 
 def card_total_listings(spark, data_dir):
-    return cards.card_total_listings(gold_market_overview(spark, data_dir))
+    return cards.card_total_listings(served_mart(spark, data_dir, "gold_market_overview"))
 
 
 def card_avg_price(spark, data_dir):
-    return cards.card_avg_price(gold_market_overview(spark, data_dir))
+    return cards.card_avg_price(served_mart(spark, data_dir, "gold_market_overview"))
 
 
 def card_median_price(spark, data_dir):
-    return cards.card_median_price(gold_market_overview(spark, data_dir))
+    return cards.card_median_price(served_mart(spark, data_dir, "gold_market_overview"))
 
 
 def card_mortgage_rate(spark, data_dir):
-    return cards.card_mortgage_rate(gold_market_overview(spark, data_dir))
+    return cards.card_mortgage_rate(served_mart(spark, data_dir, "gold_market_overview"))
 
 
 def card_price_index(spark, data_dir):
-    return cards.card_price_index(gold_market_overview(spark, data_dir))
+    return cards.card_price_index(served_mart(spark, data_dir, "gold_market_overview"))
 
 
 def card_price_per_sqft(spark, data_dir):
-    return cards.card_price_per_sqft(gold_market_overview(spark, data_dir))
+    return cards.card_price_per_sqft(served_mart(spark, data_dir, "gold_market_overview"))
 
 
 def card_payment_by_state(spark, data_dir):
-    return cards.card_payment_by_state(gold_affordability(spark, data_dir))
+    return cards.card_payment_by_state(served_mart(spark, data_dir, "gold_affordability"))
 
 
 def card_tier_distribution(spark, data_dir):
-    return cards.card_tier_distribution(gold_affordability(spark, data_dir))
+    return cards.card_tier_distribution(served_mart(spark, data_dir, "gold_affordability"))
 
 
 def card_price_by_state(spark, data_dir):
-    return cards.card_price_by_state(gold_price_stats(spark, data_dir))
+    return cards.card_price_by_state(served_mart(spark, data_dir, "gold_price_stats"))
 
 
 def card_sqft_price_by_state(spark, data_dir):
-    return cards.card_sqft_price_by_state(gold_price_stats(spark, data_dir))
+    return cards.card_sqft_price_by_state(served_mart(spark, data_dir, "gold_price_stats"))
 
 
 def card_listings_by_state(spark, data_dir):
-    return cards.card_listings_by_state(gold_price_stats(spark, data_dir))
+    return cards.card_listings_by_state(served_mart(spark, data_dir, "gold_price_stats"))
 
 
 def card_price_range_by_state(spark, data_dir):
-    return cards.card_price_range_by_state(gold_price_stats(spark, data_dir))
+    return cards.card_price_range_by_state(served_mart(spark, data_dir, "gold_price_stats"))
 
 
 def card_price_by_segment(spark, data_dir):
-    return cards.card_price_by_segment(gold_property_segments(spark, data_dir))
+    return cards.card_price_by_segment(served_mart(spark, data_dir, "gold_property_segments"))
 
 
 def card_listings_by_segment(spark, data_dir):
-    return cards.card_listings_by_segment(gold_property_segments(spark, data_dir))
+    return cards.card_listings_by_segment(served_mart(spark, data_dir, "gold_property_segments"))
 
 
 def card_sqft_by_segment(spark, data_dir):
-    return cards.card_sqft_by_segment(gold_property_segments(spark, data_dir))
+    return cards.card_sqft_by_segment(served_mart(spark, data_dir, "gold_property_segments"))
 
 
 def card_top_cities_by_price(spark, data_dir):
-    return cards.card_top_cities_by_price(gold_city_stats(spark, data_dir))
+    return cards.card_top_cities_by_price(served_mart(spark, data_dir, "gold_city_stats"))
 
 
 def card_top_cities_by_listings(spark, data_dir):
-    return cards.card_top_cities_by_listings(gold_city_stats(spark, data_dir))
+    return cards.card_top_cities_by_listings(served_mart(spark, data_dir, "gold_city_stats"))
 
 
 # ---- more views over the staged tables ----------------------------------------------------

@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeledger.session import path_exists
+from homeledger.session import path_exists, read_text, write_text
 
 
 def run_concurrently(tasks: dict[str, Callable[[], DataFrame]], max_workers: int = 8
@@ -41,8 +41,14 @@ class TableStore:
         return f"`{self.database}`.`{name}`"
 
     def replace(self, name: str, df: DataFrame, description: str | None = None,
-                column_comments: dict[str, str] | None = None) -> DataFrame:
-        """Overwrite the table with ``df`` (schema included) and return the stored rows."""
+                column_comments: dict[str, str] | None = None,
+                inputs: str | None = None) -> DataFrame:
+        """Overwrite the table with ``df`` (schema included) and return the stored rows.
+
+        ``inputs`` (a digest of the input files, see ``session.input_state``) is recorded in a
+        marker file inside the table folder, after the data, so readers can tell whether the
+        stored rows still match their inputs.  Parquet readers skip files starting with "_".
+        """
         if column_comments:
             df = df.select(*[
                 df[c].alias(c, metadata={"comment": column_comments[c]})
@@ -54,8 +60,17 @@ class TableStore:
         if description:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES "
                            f"('comment' = {_quote(description)})")
+        if inputs:
+            write_text(self.spark, self._marker(name), inputs)
         return self.read(name)
 
+    def _marker(self, name: str) -> str:
+        return f"{self.path(name)}/_inputs"
+
+    def built_from(self, name: str) -> str | None:
+        """The input digest the stored table was built from, or None if unknown."""
+        return read_text(self.spark, self._marker(name))
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 

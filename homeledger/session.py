@@ -63,6 +63,53 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
 
 
+def input_state(spark: SparkSession, paths) -> str:
+    """A digest of the files under ``paths``: names, sizes and modification times.
+
+    It changes whenever a file is added, replaced or removed, so a result stamped with it can be
+    reused exactly while its inputs stay the same.  Listing is metadata only, as Spark's own file
+    index does when it plans a scan.
+    """
+    digest = hashlib.sha1()
+    for path in paths:
+        jpath, fs = _hadoop_path(spark, path)
+        if not fs.exists(jpath):
+            digest.update(f"{path}:absent\n".encode("utf-8"))
+            continue
+        files = fs.listFiles(jpath, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath().toString()}:{status.getLen()}:"
+                           f"{status.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode("utf-8"))
+            digest.update(b"\n")
+    return digest.hexdigest()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a marker) on any Hadoop-supported store."""
+    jpath, fs = _hadoop_path(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    jpath, fs = _hadoop_path(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream))
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """The session's table warehouse folder, where stored marts and served tables live."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

@@ -94,3 +94,18 @@ def test_published_marts_keep_descriptions(spark, small_dir):
     columns = {r.col_name: r.comment for r in
                spark.sql("DESCRIBE TABLE serving.gold_price_stats").collect()}
     assert columns["max_price"] == "Highest parsed price."
+
+
+def test_cards_reuse_a_mart_only_while_its_inputs_are_unchanged(spark, small_dir, scratch_dir):
+    data = os.path.join(scratch_dir, "tables")
+    for name in ("listing_records", "observation_records"):
+        tables.read_table(spark, small_dir, name).write.parquet(f"{data}/{name}.parquet")
+    first = jobs.card_total_listings(spark, data).first().total_listings
+    marker = jobs.gold_store(spark).built_from("gold_market_overview")
+    assert marker is not None
+    assert jobs.card_total_listings(spark, data).first().total_listings == first
+    assert jobs.gold_store(spark).built_from("gold_market_overview") == marker
+    extra = tables.read_table(spark, small_dir, "listing_records").limit(7)
+    extra.write.mode("append").parquet(f"{data}/listing_records.parquet")
+    added = extra.where("price IS NOT NULL").count()
+    assert jobs.card_total_listings(spark, data).first().total_listings == first + added
