@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from homeledger.session import path_exists
+
 LISTING_RECORDS = "listing_records"
 LISTING_CSV = "listing_csv"
 TOPIC_MESSAGES = "topic_messages"
@@ -25,12 +27,44 @@ TOPIC_SCHEMA = T.StructType([
 ])
 
 
+def _strings(*names: str) -> T.StructType:
+    return T.StructType([T.StructField(n, T.StringType()) for n in names])
+
+
+_LISTING_TEXT = ("brokered_by", "status", "price", "bed", "bath", "acre_lot", "street", "city",
+                 "state", "zip_code", "house_size", "prev_sold_date")
+
+SCHEMAS = {
+    LISTING_RECORDS: _strings("batch_stamp", *_LISTING_TEXT),
+    LISTING_CSV: _strings(*_LISTING_TEXT),
+    TOPIC_MESSAGES: TOPIC_SCHEMA,
+    OFFSET_COMMITS: T.StructType([
+        T.StructField("consumer_group", T.StringType()),
+        T.StructField("topic_partition", T.IntegerType()),
+        T.StructField("committed_offset", T.LongType()),
+        T.StructField("committed_at", T.TimestampType())]),
+    OBSERVATION_RECORDS: _strings("batch_stamp", "realtime_start", "realtime_end", "date",
+                                  "value", "series_id"),
+    SERIES_RESPONSES: T.StructType([
+        T.StructField("response_id", T.LongType()), T.StructField("series_id", T.StringType()),
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("status_code", T.IntegerType()), T.StructField("body", T.StringType())]),
+}
+
+# Feeds that may be absent: a missing one reads as an empty table instead of failing the job.
+OPTIONAL = {OBSERVATION_RECORDS, SERIES_RESPONSES, LISTING_CSV, OFFSET_COMMITS}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A landed table; an absent optional feed reads as an empty table with its schema."""
+    path = table_path(data_dir, name)
+    if name in OPTIONAL and not path_exists(spark, path):
+        return spark.createDataFrame([], SCHEMAS[name])
+    return spark.read.parquet(path)
 
 
 def listing_records(spark: SparkSession, data_dir: str) -> DataFrame:

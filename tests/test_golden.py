@@ -1,3 +1,5 @@
+import os
+
 """A small hand-checked fixture: ten made-up listings and seven made-up observations."""
 
 import pytest
@@ -157,3 +159,15 @@ def test_views_answer_sql(spark, small_dir):
     n = spark.sql("SELECT COUNT(*) AS n FROM stg_listings").first().n
     assert n == jobs.stage_listings(spark, small_dir).count()
     assert spark.sql("SELECT COUNT(*) AS n FROM gold_price_stats").first().n > 0
+
+
+def test_missing_indicator_feed_reads_as_empty(spark, small_dir, scratch_dir):
+    """Without an indicator table the marts still build: rates are NULL, affordability empty."""
+    from homeledger.plans import jobs
+    from homeledger.sources import tables
+    data = os.path.join(scratch_dir, "only_listings")
+    tables.read_table(spark, small_dir, "listing_records").write.parquet(
+        f"{data}/listing_records.parquet")
+    overview = jobs.gold_market_overview(spark, data).first()
+    assert overview.total_listings > 0 and overview.current_mortgage_rate is None
+    assert jobs.gold_affordability(spark, data).count() == 0
