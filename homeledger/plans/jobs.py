@@ -22,11 +22,13 @@ from homeledger.operators.staging import stage_indicators as _stage_indicators
 from homeledger.operators.staging import stage_listings as _stage_listings
 from homeledger.plans import refresh as _refresh
 from homeledger.plans.store import TableStore
-from homeledger.session import input_state, warehouse_root
+from homeledger.session import (WAREHOUSE_JDBC_PASSWORD, WAREHOUSE_JDBC_SCHEMA,
+                                WAREHOUSE_JDBC_URL, WAREHOUSE_JDBC_USER, input_state, setting,
+                                warehouse_root)
 from homeledger.sources import responses as _responses
 from homeledger.sources import tables
 from homeledger.sources.listings_csv import listing_text
-from homeledger.sources.warehouse import CatalogWarehouse
+from homeledger.sources.warehouse import CatalogWarehouse, JdbcWarehouse
 
 GOLD_DATABASE = "gold"
 
@@ -319,7 +321,16 @@ def rejected_messages(spark, data_dir):
 SERVING_DATABASE = "serving"
 
 
-def serving_warehouse(spark: SparkSession) -> CatalogWarehouse:
+def serving_warehouse(spark: SparkSession):
+    """The warehouse the dashboards read: a JDBC database when the session names one
+    (``spark.homeledger.warehouse.jdbc.url`` and its user, password and schema settings),
+    otherwise the catalog database ``serving``."""
+    url = setting(spark, WAREHOUSE_JDBC_URL)
+    if url:
+        props = {k: v for k, v in (("user", setting(spark, WAREHOUSE_JDBC_USER)),
+                                   ("password", setting(spark, WAREHOUSE_JDBC_PASSWORD)))
+                 if v}
+        return JdbcWarehouse(spark, url, props, setting(spark, WAREHOUSE_JDBC_SCHEMA))
     return CatalogWarehouse(spark, warehouse_root(spark), SERVING_DATABASE)
 
 

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from homeledger.session import checkpoint_root, input_tag
+from homeledger.session import (KAFKA_SERVERS, KAFKA_TOPIC, checkpoint_root, input_tag,
+                                setting)
 from homeledger.sources import tables
 from homeledger.streaming import aggregates as agg
 from homeledger.streaming import ingest
-from homeledger.streaming.topic import read_topic_stream
+from homeledger.streaming.topic import (kafka_stream_from_commits, read_kafka_stream,
+                                        read_topic_stream)
 
 DEFAULT_GROUP = "bronze_loader"
 
@@ -28,18 +30,40 @@ def _topic(data_dir: str) -> str:
     return tables.table_path(data_dir, tables.TOPIC_MESSAGES)
 
 
+def _kafka(spark: SparkSession) -> tuple[str, str] | None:
+    servers, topic = setting(spark, KAFKA_SERVERS), setting(spark, KAFKA_TOPIC)
+    return (servers, topic) if servers and topic else None
+
+
+def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+                 ) -> DataFrame:
+    """The message topic as a stream: Kafka when the session names a broker and topic
+    (``spark.homeledger.kafka.bootstrapServers``, ``spark.homeledger.kafka.topic``), otherwise
+    the data folder's topic table."""
+    kafka = _kafka(spark)
+    if kafka:
+        return read_kafka_stream(spark, *kafka)
+    return read_topic_stream(spark, _topic(data_dir), max_files_per_trigger)
+
+
+def _source_tag(spark: SparkSession, data_dir: str) -> str:
+    kafka = _kafka(spark)
+    return f"kafka://{kafka[0]}/{kafka[1]}" if kafka else _topic(data_dir)
+
+
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the whole topic into the bronze table as a stream, then stop; the bronze rows."""
-    paths = ingest.IngestPaths(_state_dir(spark, "ingest_bronze", _topic(data_dir)))
-    ingest.drain(read_topic_stream(spark, _topic(data_dir)), paths)
+    paths = ingest.IngestPaths(_state_dir(spark, "ingest_bronze", _source_tag(spark, data_dir)))
+    ingest.drain(topic_stream(spark, data_dir), paths)
     return ingest.read_bronze(spark, paths)
 
 
 def continuous_ingest(spark: SparkSession, data_dir: str, interval: str = "1 second") -> DataFrame:
     """Ingest in periodic micro-batches until the available input is read; resumable."""
-    paths = ingest.IngestPaths(_state_dir(spark, "continuous_ingest", _topic(data_dir)))
-    reports = ingest.run_continuous(read_topic_stream(spark, _topic(data_dir),
-                                                      max_files_per_trigger=1), paths, interval)
+    paths = ingest.IngestPaths(_state_dir(spark, "continuous_ingest",
+                                          _source_tag(spark, data_dir)))
+    reports = ingest.run_continuous(topic_stream(spark, data_dir, max_files_per_trigger=1), paths,
+                                    interval)
     if reports:
         spark.createDataFrame(reports).write.mode("append").parquet(f"{paths.root}/batch_feed_counts")
     return ingest.read_bronze(spark, paths).select("topic_partition", "message_offset", "feed")
@@ -49,10 +73,14 @@ def resume_ingest(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP
     """Ingest only messages at or after the group's committed positions, then commit the new
     positions; the bronze rows this pipeline ingested."""
     commits_path = tables.table_path(data_dir, tables.OFFSET_COMMITS)
-    paths = ingest.IngestPaths(_state_dir(spark, f"resume_ingest/{group}", _topic(data_dir),
-                                          commits_path))
+    paths = ingest.IngestPaths(_state_dir(spark, f"resume_ingest/{group}",
+                                          _source_tag(spark, data_dir), commits_path))
     starts = ingest.start_positions(tables.offset_commits(spark, data_dir), group)
-    stream = ingest.from_positions(read_topic_stream(spark, _topic(data_dir)), starts)
+    kafka = _kafka(spark)
+    if kafka:
+        stream = kafka_stream_from_commits(spark, kafka[0], kafka[1], starts)
+    else:
+        stream = ingest.from_positions(read_topic_stream(spark, _topic(data_dir)), starts)
     ingest.drain(stream, paths)
     bronze = ingest.read_bronze(spark, paths)
     ingest.commit_positions(spark, bronze, group, paths.commits)
@@ -70,9 +98,8 @@ LATEST_SCHEMA = T.StructType([
 
 
 def _complete(spark, data_dir, job, build, schema) -> DataFrame:
-    root = _state_dir(spark, job, _topic(data_dir))
-    agg.run_complete(build(read_topic_stream(spark, _topic(data_dir))), f"{root}/result",
-                     f"{root}/checkpoint")
+    root = _state_dir(spark, job, _source_tag(spark, data_dir))
+    agg.run_complete(build(topic_stream(spark, data_dir)), f"{root}/result", f"{root}/checkpoint")
     return agg.read_result(spark, f"{root}/result", schema)
 
 
@@ -98,8 +125,8 @@ def stream_state_listing_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national overview row, merged from partial aggregates of each micro-batch."""
-    root = _state_dir(spark, "stream_market_overview", _topic(data_dir))
-    agg.run_overview_partials(read_topic_stream(spark, _topic(data_dir)), f"{root}/partials",
+    root = _state_dir(spark, "stream_market_overview", _source_tag(spark, data_dir))
+    agg.run_overview_partials(topic_stream(spark, data_dir), f"{root}/partials",
                               f"{root}/checkpoint")
     return agg.merged_overview(spark, f"{root}/partials")
 

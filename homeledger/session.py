@@ -110,6 +110,21 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+# Session settings that select connectors.  Unset, the topic is the data folder's topic table
+# (file transport) and the serving warehouse is the catalog database "serving".
+KAFKA_SERVERS = "spark.homeledger.kafka.bootstrapServers"
+KAFKA_TOPIC = "spark.homeledger.kafka.topic"
+WAREHOUSE_JDBC_URL = "spark.homeledger.warehouse.jdbc.url"
+WAREHOUSE_JDBC_USER = "spark.homeledger.warehouse.jdbc.user"
+WAREHOUSE_JDBC_PASSWORD = "spark.homeledger.warehouse.jdbc.password"
+WAREHOUSE_JDBC_SCHEMA = "spark.homeledger.warehouse.jdbc.schema"
+
+
+def setting(spark: SparkSession, key: str) -> str | None:
+    value = spark.conf.get(key, None)
+    return value or None
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """The session's table warehouse folder, where stored marts and served tables live."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

@@ -3,6 +3,8 @@ the re-sent file again without ingesting any message twice."""
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from homeledger.functions.text import LISTING_FIELDS
@@ -109,3 +111,21 @@ def test_cards_reuse_a_mart_only_while_its_inputs_are_unchanged(spark, small_dir
     extra.write.mode("append").parquet(f"{data}/listing_records.parquet")
     added = extra.where("price IS NOT NULL").count()
     assert jobs.card_total_listings(spark, data).first().total_listings == first + added
+
+
+def test_session_settings_select_the_connectors(spark, small_dir):
+    from homeledger import session
+    from homeledger.sources.warehouse import CatalogWarehouse, JdbcWarehouse
+    assert isinstance(jobs.serving_warehouse(spark), CatalogWarehouse)
+    spark.conf.set(session.WAREHOUSE_JDBC_URL, "jdbc:postgresql://warehouse.example/db")
+    spark.conf.set(session.KAFKA_SERVERS, "broker.example:9092")
+    spark.conf.set(session.KAFKA_TOPIC, "listings")
+    try:
+        assert isinstance(jobs.serving_warehouse(spark), JdbcWarehouse)
+        # the Kafka connector is not installed here: choosing it fails when the source loads
+        with pytest.raises(Exception, match="(?i)kafka"):
+            stream_jobs.topic_stream(spark, small_dir)
+    finally:
+        for key in (session.WAREHOUSE_JDBC_URL, session.KAFKA_SERVERS, session.KAFKA_TOPIC):
+            spark.conf.unset(key)
+    assert stream_jobs.topic_stream(spark, small_dir).isStreaming
