@@ -129,6 +129,10 @@ def _route_udf(values: pd.Series) -> pd.DataFrame:
                          for name in ROUTED_SCHEMA.fieldNames()})
 
 
+# Upper bound on the partitions a small input is spread over before per-row Python work.
+MAX_SPREAD = 256
+
+
 def spread_for_python(df: DataFrame) -> DataFrame:
     """Spread a batch input that has fewer partitions than cores before per-row Python work.
 
@@ -137,8 +141,8 @@ def spread_for_python(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    target = min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def route_messages(messages: DataFrame, keep=("topic_partition", "message_offset")) -> DataFrame:
