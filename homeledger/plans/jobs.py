@@ -7,6 +7,7 @@ tables (replaced on every run) and returned as stored.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -334,20 +335,28 @@ def serving_warehouse(spark: SparkSession):
     return CatalogWarehouse(spark, warehouse_root(spark), SERVING_DATABASE)
 
 
-def _stored_marts(spark, data_dir) -> tuple[dict, dict]:
-    listings = stage_listings(spark, data_dir)
-    indicators = stage_indicators(spark, data_dir)
-    stored = _refresh.store_marts(gold_store(spark), _refresh.build_marts(listings, indicators))
-    staged = {"stg_listings": listings, "stg_economic_indicators": indicators}
-    return staged, stored
+def _with_stored_marts(spark, data_dir, finish):
+    """Stage once (persisted for the five marts and the checks), store the marts, and hand
+    ``(staged, stored)`` to ``finish``, which must store or collect what it returns before the
+    staged listings are released."""
+    listings = stage_listings(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        indicators = stage_indicators(spark, data_dir)
+        stored = _refresh.store_marts(gold_store(spark),
+                                      _refresh.build_marts(listings, indicators))
+        staged = {"stg_listings": listings, "stg_economic_indicators": indicators}
+        return finish(staged, stored)
+    finally:
+        listings.unpersist()
 
 
 def model_tests(spark, data_dir):
-    """The fifteen column tests on the staging tables and the five marts."""
-    staged, stored = _stored_marts(spark, data_dir)
-    tables_ = dict(staged)
-    tables_.update(stored)
-    return _quality.model_tests(tables_)
+    """The fifteen column tests on the staging tables and the five marts (report stored)."""
+    def finish(staged, stored):
+        tables_ = dict(staged)
+        tables_.update(stored)
+        return gold_store(spark).replace("model_tests_report", _quality.model_tests(tables_))
+    return _with_stored_marts(spark, data_dir, finish)
 
 
 def overview_expectations(spark, data_dir):
@@ -355,19 +364,24 @@ def overview_expectations(spark, data_dir):
     warehouse = serving_warehouse(spark)
     overview = gold_market_overview(spark, data_dir)
     warehouse.publish("gold_market_overview", overview,
-                      marts.MART_DESCRIPTIONS["gold_market_overview"])
+                      marts.MART_DESCRIPTIONS["gold_market_overview"],
+                      marts.column_descriptions("gold_market_overview", overview.columns))
     return _quality.overview_expectations(spark, warehouse.read("gold_market_overview"))
 
 
 def quality_gate(spark, data_dir):
     """All nineteen checks as one stored report.  ``quality.enforce`` turns a failure into an
     error for runs that must stop."""
-    staged, stored = _stored_marts(spark, data_dir)
-    warehouse = serving_warehouse(spark)
-    warehouse.publish("gold_market_overview", stored["gold_market_overview"],
-                      marts.MART_DESCRIPTIONS["gold_market_overview"])
-    report = _refresh.full_report(spark, staged, stored, warehouse.read("gold_market_overview"))
-    return gold_store(spark).replace(_refresh.REPORT_TABLE, report)
+    def finish(staged, stored):
+        warehouse = serving_warehouse(spark)
+        overview = stored["gold_market_overview"]
+        warehouse.publish("gold_market_overview", overview,
+                          marts.MART_DESCRIPTIONS["gold_market_overview"],
+                          marts.column_descriptions("gold_market_overview", overview.columns))
+        report = _refresh.full_report(spark, staged, stored,
+                                      warehouse.read("gold_market_overview"))
+        return gold_store(spark).replace(_refresh.REPORT_TABLE, report)
+    return _with_stored_marts(spark, data_dir, finish)
 
 
 def refresh_marts(spark, data_dir):
@@ -380,9 +394,13 @@ def refresh_marts(spark, data_dir):
 
 def publish_warehouse(spark, data_dir):
     """Replace the five served marts with their current content; report served row counts."""
-    _, stored = _stored_marts(spark, data_dir)
     warehouse = serving_warehouse(spark)
-    _refresh.publish(warehouse, stored)
+
+    def finish(staged, stored):
+        _refresh.publish(warehouse, stored)
+        return stored
+
+    _with_stored_marts(spark, data_dir, finish)
     return _refresh.served_row_counts(warehouse, marts.MART_NAMES)
 
 
