@@ -22,21 +22,26 @@ def _key_rows(df):
         F.to_json("extra").alias("extra")).collect())
 
 
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 @pytest.fixture(scope="module")
-def batch_routed(spark, small_dir):
-    return bronze_rows(route_messages(tables.topic_messages(spark, small_dir)))
+def batch_routed(spark, folder):
+    return bronze_rows(route_messages(tables.topic_messages(spark, folder)))
 
 
-def test_ingest_matches_batch_routing_and_rerun_adds_nothing(spark, small_dir, batch_routed):
-    first = stream_jobs.ingest_bronze(spark, small_dir)
+def test_ingest_matches_batch_routing_and_rerun_adds_nothing(spark, folder, batch_routed):
+    first = stream_jobs.ingest_bronze(spark, folder)
     assert _key_rows(first) == _key_rows(batch_routed)
-    again = stream_jobs.ingest_bronze(spark, small_dir)
+    again = stream_jobs.ingest_bronze(spark, folder)
     assert again.count() == first.count()
 
 
-def test_continuous_ingest_across_restarts(spark, small_dir, scratch_dir, batch_routed):
+def test_continuous_ingest_across_restarts(spark, folder, scratch_dir, batch_routed):
     topic_dir = os.path.join(scratch_dir, "topic")
-    messages = tables.topic_messages(spark, small_dir)
+    messages = tables.topic_messages(spark, folder)
     messages.where("message_offset % 2 = 0").coalesce(1).write.parquet(f"{topic_dir}/seg=0")
     paths = ingest.IngestPaths(os.path.join(scratch_dir, "state"))
 
@@ -51,41 +56,41 @@ def test_continuous_ingest_across_restarts(spark, small_dir, scratch_dir, batch_
     assert _key_rows(ingest.read_bronze(spark, paths)) == _key_rows(batch_routed)
 
 
-def test_resume_reads_only_after_committed_positions(spark, small_dir, batch_routed):
-    got = stream_jobs.resume_ingest(spark, small_dir)
-    commits = tables.offset_commits(spark, small_dir)
+def test_resume_reads_only_after_committed_positions(spark, folder, batch_routed):
+    got = stream_jobs.resume_ingest(spark, folder)
+    commits = tables.offset_commits(spark, folder)
     starts = ingest.start_positions(commits, "bronze_loader")
     want = (batch_routed.join(starts, "topic_partition", "left")
             .where(F.col("message_offset") >= F.coalesce("_start", F.lit(0))).drop("_start"))
     assert _key_rows(got) == _key_rows(want)
-    assert stream_jobs.resume_ingest(spark, small_dir).count() == got.count()
+    assert stream_jobs.resume_ingest(spark, folder).count() == got.count()
 
 
-def test_stream_feed_counts_equal_batch(spark, small_dir, batch_routed):
-    got = sorted(tuple(r) for r in stream_jobs.stream_feed_counts(spark, small_dir).collect())
+def test_stream_feed_counts_equal_batch(spark, folder, batch_routed):
+    got = sorted(tuple(r) for r in stream_jobs.stream_feed_counts(spark, folder).collect())
     want = sorted(tuple(r) for r in feed_counts(batch_routed).collect())
     assert got == want
 
 
-def test_stream_state_counts_equal_batch(spark, small_dir, batch_routed):
+def test_stream_state_counts_equal_batch(spark, folder, batch_routed):
     staged = stage_listings(batch_routed.where("feed = 'listing'"))
     want = sorted(tuple(r) for r in staged.where("state IS NOT NULL").groupBy("state").count()
                   .collect())
     got = sorted(tuple(r) for r in
-                 stream_jobs.stream_state_listing_counts(spark, small_dir).collect())
+                 stream_jobs.stream_state_listing_counts(spark, folder).collect())
     assert got == want
 
 
-def test_stream_latest_indicators_equal_batch(spark, small_dir, batch_routed):
+def test_stream_latest_indicators_equal_batch(spark, folder, batch_routed):
     staged = stage_indicators(batch_routed.where("feed = 'indicator'"))
     want = sorted(tuple(r) for r in latest_per_series(staged).collect())
-    got = sorted(tuple(r) for r in stream_jobs.stream_latest_indicators(spark, small_dir).collect())
+    got = sorted(tuple(r) for r in stream_jobs.stream_latest_indicators(spark, folder).collect())
     assert got == want
 
 
-def test_stream_overview_equals_batch_overview(spark, small_dir, batch_routed):
+def test_stream_overview_equals_batch_overview(spark, folder, batch_routed):
     listings = stage_listings(batch_routed.where("feed = 'listing'"))
     indicators = stage_indicators(batch_routed.where("feed = 'indicator'"))
     want = [tuple(r) for r in marts.gold_market_overview(listings, indicators).collect()]
-    got = [tuple(r) for r in stream_jobs.stream_market_overview(spark, small_dir).collect()]
+    got = [tuple(r) for r in stream_jobs.stream_market_overview(spark, folder).collect()]
     assert got == want
