@@ -444,3 +444,19 @@ def indicator_history(spark, data_dir):
     """Per series and month: the month's last observation, as most recently landed."""
     from homeledger.operators.trends import indicator_history as history
     return history(tables.observation_records(spark, data_dir))
+
+
+def incremental_refresh(spark, data_dir):
+    """The refresh of ``refresh_marts``, but folding only landing runs not yet seen into
+    compacted partials kept below the checkpoint folder, so a daily run reads the new run and
+    the partials instead of every landed record.  Returns the same 19-row report."""
+    from homeledger.plans.incremental import PartialState
+    from homeledger.plans.incremental import incremental_refresh as refresh
+    from homeledger.session import checkpoint_root, input_tag
+
+    records_path = tables.table_path(data_dir, tables.LISTING_RECORDS)
+    state = PartialState(spark, f"{checkpoint_root(spark)}/incremental/{input_tag(records_path)}")
+    result = refresh(spark, tables.listing_records(spark, data_dir),
+                     tables.observation_records(spark, data_dir), state, gold_store(spark),
+                     serving_warehouse(spark))
+    return result.report

@@ -1,6 +1,6 @@
 """The daily pipeline: publish the listings file and indicator responses to the topic, ingest
 new messages into bronze from the consumer group's committed positions, then refresh, check
-and publish the marts.
+and publish the marts (incrementally, from compacted partials that absorb each new run).
 
 Nothing deduplicates listings (they carry no key), so every run that re-sends the whole file
 counts its rows again; the ingestion checkpoint and committed positions make sure no message is
@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from homeledger.operators.messages import (FEED_INDICATOR, FEED_LISTING, listing_messages,
                                            message_value)
-from homeledger.plans.refresh import RefreshResult, refresh_marts
+from homeledger.plans.incremental import PartialState, incremental_refresh
+from homeledger.plans.refresh import RefreshResult
 from homeledger.plans.store import TableStore
 from homeledger.session import path_exists
 from homeledger.sources import responses as resp
@@ -114,4 +115,6 @@ def daily_run(spark: SparkSession, listings_file: DataFrame, responses: DataFram
     landed = spark.read.parquet(paths.bronze)
     listings = listing_records.unionByName(to_listing_records(landed))
     observations = observation_records.unionByName(to_observation_records(landed))
-    return refresh_marts(spark, listings, observations, gold, warehouse)
+    # the marts are folded from compacted partials: only runs not seen before are read
+    partials = PartialState(spark, f"{state}/partials")
+    return incremental_refresh(spark, listings, observations, partials, gold, warehouse)
