@@ -15,7 +15,7 @@ from homeledger.plans import jobs, stream_jobs
 from homeledger.session import build_session
 
 REPORT_JOBS = {"model_tests", "overview_expectations", "quality_gate", "refresh_marts",
-               "daily_refresh"}
+               "incremental_refresh", "daily_refresh"}
 
 
 def job_table() -> dict:
