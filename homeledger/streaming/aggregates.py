@@ -4,8 +4,8 @@ Per-feed counts, the newest value of each indicator series and per-state listing
 Spark stateful aggregations: the state store keeps one row per group and each micro-batch
 publishes the complete (small) result table.  The national overview needs exact distinct counts
 and an exact median, which a streaming aggregation cannot keep, so each micro-batch writes its
-own partial aggregates (idempotently, keyed by batch id) and the overview is merged from the
-partials whenever it is read.
+own mergeable partials (idempotently, keyed by batch id) and the overview is merged from the
+partials whenever it is read, with the same code that builds the marts incrementally.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from homeledger.functions.numbers import price_per_sqft, round_half_away
-from homeledger.operators.indicators import MORTGAGE_SERIES, PRICE_INDEX_SERIES
-from homeledger.operators.median import exact_median
+from homeledger.operators.indicators import latest_per_series
 from homeledger.operators.messages import FEED_INDICATOR, FEED_LISTING, route_messages
+from homeledger.operators.partials import gold_market_overview as overview_from_partials
+from homeledger.operators.partials import listing_partials, merge_partials
 from homeledger.operators.staging import stage_indicators, stage_listings
 from homeledger.session import path_exists
 
@@ -63,33 +63,22 @@ def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 # ---- the national overview from per-batch partials ---------------------------------------
 
-PARTIAL_KINDS = ("sums", "states", "cities", "prices", "indicators")
+PARTIALS = "listings"
+LATEST = "indicators"
 
 
 def write_overview_partials(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Partial aggregates of one micro-batch of routed messages, each kind in its own folder
-    under ``batch_id=<id>`` (overwritten if the batch is replayed)."""
+    """One micro-batch of routed messages as mergeable partials: its listing partials
+    (``operators.partials``) and the newest point of each indicator series, each written under
+    ``batch_id=<id>`` (overwritten if the batch is replayed)."""
     batch = batch.persist()
     try:
         listings = stage_listings(batch.where(F.col("feed") == FEED_LISTING))
         indicators = stage_indicators(batch.where(F.col("feed") == FEED_INDICATOR))
-        ppsf = price_per_sqft("price", "sqft")
-        point = F.struct(F.col("observation_date").alias("d"), F.col("indicator_value").alias("v"))
-        parts = {
-            "sums": listings.agg(F.count(F.lit(1)).alias("n"),
-                                 F.count("price").alias("price_n"),
-                                 F.sum("price").alias("price_sum"),
-                                 F.count(ppsf).alias("ppsf_n"), F.sum(ppsf).alias("ppsf_sum")),
-            "states": listings.where(F.col("state").isNotNull()).select("state").distinct(),
-            "cities": listings.where(F.col("city").isNotNull()).select("city").distinct(),
-            "prices": listings.where(F.col("price").isNotNull()).groupBy("price")
-            .agg(F.count(F.lit(1)).alias("cnt")),
-            "indicators": indicators.where(F.col("series_id").isin(MORTGAGE_SERIES,
-                                                                    PRICE_INDEX_SERIES))
-            .groupBy("series_id").agg(F.max(point).alias("latest")),
-        }
-        for kind, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{root}/{kind}/batch_id={batch_id}")
+        listing_partials(listings).write.mode("overwrite").parquet(
+            f"{root}/{PARTIALS}/batch_id={batch_id}")
+        latest_per_series(indicators).write.mode("overwrite").parquet(
+            f"{root}/{LATEST}/batch_id={batch_id}")
     finally:
         batch.unpersist()
 
@@ -102,36 +91,18 @@ def run_overview_partials(messages: DataFrame, root: str, checkpoint: str,
      .start().awaitTermination())
 
 
-_PARTIAL_SCHEMAS = {
-    "sums": "n long, price_n long, price_sum double, ppsf_n long, ppsf_sum double",
-    "states": "state string",
-    "cities": "city string",
-    "prices": "price double, cnt long",
-    "indicators": "series_id string, latest struct<d: date, v: double>",
-}
+_PARTIAL_SCHEMA = ("state string, city string, price double, bedrooms int, n long, "
+                   "ppsf_sum double, ppsf_n long, sqft_sum double, sqft_n long, "
+                   "lot_sum double, lot_n long")
+_LATEST_SCHEMA = "series_id string, observation_date date, indicator_value double"
 
 
 def merged_overview(spark: SparkSession, root: str) -> DataFrame:
-    """The national overview row merged from all committed batch partials."""
-    part = {k: read_result(spark, f"{root}/{k}", T._parse_datatype_string(s))
-            for k, s in _PARTIAL_SCHEMAS.items()}
-    sums = part["sums"].agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_listings"),
-        round_half_away(F.sum("price_sum") / F.sum("price_n"), 2).alias("national_avg_price"),
-        F.coalesce(round_half_away(F.sum("ppsf_sum") / F.sum("ppsf_n"), 2), F.lit(0.0))
-        .alias("national_avg_price_per_sqft"))
-    states = part["states"].agg(F.count_distinct("state").alias("total_states"))
-    cities = part["cities"].agg(F.count_distinct("city").alias("total_cities"))
-    median = exact_median(part["prices"], [], "price", weight="cnt", alias="_median")
-    latest = part["indicators"].agg(
-        F.max(F.when(F.col("series_id") == MORTGAGE_SERIES, F.col("latest")))["v"]
-        .alias("current_mortgage_rate"),
-        F.max(F.when(F.col("series_id") == PRICE_INDEX_SERIES, F.col("latest")))["v"]
-        .alias("current_case_shiller_index"))
-    one_row = sums
-    for other in (states, cities, median, latest):
-        one_row = one_row.crossJoin(F.broadcast(other))
-    return one_row.select(
-        "total_listings", "total_states", "total_cities", "national_avg_price",
-        round_half_away(F.col("_median"), 2).alias("national_median_price"),
-        "national_avg_price_per_sqft", "current_mortgage_rate", "current_case_shiller_index")
+    """The national overview row from all committed batch partials: the partials are summed by
+    key and the newest points per batch stand in for the staged indicators (the newest of the
+    newest is the newest), so the rules are those of the batch mart."""
+    listing_parts = read_result(spark, f"{root}/{PARTIALS}",
+                                T._parse_datatype_string(_PARTIAL_SCHEMA)).drop("batch_id")
+    latest = read_result(spark, f"{root}/{LATEST}",
+                         T._parse_datatype_string(_LATEST_SCHEMA)).drop("batch_id")
+    return overview_from_partials(merge_partials(listing_parts), latest)

@@ -5,7 +5,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from homeledger.functions.numbers import (affordability_tier, bedroom_segment, monthly_payment,
                                           parse_bedrooms, parse_decimal, parse_indicator_value,
