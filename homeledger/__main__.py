@@ -33,11 +33,12 @@ def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="homeledger")
     parser.add_argument("job", choices=sorted(table))
     parser.add_argument("data_dir")
-    parser.add_argument("--master", default=None)
+    parser.add_argument("--master", default=None, help="default: the launcher's master")
+    parser.add_argument("--shuffle-partitions", type=int, default=200)
     parser.add_argument("--strict", action="store_true")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)
     result = table[args.job](spark, args.data_dir)
     result.show(args.show, truncate=False)
     if args.strict and args.job in REPORT_JOBS:

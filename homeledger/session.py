@@ -7,15 +7,20 @@ import hashlib
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "homeledger",
+def build_session(master: str | None = None, app_name: str = "homeledger",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs are tuned for.
 
-    Adaptive execution coalesces small shuffle partitions and splits skewed ones at run time,
-    so ``shuffle_partitions`` is an upper bound on the fan-out of each exchange.
+    ``master`` is left to the launcher (``spark-submit`` on a cluster, local mode for a plain
+    Python process) unless given.  Adaptive execution coalesces small shuffle partitions and
+    splits skewed ones at run time, so ``shuffle_partitions`` is an upper bound on the fan-out of
+    each exchange; on a cluster set it to about the input size over 200 MB.
     """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master).appName(app_name)
+        builder
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
