@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from homeledger.session import (KAFKA_SERVERS, KAFKA_TOPIC, checkpoint_root, input_tag,
-                                setting)
+from homeledger.session import (KAFKA_SERVERS, KAFKA_TOPIC, checkpoint_root, input_state,
+                                input_tag, is_file, setting)
 from homeledger.sources import tables
 from homeledger.streaming import aggregates as agg
 from homeledger.streaming import ingest
@@ -47,8 +47,13 @@ def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
 
 
 def _source_tag(spark: SparkSession, data_dir: str) -> str:
+    """What a stream's state belongs to.  A topic folder grows by new files and keeps its state;
+    a topic that is one file is identified by that file too, so replacing it starts afresh."""
     kafka = _kafka(spark)
-    return f"kafka://{kafka[0]}/{kafka[1]}" if kafka else _topic(data_dir)
+    if kafka:
+        return f"kafka://{kafka[0]}/{kafka[1]}"
+    path = _topic(data_dir)
+    return f"{path}@{input_state(spark, [path])}" if is_file(spark, path) else path
 
 
 def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
