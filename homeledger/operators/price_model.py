@@ -75,7 +75,7 @@ def training_rows(listings: DataFrame) -> DataFrame:
                               & (F.col("price") < F.lit(float("inf"))))
     bounds = positive.agg(F.percentile_approx("price", list(TRIM), 10_000).alias("b")).first()["b"]
     if bounds is None:
-        return positive.limit(0)
+        return positive.where(F.lit(False))
     return positive.where(F.col("price").between(bounds[0], bounds[1]))
 
 
