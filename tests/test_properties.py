@@ -49,3 +49,31 @@ def test_routing_agrees_with_brute_force_on_generated_messages(doc, spaced):
     assert got["feed"] == feed
     for name, want in (fields or {}).items():
         assert _as_comparable_text(got.get(name)) == _comparable(want), (name, text)
+
+
+_median_values = st.lists(
+    st.one_of(st.none(), st.floats(allow_nan=False, width=64, min_value=-1e300, max_value=1e300),
+              st.sampled_from([0.0, -0.0, 1.0, 250000.0, 1e-300, float("inf"), float("-inf")])),
+    min_size=0, max_size=40)
+
+
+@settings(max_examples=40, deadline=None, suppress_health_check=[HealthCheck.too_slow,
+                                                                  HealthCheck.function_scoped_fixture])
+@given(values=_median_values, weights=st.lists(st.integers(0, 4), min_size=40, max_size=40),
+       parts=st.integers(1, 6))
+def test_exact_median_matches_sorting(spark, values, weights, parts):
+    from homeledger.operators.median import exact_median
+    rows = [(v, w) for v, w in zip(values, weights)]
+    df = spark.createDataFrame(rows, "v double, w long").repartition(parts)
+    expanded = sorted(v for v, w in rows if v is not None for _ in range(w))
+    got = exact_median(df, [], "v", weight="w").first()["median"]
+    if not expanded:
+        assert got is None
+        return
+    n = len(expanded)
+    lo, hi = expanded[(n - 1) // 2], expanded[n // 2]
+    want = lo if lo == hi else lo + (hi - lo) * 0.5
+    if want != want:
+        assert got != got
+    else:
+        assert got == want
