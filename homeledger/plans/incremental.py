@@ -27,6 +27,10 @@ from homeledger.session import path_exists, read_text, write_text
 
 RUNS_SCHEMA = T.StructType([T.StructField("batch_stamp", T.StringType())])
 
+# New landing runs up to this many are read through a pushed-down list of run stamps; more (a
+# backfill) go through a semi-join, which reads every row group.
+MAX_LISTED_RUNS = 1024
+
 
 @dataclass
 class PartialState:
@@ -64,10 +68,16 @@ def fold_new_runs(state: PartialState, listing_records: DataFrame) -> DataFrame:
     covered = state.runs(current)
     landed = listing_records.select("batch_stamp").distinct()
     new_runs = landed.join(covered, "batch_stamp", "left_anti")
-    if new_runs.isEmpty() and current is not None:
+    stamps = [r.batch_stamp for r in new_runs.limit(MAX_LISTED_RUNS + 1).collect()]
+    if not stamps and current is not None:
         return state.partials(current)
-    # one row per landing run: small next to the rows of those runs
-    fresh = listing_records.join(F.broadcast(new_runs), "batch_stamp", "left_semi")
+    if len(stamps) <= MAX_LISTED_RUNS:
+        # a literal list is pushed into the Parquet scan, so row groups of runs already folded
+        # are skipped by their statistics instead of being read and discarded
+        fresh = listing_records.where(F.col("batch_stamp").isin(stamps))
+    else:
+        # a large backfill: one row per run is still small next to the rows of those runs
+        fresh = listing_records.join(F.broadcast(new_runs), "batch_stamp", "left_semi")
     parts = [P.listing_partials(stage_listings(fresh))]
     if current is not None:
         parts.insert(0, state.partials(current))
