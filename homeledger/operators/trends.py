@@ -50,3 +50,14 @@ def indicator_history(records: DataFrame) -> DataFrame:
     return monthly.select("series_id", "month", F.col("_m.observation_date").alias("observation_date"),
                           F.col("_m.indicator_value").alias("indicator_value"),
                           F.col("_m.landings").alias("landings"))
+
+
+COMPLETENESS_FIELDS = ("price", "bedrooms", "bathrooms", "sqft", "acre_lot")
+
+
+def listing_field_completeness(staged: DataFrame) -> DataFrame:
+    """Per state (NULL state as its own row): staged listings and, for each numeric field, the
+    share of them whose value parsed, to show where the landed data is thin."""
+    shares = [F.try_divide(F.count(f).cast("double"), F.count(F.lit(1)).cast("double"))
+              .alias(f"{f}_share") for f in COMPLETENESS_FIELDS]
+    return staged.groupBy("state").agg(F.count(F.lit(1)).alias("total_listings"), *shares)

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the trend views."""
 
-from homeledger.operators.staging_sql import NUMBER_RE, PPSF, parsed, r
+from homeledger.operators.staging_sql import NUMBER_RE, PPSF, STG_LISTINGS_CTE, parsed, r
 
 STATE_PRICE_TREND_SQL = f"""
 WITH s AS (
@@ -39,3 +39,10 @@ ranked AS (
 SELECT series_id, CAST(month AS DATE) AS month, observation_date, indicator_value,
        CAST(landings AS BIGINT) AS landings
 FROM ranked WHERE rn = 1"""
+
+LISTING_FIELD_COMPLETENESS_SQL = "WITH " + STG_LISTINGS_CTE + """
+SELECT state, CAST(COUNT(*) AS BIGINT) AS total_listings,
+       COUNT(price) / COUNT(*) AS price_share, COUNT(bedrooms) / COUNT(*) AS bedrooms_share,
+       COUNT(bathrooms) / COUNT(*) AS bathrooms_share, COUNT(sqft) / COUNT(*) AS sqft_share,
+       COUNT(acre_lot) / COUNT(*) AS acre_lot_share
+FROM stg_listings GROUP BY state"""

@@ -460,3 +460,10 @@ def incremental_refresh(spark, data_dir):
                      tables.observation_records(spark, data_dir), state, gold_store(spark),
                      serving_warehouse(spark))
     return result.report
+
+
+def listing_field_completeness(spark, data_dir):
+    """Per state: staged listings and the share whose price, bedrooms, bathrooms, size and lot
+    parsed."""
+    from homeledger.operators.trends import listing_field_completeness as completeness
+    return completeness(stage_listings(spark, data_dir))

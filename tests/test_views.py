@@ -21,6 +21,7 @@ CASES = [
     ("state_segment_matrix", affordability_sql.STATE_SEGMENT_MATRIX_SQL, False),
     ("state_price_trend", trends_sql.STATE_PRICE_TREND_SQL, False),
     ("indicator_history", trends_sql.INDICATOR_HISTORY_SQL, False),
+    ("listing_field_completeness", trends_sql.LISTING_FIELD_COMPLETENESS_SQL, False),
 ] + [(name, sql, True) for name, sql in CARD_SQL.items()]
 
 
