@@ -141,29 +141,33 @@ def input_tag(*paths: str) -> str:
     return digest[:12]
 
 
-_SHIPPED_FLAG = "spark.homeledger.pyfiles.shipped"
+_ARCHIVE: list[str] = []
+_SHIPPED_APPS: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors before a job runs Python UDFs.
 
-    Equivalent to passing the package with ``--py-files``: it is zipped once per session on the
-    driver and distributed by Spark's file server to every executor, including ones started
-    later.
+    Equivalent to passing the package with ``--py-files``: it is zipped once per process on the
+    driver and added once per application, so Spark's file server hands it to every executor,
+    including ones started later, and further sessions of the same application reuse it.
     """
-    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED_APPS:
         return
-    import os
-    import tempfile
-    import zipfile
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="homeledger-pyfiles-"), "homeledger.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(folder, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_FLAG, "true")
+    if not _ARCHIVE:
+        import os
+        import tempfile
+        import zipfile
+
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="homeledger-pyfiles-"), "homeledger.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for folder, _, files in os.walk(package_dir):
+                for f in files:
+                    if f.endswith(".py") or f.endswith(".sql"):
+                        full = os.path.join(folder, f)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+        _ARCHIVE.append(archive)
+    sc.addPyFile(_ARCHIVE[0])
+    _SHIPPED_APPS.add(sc.applicationId)
