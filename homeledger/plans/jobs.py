@@ -15,17 +15,21 @@ from homeledger.operators import affordability as _afford
 from homeledger.operators import audits as _audits
 from homeledger.operators import cards, marts
 from homeledger.operators import messages as _messages
+from homeledger.functions.numbers import parse_bedrooms, parse_decimal
+from homeledger.operators import price_model as _price_model
 from homeledger.operators import quality as _quality
+from homeledger.operators import trends as _trends
 from homeledger.operators.indicators import latest_indicators as _latest_indicators
 from homeledger.operators.indicators import latest_mortgage_rate as _latest_mortgage_rate
 from homeledger.operators.indicators import latest_per_series as _latest_per_series
 from homeledger.operators.staging import stage_indicators as _stage_indicators
 from homeledger.operators.staging import stage_listings as _stage_listings
+from homeledger.plans import incremental as _incremental
 from homeledger.plans import refresh as _refresh
 from homeledger.plans.store import TableStore
 from homeledger.session import (WAREHOUSE_JDBC_PASSWORD, WAREHOUSE_JDBC_SCHEMA,
-                                WAREHOUSE_JDBC_URL, WAREHOUSE_JDBC_USER, input_state, setting,
-                                warehouse_root)
+                                WAREHOUSE_JDBC_URL, WAREHOUSE_JDBC_USER, checkpoint_root,
+                                input_state, input_tag, setting, warehouse_root)
 from homeledger.sources import responses as _responses
 from homeledger.sources import tables
 from homeledger.sources.listings_csv import listing_text
@@ -406,15 +410,12 @@ def publish_warehouse(spark, data_dir):
 
 def price_model(spark, data_dir):
     """Fit the listing-price model on priced records and estimate every record without one."""
-    from homeledger.functions.numbers import parse_bedrooms, parse_decimal
-    from homeledger.operators.price_model import estimate_missing_prices
-
     records = tables.listing_records(spark, data_dir)
     typed = records.select(
         "city", "state", "zip_code", parse_decimal("price").alias("price"),
         parse_bedrooms("bed").alias("bedrooms"), parse_decimal("bath").alias("bathrooms"),
         parse_decimal("house_size").alias("sqft"), parse_decimal("acre_lot").alias("acre_lot"))
-    return estimate_missing_prices(typed)
+    return _price_model.estimate_missing_prices(typed)
 
 
 def register_views(spark, data_dir) -> list[str]:
@@ -436,34 +437,29 @@ def register_views(spark, data_dir) -> list[str]:
 
 def state_price_trend(spark, data_dir):
     """Per state and landing run: listings, mean price and price per square foot."""
-    from homeledger.operators.trends import state_price_trend as trend
-    return trend(tables.listing_records(spark, data_dir))
+    return _trends.state_price_trend(tables.listing_records(spark, data_dir))
 
 
 def indicator_history(spark, data_dir):
     """Per series and month: the month's last observation, as most recently landed."""
-    from homeledger.operators.trends import indicator_history as history
-    return history(tables.observation_records(spark, data_dir))
+    return _trends.indicator_history(tables.observation_records(spark, data_dir))
 
 
 def incremental_refresh(spark, data_dir):
     """The refresh of ``refresh_marts``, but folding only landing runs not yet seen into
     compacted partials kept below the checkpoint folder, so a daily run reads the new run and
     the partials instead of every landed record.  Returns the same 19-row report."""
-    from homeledger.plans.incremental import PartialState
-    from homeledger.plans.incremental import incremental_refresh as refresh
-    from homeledger.session import checkpoint_root, input_tag
-
     records_path = tables.table_path(data_dir, tables.LISTING_RECORDS)
-    state = PartialState(spark, f"{checkpoint_root(spark)}/incremental/{input_tag(records_path)}")
-    result = refresh(spark, tables.listing_records(spark, data_dir),
-                     tables.observation_records(spark, data_dir), state, gold_store(spark),
-                     serving_warehouse(spark))
+    state = _incremental.PartialState(
+        spark, f"{checkpoint_root(spark)}/incremental/{input_tag(records_path)}")
+    result = _incremental.incremental_refresh(
+        spark, tables.listing_records(spark, data_dir),
+        tables.observation_records(spark, data_dir), state, gold_store(spark),
+        serving_warehouse(spark))
     return result.report
 
 
 def listing_field_completeness(spark, data_dir):
     """Per state: staged listings and the share whose price, bedrooms, bathrooms, size and lot
     parsed."""
-    from homeledger.operators.trends import listing_field_completeness as completeness
-    return completeness(stage_listings(spark, data_dir))
+    return _trends.listing_field_completeness(stage_listings(spark, data_dir))

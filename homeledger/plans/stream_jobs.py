@@ -11,9 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from homeledger.plans import jobs
+from homeledger.plans.pipeline import daily_run, produce
+from homeledger.plans.store import TableStore
 from homeledger.session import (KAFKA_SERVERS, KAFKA_TOPIC, checkpoint_root, input_state,
                                 input_tag, is_file, setting)
 from homeledger.sources import tables
+from homeledger.sources.topic_log import FileTopic
 from homeledger.streaming import aggregates as agg
 from homeledger.streaming import ingest
 from homeledger.streaming.topic import (kafka_stream_from_commits, read_kafka_stream,
@@ -141,10 +145,6 @@ def stream_market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def produce_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the listings file and landed responses to a file-transport topic; the messages
     written, as (source, series_id, payload)."""
-    from homeledger.plans.pipeline import produce
-    from homeledger.plans.store import TableStore
-    from homeledger.sources.topic_log import FileTopic
-
     listings_path = tables.table_path(data_dir, tables.LISTING_CSV)
     responses_path = tables.table_path(data_dir, tables.SERIES_RESPONSES)
     root = _state_dir(spark, "produce_messages", listings_path, responses_path)
@@ -156,10 +156,6 @@ def produce_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_refresh(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """The whole daily run over a data folder; the 19-row check report of its refresh."""
-    from homeledger.plans import jobs
-    from homeledger.plans.pipeline import daily_run
-    from homeledger.sources.topic_log import FileTopic
-
     names = (tables.LISTING_CSV, tables.SERIES_RESPONSES, tables.TOPIC_MESSAGES,
              tables.OFFSET_COMMITS, tables.LISTING_RECORDS, tables.OBSERVATION_RECORDS)
     root = _state_dir(spark, "daily_refresh", *[tables.table_path(data_dir, n) for n in names])
