@@ -1,0 +1 @@
+"""Structured Streaming: topic streams, bronze ingestion and running aggregates."""
