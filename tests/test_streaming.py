@@ -94,3 +94,18 @@ def test_stream_overview_equals_batch_overview(spark, folder, batch_routed):
     want = [tuple(r) for r in marts.gold_market_overview(listings, indicators).collect()]
     got = [tuple(r) for r in stream_jobs.stream_market_overview(spark, folder).collect()]
     assert got == want
+
+
+def test_continuous_ingest_reports_per_batch_counts(spark, small_dir):
+    rows = stream_jobs.continuous_ingest(spark, small_dir).collect()
+    paths = ingest.IngestPaths(stream_jobs._state_dir(spark, "continuous_ingest",
+                                                      stream_jobs._source_tag(spark, small_dir)))
+    report = spark.read.parquet(f"{paths.root}/batch_feed_counts")
+    totals = report.agg(F.sum("listing").alias("l"), F.sum("indicator").alias("i"),
+                        F.sum("rejected").alias("r")).first()
+    by_feed = {r.feed: r.messages for r in
+               feed_counts(route_messages(tables.topic_messages(spark, small_dir))).collect()}
+    assert len(rows) == sum(by_feed.values())
+    assert (totals.l, totals.i, totals.r) == (by_feed.get("listing", 0),
+                                              by_feed.get("indicator", 0),
+                                              by_feed.get("rejected", 0))
