@@ -103,6 +103,14 @@ def fit(listings: DataFrame, smoothing: float = SMOOTHING, reg: float = 0.01) ->
     return model
 
 
+def fit_metrics(model: PriceModel) -> dict:
+    """Training-fit figures of the regression on log price: rows, R squared and RMSE."""
+    summary = model.regression.summary
+    return {"training_rows": int(summary.numInstances),
+            "r2_log_price": float(summary.r2),
+            "rmse_log_price": float(summary.rootMeanSquaredError)}
+
+
 def estimate_missing_prices(listings: DataFrame, model: PriceModel | None = None) -> DataFrame:
     """Listings without a price (missing or unparseable text), each with an estimated price."""
     model = model or fit(listings.where(F.col("price").isNotNull()))

@@ -409,13 +409,20 @@ def publish_warehouse(spark, data_dir):
 
 
 def price_model(spark, data_dir):
-    """Fit the listing-price model on priced records and estimate every record without one."""
+    """Fit the listing-price model on priced records and estimate every record without one.
+
+    The fit's figures (training rows, R squared and RMSE of log price) are stored in
+    ``gold.price_model_metrics`` so the model's quality can be followed from run to run."""
     records = tables.listing_records(spark, data_dir)
     typed = records.select(
         "city", "state", "zip_code", parse_decimal("price").alias("price"),
         parse_bedrooms("bed").alias("bedrooms"), parse_decimal("bath").alias("bathrooms"),
         parse_decimal("house_size").alias("sqft"), parse_decimal("acre_lot").alias("acre_lot"))
-    return _price_model.estimate_missing_prices(typed)
+    model = _price_model.fit(typed.where(F.col("price").isNotNull()))
+    metrics = _price_model.fit_metrics(model)
+    gold_store(spark).replace("price_model_metrics", spark.createDataFrame([metrics]),
+                              "Fit of the listing-price model on log price.")
+    return _price_model.estimate_missing_prices(typed, model)
 
 
 def register_views(spark, data_dir) -> list[str]:

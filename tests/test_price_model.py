@@ -28,3 +28,11 @@ def test_estimates_every_listing_without_a_price(spark, data_dir):
     missing = records.where(parse_decimal("price").isNull()).count()
     assert out.count() == missing
     assert out.where(F.col("estimated_price").isNull() | (F.col("estimated_price") <= 0)).count() == 0
+
+
+def test_fit_metrics_are_stored(spark, data_dir):
+    jobs.price_model(spark, data_dir).count()
+    metrics = jobs.gold_store(spark).read("price_model_metrics").first()
+    assert metrics.training_rows > 0
+    assert 0.0 < metrics.r2_log_price <= 1.0
+    assert metrics.rmse_log_price > 0
