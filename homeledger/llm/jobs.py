@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeledger.llm import copies, shards
+from homeledger.llm import copies, packing, pieces, shards
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,3 +19,13 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def interleaved_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Forty training shards with equal row counts and the same mixture of sources."""
     return shards.interleave_sources(_documents(spark, folder))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens placed in training sequences of at most 1,024."""
+    return packing.pack_documents(_documents(spark, folder))
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text decoded from them, as digests."""
+    return pieces.piece_ids(_documents(spark, folder))
