@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeledger.llm import copies, packing, pieces, shards
+from homeledger.llm import copies, packing, pieces, quality, shards
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,3 +29,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and the text decoded from them, as digests."""
     return pieces.piece_ids(_documents(spark, folder))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, learned from the table of labels."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return quality.score_quality(_documents(spark, folder), labels)
