@@ -15,18 +15,21 @@ def normalised(text: Column) -> Column:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    plain = normalised(F.col("text"))
-    return docs.withColumn("_plain", plain).withColumn("_hash", F.unhex(F.md5("_plain")))
+    return (docs.withColumn("_plain", normalised(F.col("text")))
+            .withColumn("_hash", F.unhex(F.md5("_plain"))))
 
 
 def _groups(docs: DataFrame) -> DataFrame:
-    """One row per distinct text.
+    """One row per distinct text: ``_hash, _sha, keep_id, group_size``.
 
     Grouping by hash and text compares the bytes of texts whose 128-bit hashes agree, so a
     collision never merges two texts.  Copies combine before the shuffle, however many there are.
+    A group is known afterwards by its hash together with its SHA-256, so that no other step has to
+    move texts.
     """
     return (_keyed(docs.select("doc_id", "text")).groupBy("_hash", "_plain")
-            .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
+            .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+            .select("_hash", F.sha2("_plain", 256).alias("_sha"), "keep_id", "group_size"))
 
 
 def copy_groups(docs: DataFrame) -> DataFrame:
@@ -37,11 +40,11 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     as kept.  Rows that share the smallest id and the text are the same document, so all count as
     kept; ``drop_copies`` leaves one of them.  Columns besides ``doc_id`` and ``text`` are ignored.
     """
-    rows = _keyed(docs.select("doc_id", "text")).select("doc_id", "_hash", "_plain")
-    return rows.join(_groups(docs), ["_hash", "_plain"]).select(
+    rows = _keyed(docs.select("doc_id", "text")).select(
+        "doc_id", "_hash", F.sha2("_plain", 256).alias("_sha"))
+    return rows.join(_groups(docs), ["_hash", "_sha"]).select(
         "doc_id", "keep_id", "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.sha2("_plain", 256).alias("text_sha256"))
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("_sha").alias("text_sha256"))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
@@ -50,11 +53,10 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     All columns of ``docs`` are returned as they are.  The join and the removal of repeated rows
     share one partitioning that includes ``doc_id``, so many copies of one text are spread.
     """
-    first = _groups(docs).select(F.col("_hash").alias("_first_hash"),
-                                 F.col("_plain").alias("_first_plain"), "keep_id")
-    first = first.withColumnRenamed("keep_id", "_first_id")
-    rows = _keyed(docs)
+    first = _groups(docs).select(F.col("_hash").alias("_first_hash"), F.col("_sha").alias("_first_sha"),
+                                 F.col("keep_id").alias("_first_id"))
+    rows = _keyed(docs).withColumn("_sha", F.sha2("_plain", 256)).drop("_plain")
     return (rows.join(first, (F.col("_hash") == F.col("_first_hash"))
-                      & (F.col("_plain") == F.col("_first_plain"))
+                      & (F.col("_sha") == F.col("_first_sha"))
                       & F.col("doc_id").eqNullSafe(F.col("_first_id")), "left_semi")
-            .dropDuplicates(["_hash", "_plain", "doc_id"]).select(*docs.columns))
+            .dropDuplicates(["_hash", "_sha", "doc_id"]).select(*docs.columns))
