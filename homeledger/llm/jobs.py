@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeledger.llm import copies, packing, pieces, quality, shards
+from homeledger.llm import copies, ngrams, packing, pieces, quality, shards
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +35,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality, learned from the table of labels."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return quality.score_quality(_documents(spark, folder), labels)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of documents that share at least 80% of their five-word sequences."""
+    return ngrams.near_copies(_documents(spark, folder))
