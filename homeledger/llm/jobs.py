@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeledger.llm import copies, ngrams, packing, pieces, quality, shards
+from homeledger.llm import copies, ngrams, packing, pieces, quality, repeats, shards
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,3 +40,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents that share at least 80% of their five-word sequences."""
     return ngrams.near_copies(_documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur twice."""
+    return repeats.repeat_report(_documents(spark, folder))
