@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.llm.storage import stored
 
 
+def spanning(i: np.ndarray, j: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node the smallest node that the pairs connect it with."""
+    low = np.arange(nodes)
+    while True:
+        pair = np.minimum(low[i], low[j])
+        new = low.copy()
+        np.minimum.at(new, i, pair)
+        np.minimum.at(new, j, pair)
+        new = new[new]
+        if (new == low).all():
+            return low
+        low = new
+
+
 def _hook(edges: DataFrame, larger: bool) -> DataFrame:
     """Point the neighbours of every node at the smallest node around it.
 
@@ -18,7 +33,8 @@ def _hook(edges: DataFrame, larger: bool) -> DataFrame:
     if larger:
         seen = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     lowest = seen.groupBy("a").agg(F.min("b").alias("low"))
-    lowest = lowest.select(F.col("a").alias("node"), F.least("a", "low").alias("low"))
+    lowest = stored(lowest.select(F.col("a").alias("node"), F.least("a", "low").alias("low")),
+                    "lowest")
     moved = seen.join(lowest, F.col("a") == F.col("node"))
     if larger:
         moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeledger.llm import copies, ngrams, packing, pieces, quality, repeats, shards
+from homeledger.llm import (copies, neighbours, ngrams, packing, pieces, quality,
+                            repeats, shards, token_files)
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,3 +46,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur twice."""
     return repeats.repeat_report(_documents(spark, folder))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label that point almost the same way."""
+    return neighbours.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def coded_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus written as range-coded token ids, described as read back from the files."""
+    return token_files.token_file_report(_documents(spark, folder))

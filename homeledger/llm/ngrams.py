@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from homeledger.llm.components import connected
+from homeledger.llm.components import connected, spanning
 from homeledger.llm.storage import stored
 from homeledger.session import ship_package
 
@@ -140,20 +140,6 @@ def linked_rows(left: list[bytes], right: list[bytes] | None,
     return np.nonzero(close)
 
 
-def _spanning(i: np.ndarray, j: np.ndarray, nodes: int) -> np.ndarray:
-    """For each node the smallest node that the pairs connect it with."""
-    low = np.arange(nodes)
-    while True:
-        pair = np.minimum(low[i], low[j])
-        new = low.copy()
-        np.minimum.at(new, i, pair)
-        np.minimum.at(new, j, pair)
-        new = new[new]
-        if (new == low).all():
-            return low
-        low = new
-
-
 def _fingerprints(docs: DataFrame, bands: int, rows: int) -> DataFrame:
     """Per document an id of its n-gram sequence and its band hashes; NULL without words."""
 
@@ -199,7 +185,7 @@ def _compare(groups: DataFrame, similarity: float) -> DataFrame:
         j = j if alone else j + split
         size = frame["copies"].to_numpy()
         links = (np.bincount(i, size[j], len(frame)) + np.bincount(j, size[i], len(frame)))
-        low = _spanning(i, j, len(frame))
+        low = spanning(i, j, len(frame))
         yield pd.DataFrame({"words_id": frame["words_id"], "links": links.astype(np.int64),
                             "other": frame["keep_id"].to_numpy()[low], "keep_id": frame["keep_id"]})
 

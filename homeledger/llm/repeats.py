@@ -26,7 +26,7 @@ REACH = LENGTH - GRAM + 1  # grams inside a string
 SEPARATOR = 0xFF  # in no UTF-8 text
 BATCH = 1 << 20
 SUFFIXES = 40_000
-MOST_VARIANTS = 5_000
+MOST_VARIANTS = 1_000
 ODD = 0x9E3779B97F4A7C15
 
 
