@@ -15,6 +15,7 @@ from homeledger.session import ship_package
 WIDTH = 4  # bytes under a filter
 STRIDE = 256  # bytes from one chunk to the next; chunks overlap by WIDTH - 1
 BLOCK = 1 << 20  # bytes scored at once
+SMALL_BATCH = 32  # texts in a training step
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,25 +106,24 @@ class ByteNetwork:
             np.add.at(filters[k], (data[peak_at + k], np.arange(n)), back)
         return [filters, back.sum(axis=0), features.T @ error, np.array(error.sum())]
 
-    def fit(self, texts: list[bytes], labels: np.ndarray, epochs: int, seed: int) -> ByteNetwork:
-        """Adam on the log loss in small batches."""
+    def fit(self, texts: list[bytes], labels: np.ndarray, steps: int, seed: int) -> ByteNetwork:
+        """Adam on the log loss: ``steps`` small batches, however many texts there are."""
         draw = np.random.default_rng(seed)
         moments = [[np.zeros_like(np.asarray(p, float)) for p in self._parameters()]
                    for _ in range(2)]
-        step = 0
-        for epoch in range(epochs):
-            order = draw.permutation(len(texts))
-            for a in range(0, len(order), 32):
-                own, step = order[a:a + 32], step + 1
-                found = self._gradients([texts[i] for i in own], labels[own])
-                rate = 0.02 * (1 - epoch / epochs) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
-                moved = []
-                for p, g, m, v in zip(self._parameters(), found, *moments, strict=True):
-                    m += 0.1 * (g - m)
-                    v += 0.001 * (g * g - v)
-                    moved.append(p - rate * m / (np.sqrt(v) + 1e-8))
-                self.filters, self.bias = (x.astype(np.float32) for x in moved[:2])
-                self.weights, self.offset = moved[2], float(moved[3])
+        order = np.concatenate([draw.permutation(len(texts))
+                                for _ in range(-(-steps * SMALL_BATCH // len(texts)))])
+        for step in range(1, steps + 1):
+            own = order[(step - 1) * SMALL_BATCH:step * SMALL_BATCH]
+            found = self._gradients([texts[i] for i in own], labels[own])
+            rate = 0.02 * (1 - step / (steps + 1)) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
+            moved = []
+            for p, g, m, v in zip(self._parameters(), found, *moments, strict=True):
+                m += 0.1 * (g - m)
+                v += 0.001 * (g * g - v)
+                moved.append(p - rate * m / (np.sqrt(v) + 1e-8))
+            self.filters, self.bias = (x.astype(np.float32) for x in moved[:2])
+            self.weights, self.offset = moved[2], float(moved[3])
         return self
 
     def _parameters(self) -> list:
@@ -136,7 +136,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = 2_000, filters: int = 8,
-          epochs: int = 5, seed: int = 5) -> ByteNetwork | None:
+          steps: int = 400, seed: int = 5) -> ByteNetwork | None:
     """Fit the network on at most ``sample`` labelled documents that are not held out.
 
     The sample is drawn by a hash of the id, so it is bounded at any size and the same each time.
@@ -152,7 +152,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 2_000, filters: int
     if not rows:
         return None
     return ByteNetwork.fresh(filters, seed).fit(
-        [bytes(r["text"]) for r in rows], np.array([float(r["quality"]) for r in rows]), epochs, seed)
+        [bytes(r["text"]) for r in rows], np.array([float(r["quality"]) for r in rows]), steps, seed)
 
 
 def _with_score(rows: DataFrame, model: ByteNetwork | None, text: str, score: str) -> DataFrame:

@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from homeledger.llm.storage import stored
 from homeledger.session import ship_package
@@ -167,11 +168,12 @@ def covered(segments: list[bytes]) -> list[list[tuple[int, int]]]:
     return found
 
 
-ANCHORS = "array<struct<key: long, segment: long, start: int, strings: int>>"
+ANCHORS = ArrayType(StructType().add("key", "long").add("segment", "long").add("start", "integer")
+                    .add("strings", "integer"))
 
 
-def _anchored(docs: DataFrame) -> DataFrame:
-    """Per document a row number, the compressed text and its anchors."""
+def _anchored(docs: DataFrame, carried: list[str]) -> DataFrame:
+    """Per document a row number, the carried columns, the compressed text and its anchors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
@@ -195,15 +197,15 @@ def _anchored(docs: DataFrame) -> DataFrame:
                  pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))],
                 names=["key", "segment", "start", "strings"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"),
+                [batch.column("row"), batch.column("rest"),
                  pa.array([press.compress(t) for t in texts], pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), struct)],
-                names=["row", "doc_id", "packed", "anchors"])
+                names=["row", "rest", "packed", "anchors"])
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*carried).alias("rest"),
                        F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row long, doc_id {id_type}, packed binary, anchors {ANCHORS}")
+    schema = rows.drop("text").withColumn("packed", F.lit(b"")).schema
+    return rows.mapInArrow(run, schema.add("anchors", ANCHORS))
 
 
 def _segments(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -299,7 +301,7 @@ def _covered_by_hash(segments: DataFrame) -> DataFrame:
             i.alias("begin"), (i + LENGTH).alias("end"))).alias("spans"))
 
 
-def _cut(rows: DataFrame, id_type: str) -> DataFrame:
+def _cut(rows: DataFrame) -> DataFrame:
     """Remove the spans of each document and describe what is left."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -323,19 +325,21 @@ def _cut(rows: DataFrame, id_type: str) -> DataFrame:
                 figures.append((len(text), removed, runs))
             columns = list(zip(*figures, strict=True)) or [[]] * 3
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"),
+                [batch.column("row"), batch.column("rest"),
                  *(pa.array(c, pa.int64()) for c in columns), pa.array(kept, pa.binary())],
-                names=["row", "doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+                names=["row", "rest", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return rows.mapInArrow(run, f"row long, doc_id {id_type}, n_bytes long, n_removed long, "
-                                "n_spans long, kept binary")
+    schema = rows.select("row", "rest").schema
+    for figure in ("n_bytes", "n_removed", "n_spans"):
+        schema = schema.add(figure, "long")
+    return rows.mapInArrow(run, schema.add("kept", "binary"))
 
 
-def cut_repeats(docs: DataFrame) -> DataFrame:
+def cut_repeats(docs: DataFrame, carried: list[str]) -> DataFrame:
     """Remove every byte that lies in a 200-byte string which also starts anywhere else.
 
-    Returns per document ``row`` (a number of its own), ``doc_id, n_bytes, n_removed, n_spans`` (runs
-    removed) and ``kept``, the bytes left.  Texts are UTF-8; a missing text is empty.  Strings may
+    Returns per document ``row`` (a number of its own), ``rest`` (a struct of the carried columns),
+    ``n_bytes, n_removed, n_spans`` (runs removed) and ``kept``, the bytes left.  Texts are UTF-8; a missing text is empty.  Strings may
     overlap and may repeat within one document, but do not cross documents.  Repeated rows repeat
     each other's strings.  Texts shorter than 200 bytes stay whole.  Other columns are ignored.
 
@@ -343,7 +347,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     Where they differ, one of each kind is compared with a suffix array.
     """
     ship_package(docs.sparkSession)
-    texts = stored(_anchored(docs), "anchored")
+    texts = stored(_anchored(docs, carried), "anchored")
     places = texts.select("row", F.inline("anchors"))
     keys = stored(places.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"),
                   "repeated-anchors")
@@ -371,11 +375,27 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     per_row = found.groupBy("row").agg(F.flatten(F.collect_list(F.transform(
         "spans", lambda s: F.struct((s["begin"] + F.col("start")).alias("begin"),
                                     (s["end"] + F.col("start")).alias("end"))))).alias("spans"))
-    return _cut(texts.select("row", "doc_id", "packed").join(per_row, "row", "left"),
-                docs.schema["doc_id"].dataType.simpleString())
+    return _cut(texts.select("row", "rest", "packed").join(per_row, "row", "left"))
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:
     """What ``cut_repeats`` removes: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``."""
-    return cut_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
-                                    F.sha2("kept", 256).alias("kept_sha256"))
+    return cut_repeats(docs, ["doc_id"]).select("rest.doc_id", "n_bytes", "n_removed", "n_spans",
+                                                F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """The documents with repeated passages cut from their texts.
+
+    A character of which only some bytes were repeated goes as a whole.  ``n_chars``, if there is
+    such a column, follows the text.  Other columns stay as they are, and so does the text of a
+    document in which nothing repeats.  No document is dropped, even if nothing of it is left.
+    """
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+    text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("kept").cast("string"))
+    cut = cut_repeats(docs, others).select("rest.*", text.alias("text"))
+    if "n_chars" in docs.columns:
+        kind = docs.schema["n_chars"].dataType
+        cut = cut.withColumn("n_chars", F.length("text").cast(kind))
+    return cut.select(*docs.columns)
