@@ -123,29 +123,27 @@ class SmallWorld:
     def near(self, queries: np.ndarray, least: float, recall: float) -> tuple[np.ndarray, ...]:
         """Pairs (query, node) whose cosine is at least ``least``.
 
-        The beam doubles for queries whose whole beam is that near, and for all queries until an
-        audit of some against every vector finds this share of their pairs.  A beam as wide as the
-        graph is an exact comparison.
+        Queries whose whole beam is that near go on with twice the beam.  In every round some of the
+        others are audited against all vectors; unless the search found the share ``recall`` of
+        their pairs, the round is repeated with twice the beam.  A beam as wide as the graph is an
+        exact comparison.
         """
-        audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-        truth = (queries[audited] @ self.vectors.T >= least).sum()
         pairs, todo, beam = [], np.arange(len(queries)), 32
-        while len(todo):
-            if beam >= len(self.vectors):
-                for a in range(0, len(todo), QUERIES):
-                    i, j = np.nonzero(queries[todo[a:a + QUERIES]] @ self.vectors.T >= least)
-                    pairs.append((todo[a + i], j))
-                break
+        while len(todo) and beam < len(self.vectors):
             ids, score = self._search(queries[todo], beam)
             close = score >= least
-            if len(todo) == len(queries) and close[audited].sum() < recall * truth and not (
-                    close[audited].all(axis=1).any()):
-                beam *= 2
-                continue
             full = close.all(axis=1)
-            i, j = np.nonzero(close & ~full[:, None])
-            pairs.append((todo[i], ids[i, j]))
-            todo, beam = todo[full], beam * 2
+            audited = np.flatnonzero(~full)
+            audited = audited[:: max(1, len(audited) // AUDITED)]
+            there = (queries[todo[audited]] @ self.vectors.T >= least).sum()
+            if close[audited].sum() >= recall * there:
+                i, j = np.nonzero(close & ~full[:, None])
+                pairs.append((todo[i], ids[i, j]))
+                todo = todo[full]
+            beam *= 2
+        for a in range(0, len(todo), QUERIES):
+            i, j = np.nonzero(queries[todo[a:a + QUERIES]] @ self.vectors.T >= least)
+            pairs.append((todo[a + i], j))
         return tuple(np.concatenate(x) for x in zip(*pairs, strict=True))
 
 
