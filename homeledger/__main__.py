@@ -1,8 +1,8 @@
-"""Command-line runner: ``python -m homeledger <job> <data_dir> [--strict] [--show N]``.
+"""Command-line runner: ``python -m homeledger <job> <data_dir> [--report-only] [--show N]``.
 
-Runs one job on a data folder with a local or cluster session (``--master``).  With
-``--strict`` a job that returns a quality report exits with status 1 when any check failed,
-after the report has been stored, which is how a scheduler learns that a refresh must stop.
+Runs one job on a data folder with a local or cluster session (``--master``).  A job that returns
+a quality report exits with status 1 when any check failed, after the report has been stored,
+which is how a scheduler learns that a refresh must stop.  ``--report-only`` exits with 0.
 """
 
 from __future__ import annotations
@@ -35,13 +35,13 @@ def main(argv=None) -> int:
     parser.add_argument("data_dir")
     parser.add_argument("--master", default=None, help="default: the launcher's master")
     parser.add_argument("--shuffle-partitions", type=int, default=200)
-    parser.add_argument("--strict", action="store_true")
+    parser.add_argument("--report-only", action="store_true")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
     spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)
     result = table[args.job](spark, args.data_dir)
     result.show(args.show, truncate=False)
-    if args.strict and args.job in REPORT_JOBS:
+    if not args.report_only and args.job in REPORT_JOBS:
         try:
             quality.enforce(result)
         except quality.QualityGateFailed as exc:

@@ -23,7 +23,13 @@ def _reject_constant(name):
     raise JsonError(f"non-standard constant {name}")
 
 
-_SCAN = json.JSONDecoder(parse_constant=_reject_constant).scan_once
+def _number(text: str) -> float:
+    """Numbers are taken from the text as written, so their parsed value is never used."""
+    return 0.0
+
+
+_SCAN = json.JSONDecoder(parse_constant=_reject_constant, parse_float=_number,
+                         parse_int=_number).scan_once
 
 
 def skip_ws(s: str, i: int) -> int:
@@ -39,6 +45,8 @@ def scan_value(s: str, i: int):
         return _SCAN(s, i)
     except StopIteration as exc:
         raise JsonError("expected a value") from exc
+    except RecursionError as exc:
+        raise JsonError("nested too deeply") from exc
     except ValueError as exc:
         raise JsonError(str(exc)) from exc
 
@@ -100,6 +108,8 @@ def loads_keeping_number_text(s: str):
     """Parse one strict JSON document; numbers come back as their text as written."""
     try:
         return _FAST.decode(s)
+    except RecursionError as exc:
+        raise JsonError("nested too deeply") from exc
     except ValueError as exc:
         raise JsonError(str(exc)) from exc
 

@@ -91,17 +91,29 @@ def _texts(fields: dict):
 
 
 def route_value(value) -> dict:
-    """Route one message value (bytes or None) to a dict of the routed struct's fields."""
+    """Route one message value (bytes or None) to a dict of the routed struct's fields.
+
+    Whatever a message holds, it is routed or rejected, never an error: one that cannot be read, is
+    nested too deeply, or escapes half a surrogate pair (which no UTF-8 text can hold) is rejected.
+    """
+    try:
+        routed = _route(value)
+        "".join(v for v in routed.values() if isinstance(v, str)).encode("utf-8")
+    except JsonError:
+        return _rejected("invalid json")
+    except UnicodeEncodeError:
+        return _rejected("lone surrogate")
+    return routed
+
+
+def _route(value) -> dict:
     if value is None:
         return _rejected("null value")
     try:
         s = value.decode("utf-8") if type(value) is bytes else bytes(value).decode("utf-8")
     except UnicodeDecodeError:
         return _rejected("invalid utf-8")
-    try:
-        doc = loads_keeping_number_text(s)
-    except JsonError:
-        return _rejected("invalid json")
+    doc = loads_keeping_number_text(s)
     if type(doc) is not dict:
         return _rejected("not an object")
     if not doc:

@@ -25,7 +25,8 @@ from homeledger.plans.refresh import REPORT_TABLE, RefreshResult, full_report, p
 from homeledger.plans.store import TableStore
 from homeledger.session import path_exists, read_text, write_text
 
-RUNS_SCHEMA = T.StructType([T.StructField("batch_stamp", T.StringType())])
+RUNS_SCHEMA = T.StructType([T.StructField("batch_stamp", T.StringType()),
+                            T.StructField("landed_rows", T.LongType())])
 
 # New landing runs up to this many are read through a pushed-down list of run stamps; more (a
 # backfill) go through a semi-join, which reads every row group.
@@ -62,24 +63,37 @@ class PartialState:
 
 
 def fold_new_runs(state: PartialState, listing_records: DataFrame) -> DataFrame:
-    """Bring the compacted partials up to date with ``listing_records``; return them."""
-    spark = state.spark
+    """Bring the compacted partials up to date with ``listing_records``; return them.
+
+    The ledger holds every folded run with its number of rows.  When rows were added to a folded run
+    or taken from it, all partials are built anew, so late rows always count.
+    """
     current = state.current()
     covered = state.runs(current)
-    landed = listing_records.select("batch_stamp").distinct()
-    new_runs = landed.join(covered, "batch_stamp", "left_anti")
+    landed = listing_records.groupBy("batch_stamp").agg(F.count(F.lit(1)).alias("landed_rows"))
+    now = landed.withColumnRenamed("landed_rows", "rows_now")
+    if covered.join(now, covered["batch_stamp"].eqNullSafe(now["batch_stamp"]), "left").where(
+            "not landed_rows <=> rows_now").limit(1).count():
+        current_rows, covered = None, covered.limit(0)
+    else:
+        current_rows = current
+    known = covered.select(F.col("batch_stamp").alias("known"))
+    new_runs = landed.join(known, F.col("batch_stamp").eqNullSafe(F.col("known")), "left_anti")
     stamps = [r.batch_stamp for r in new_runs.limit(MAX_LISTED_RUNS + 1).collect()]
     if not stamps and current is not None:
         return state.partials(current)
     if len(stamps) <= MAX_LISTED_RUNS:
         # a literal list is pushed into the Parquet scan, so row groups of runs already folded
         # are skipped by their statistics instead of being read and discarded
-        fresh = listing_records.where(F.col("batch_stamp").isin(stamps))
+        named = F.col("batch_stamp").isin([s for s in stamps if s is not None])
+        fresh = listing_records.where(named | F.col("batch_stamp").isNull()
+                                      if None in stamps else named)
     else:
         # a large backfill: one row per run is still small next to the rows of those runs
-        fresh = listing_records.join(F.broadcast(new_runs), "batch_stamp", "left_semi")
+        runs = new_runs.select(F.col("batch_stamp").alias("run"))
+        fresh = listing_records.join(runs, F.col("batch_stamp").eqNullSafe(F.col("run")), "left_semi")
     parts = [P.listing_partials(stage_listings(fresh))]
-    if current is not None:
+    if current_rows is not None:
         parts.insert(0, state.partials(current))
     target = "b" if current == "a" else "a"
     state.write(target, P.merge_partials(*parts), covered.unionByName(new_runs))

@@ -99,14 +99,15 @@ def store_mart(spark: SparkSession, name: str, df: DataFrame, inputs: str | None
 
 def served_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The stored mart when it was built from exactly the current input files; otherwise the
-    mart is rebuilt and stored first.  Dashboard cards read marts this way."""
+    mart's rows computed from those files.  Dashboard cards read marts this way and never replace a
+    stored mart, which belongs to the job that refreshes it."""
     store = gold_store(spark)
     if store.exists(name) and store.built_from(name) == _mart_inputs(spark, data_dir):
         return _ordered(name, store.read(name))
-    return _mart(spark, data_dir, name)
+    return _ordered(name, _build_mart(spark, data_dir, name))
 
 
-def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _build_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     listings = stage_listings(spark, data_dir)
     indicators = stage_indicators(spark, data_dir)
     builders = {
@@ -116,8 +117,12 @@ def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         "gold_affordability": lambda: marts.gold_affordability(listings, indicators),
         "gold_market_overview": lambda: marts.gold_market_overview(listings, indicators),
     }
+    return builders[name]()
+
+
+def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     inputs = _mart_inputs(spark, data_dir)
-    return store_mart(spark, name, builders[name](), inputs)
+    return store_mart(spark, name, _build_mart(spark, data_dir, name), inputs)
 
 
 def gold_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,26 @@
 """Stored tables: replace a table's content with a query result and read it back.
 
-Tables are external Parquet tables at ``<root>/<database>/<name>`` registered in the session
-catalog, so any session pointed at the same root sees them.  Reading the written files back
+Every replacement is a new version in a folder of its own below ``<root>/<database>/<name>``, and
+the session catalog's external table points at the newest one.  Results stay bound to the version
+that they were read from, so a replacement never takes files away from a running query.  Old
+versions stay until the storage's own retention removes them.  Reading the written files back
 cuts the lineage of the result, so later steps start from the stored rows.
 """
 
 from __future__ import annotations
 
+import threading
+import time
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeledger.session import path_exists, read_text, write_text
+from homeledger.session import folder_names, path_exists, read_text, write_text
+
+_CATALOG = threading.Lock()  # one thread at a time repoints tables
+READY = "_ready"
 
 
 def run_concurrently(tasks: dict[str, Callable[[], DataFrame]], max_workers: int = 8
@@ -24,10 +32,6 @@ def run_concurrently(tasks: dict[str, Callable[[], DataFrame]], max_workers: int
         return {name: f.result() for name, f in futures.items()}
 
 
-def _quote(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, database: str):
         self.spark = spark
@@ -43,36 +47,41 @@ class TableStore:
     def replace(self, name: str, df: DataFrame, description: str | None = None,
                 column_comments: dict[str, str] | None = None,
                 inputs: str | None = None) -> DataFrame:
-        """Overwrite the table with ``df`` (schema included) and return the stored rows.
+        """Store ``df`` as the table's new version (schema included) and return the stored rows.
 
-        ``inputs`` (a digest of the input files, see ``session.input_state``) is recorded in a
-        marker file inside the table folder, after the data, so readers can tell whether the
+        A marker file written after the data makes the version current.  It holds ``inputs`` (a
+        digest of the input files, see ``session.input_state``), so readers can tell whether the
         stored rows still match their inputs.  Parquet readers skip files starting with "_".
         """
         if column_comments:
             df = df.select(*[
                 df[c].alias(c, metadata={"comment": column_comments[c]})
                 if c in column_comments else df[c] for c in df.columns])
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        (df.write.mode("overwrite").format("parquet").option("path", self.path(name))
-         .saveAsTable(f"{self.database}.{name}"))
-        if description:
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES "
-                           f"('comment' = {_quote(description)})")
-        if inputs:
-            write_text(self.spark, self._marker(name), inputs)
-        return self.read(name)
-
-    def _marker(self, name: str) -> str:
-        return f"{self.path(name)}/_inputs"
+        version = f"{self.path(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(version)
+        stored = self.spark.read.parquet(version)
+        with _CATALOG:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self.spark.catalog.createTable(f"{self.database}.{name}", path=version, source="parquet",
+                                           schema=stored.schema, description=description)
+        write_text(self.spark, f"{version}/{READY}", inputs or "-")
+        return stored
+
+    def _current(self, name: str) -> str | None:
+        """The folder of the newest complete version."""
+        for version in sorted(folder_names(self.spark, self.path(name)), reverse=True):
+            if path_exists(self.spark, f"{self.path(name)}/{version}/{READY}"):
+                return f"{self.path(name)}/{version}"
+        return None
 
     def built_from(self, name: str) -> str | None:
         """The input digest the stored table was built from, or None if unknown."""
-        return read_text(self.spark, self._marker(name))
+        version = self._current(name)
+        return version and read_text(self.spark, f"{version}/{READY}")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self._current(name) or self.path(name))
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        return self._current(name) is not None

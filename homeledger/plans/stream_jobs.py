@@ -71,7 +71,7 @@ def continuous_ingest(spark: SparkSession, data_dir: str, interval: str = "1 sec
     """Ingest in periodic micro-batches until the available input is read; resumable."""
     paths = ingest.IngestPaths(_state_dir(spark, "continuous_ingest",
                                           _source_tag(spark, data_dir)))
-    reports = ingest.run_continuous(topic_stream(spark, data_dir, max_files_per_trigger=1), paths,
+    reports = ingest.run_continuous(topic_stream(spark, data_dir, max_files_per_trigger=1000), paths,
                                     interval)
     if reports:
         spark.createDataFrame(reports).write.mode("append").parquet(f"{paths.root}/batch_feed_counts")
@@ -80,7 +80,7 @@ def continuous_ingest(spark: SparkSession, data_dir: str, interval: str = "1 sec
 
 def resume_ingest(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
     """Ingest only messages at or after the group's committed positions, then commit the new
-    positions; the bronze rows this pipeline ingested."""
+    positions; the bronze rows from the start positions on."""
     commits_path = tables.table_path(data_dir, tables.OFFSET_COMMITS)
     paths = ingest.IngestPaths(_state_dir(spark, f"resume_ingest/{group}",
                                           _source_tag(spark, data_dir), commits_path))
@@ -93,7 +93,7 @@ def resume_ingest(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP
     ingest.drain(stream, paths)
     bronze = ingest.read_bronze(spark, paths)
     ingest.commit_positions(spark, bronze, group, paths.commits)
-    return bronze
+    return ingest.from_positions(bronze, starts)
 
 
 FEED_COUNT_SCHEMA = T.StructType([T.StructField("feed", T.StringType()),

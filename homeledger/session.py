@@ -38,17 +38,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and job state.
 
     Streaming checkpoints, bronze tables written by the ingest jobs and lineage cuts all live
-    below it, so every executor and a restarted driver see the same files.  When the session
-    names no checkpoint folder, one is set below the table warehouse, which is shared storage
-    as well.
+    below it, so every executor and the next application see the same files.  It is the
+    configured folder itself: ``getCheckpointDir`` names a sub-folder that Spark makes anew for
+    each application.  When the session names no checkpoint folder, one below the table
+    warehouse is used, which is shared storage as well.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = f"{warehouse_root(spark)}/_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+    root = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_root(spark)}/_checkpoints"
     return root.rstrip("/")
 
 
@@ -63,6 +58,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``; none when it does not exist."""
+    jpath, fs = _hadoop_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     jpath, fs = _hadoop_path(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())

@@ -88,6 +88,8 @@ def run_continuous(stream: DataFrame, paths: IngestPaths, interval: str = "5 sec
     With ``stop_when_idle`` the query stops once all input available at the start is processed
     (the checkpoint lets a later run resume where it stopped); otherwise it runs until stopped.
     """
+    # the query keeps only its newest progress reports unless told otherwise
+    stream.sparkSession.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(2 ** 31 - 1))
     counted = stream.transform(bronze_stream)
     observed = counted.observe(
         "feed_counts",
