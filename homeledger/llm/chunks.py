@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 
-MOST_CHARS = 16_000_000
+MOST_CHARS = 5_000_000
 
 
 def pick(starts: np.ndarray, data: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,12 +43,12 @@ class ChunkEncoder:
 
     ``is_open`` tells whether a blank after this chunk belongs to it, as it does in a run of blanks.
     Chunks after the first are passed with their leading blank.  Memory is bounded: past
-    ``MOST_CHARS`` characters of chunks everything is forgotten and learned again.
+    ``most_chars`` characters of chunks everything is forgotten and learned again.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]],
-                 is_open: Callable[[str], bool]):
-        self.encode, self.is_open = encode, is_open
+                 is_open: Callable[[str], bool], most_chars: int = MOST_CHARS):
+        self.encode, self.is_open, self.most_chars = encode, is_open, most_chars
         self._forget()
 
     def _forget(self) -> None:
@@ -83,7 +83,7 @@ class ChunkEncoder:
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where those of each text end."""
-        if self.chars > MOST_CHARS:
+        if self.chars > self.most_chars:
             self._forget()
         look, coded = self.codes.__getitem__, []
         for text in texts:

@@ -17,6 +17,7 @@ from homeledger.session import ship_package
 
 BLANK = "▁"
 MOST_PAIRS = 2_000_000
+MOST_CHARS = 16_000_000  # of chunks kept; new ones take longer here than elsewhere
 
 
 class PieceTable:
@@ -133,7 +134,7 @@ def _tools(model: bytes) -> tuple[PieceTable, ChunkEncoder]:
     def encode(chunks: list[str]):
         return (table.chunk_ids(x.replace(" ", BLANK)) for x in chunks)
 
-    return table, ChunkEncoder(encode, lambda chunk: chunk[-1:] in (" ", BLANK))
+    return table, ChunkEncoder(encode, lambda chunk: chunk[-1:] in (" ", BLANK), MOST_CHARS)
 
 
 def encode_texts(texts: list[str], model: bytes) -> tuple[np.ndarray, np.ndarray]:
