@@ -6,11 +6,28 @@ each distinct chunk is encoded once and its ids are looked up afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MOST_CHARS = 5_000_000
+PORTION = 4 << 20  # bytes of text worked on at once
+
+
+def portions(batch: pa.RecordBatch, text: str, most_bytes: int = PORTION) -> Iterator[pa.RecordBatch]:
+    """A batch in consecutive slices of about ``most_bytes`` of text, or of one longer text.
+
+    What a task holds besides the batch itself then depends on neither the number of rows in a batch
+    nor the length of most texts.
+    """
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // most_bytes
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    for begin, end in zip(cuts, cuts[1:]):
+        if end > begin:
+            yield batch.slice(begin, end - begin)
 
 
 def pick(starts: np.ndarray, data: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

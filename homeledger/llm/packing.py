@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from homeledger.llm.byte_bpe import encoder, read_vocabulary
+from homeledger.llm.chunks import portions
 from homeledger.llm.ranking import add_rank, bucket_count
 from homeledger.llm.storage import stored
 from homeledger.session import ship_package
@@ -29,7 +30,7 @@ def token_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(content)
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole, "text")):
             ids, ends = encode(batch.column("text").to_pylist())
             ids = ids.astype("<u4")
             last = np.array([end_id], "<u4").tobytes()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,15 +73,17 @@ class ByteNetwork:
     def probability(self, features: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights + self.offset, -30, 30)))
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
+    def score(self, texts: Iterable[bytes]) -> np.ndarray:
         """The probability that each text is of good quality; empty texts are scored too."""
         tables, scores, held, size = self._pair_tables(), [], [], 0
-        for i, text in enumerate(texts):
+        for text in texts:
             held.append(text)
             size += len(text)
-            if size > BLOCK or i == len(texts) - 1:
+            if size > BLOCK:
                 scores.append(self.probability(self.features(held, tables)))
                 held, size = [], 0
+        if held:
+            scores.append(self.probability(self.features(held, tables)))
         return np.concatenate(scores) if scores else np.zeros(0)
 
     def _gradients(self, texts: list[bytes], labels: np.ndarray) -> list[np.ndarray]:
@@ -155,17 +157,20 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 2_000, filters: int
         [bytes(r["text"]) for r in rows], np.array([float(r["quality"]) for r in rows]), steps, seed)
 
 
-def _with_score(rows: DataFrame, model: ByteNetwork | None, text: str, score: str) -> DataFrame:
-    """Replace the binary column ``text``, if it is not wanted, and add ``score``."""
-    schema = rows.drop(text).withColumn(score, F.lit(0.0)).schema
+def _with_score(rows: DataFrame, model: ByteNetwork | None, score: str,
+                keep_text: bool) -> DataFrame:
+    """Add ``score``, made from ``text``, which stays only if wanted.  A missing text counts as empty."""
+    kept = [i for i, name in enumerate(rows.columns) if keep_text or name != "text"]
+    at = rows.columns.index("text")
+    schema = (rows if keep_text else rows.drop("text")).withColumn(score, F.lit(0.0)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(text).to_pylist()
-            scores = model.score(texts) if model else np.full(len(texts), 0.5)
-            kept = batch.drop_columns([text])
-            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(scores, pa.float64())],
-                                             names=[*kept.schema.names, score])
+            texts = (value.as_py() or b"" for value in batch.column(at).cast(pa.binary()))
+            scores = model.score(texts) if model else np.full(batch.num_rows, 0.5)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(i) for i in kept), pa.array(scores, pa.float64())],
+                names=[*(batch.schema.names[i] for i in kept), score])
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(run, schema)
@@ -177,14 +182,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     Only the text enters a score.  A missing text counts as empty, a missing id as not held out.
     Without labels every score is 0.5.  Repeated rows get equal scores; other columns are ignored.
     """
-    rows = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
-                       F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    scored = _with_score(rows, train(docs, labels), "text", "score")
+    rows = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
+    scored = _with_score(rows, train(docs, labels), "score", keep_text=False)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The documents whose score is at least ``threshold``, with all their columns as they are."""
-    rows = docs.withColumn("_bytes", F.coalesce("text", F.lit("")).cast("binary"))
-    scored = _with_score(rows, train(docs, labels), "_bytes", "_score")
+    scored = _with_score(docs, train(docs, labels), "_score", keep_text=True)
     return scored.where(F.col("_score") >= threshold).select(*docs.columns)
