@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from homeledger.functions.numbers import parse_bedrooms, parse_decimal
 from homeledger.functions.text import LISTING_RECORD_FIELDS
+from homeledger.operators.marts import MART_NAMES
 
 # Offsets per block when a per-partition running value is computed in two levels.
 OFFSET_BLOCK = 1 << 16
@@ -77,15 +78,16 @@ def late_messages(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
 def repeated_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value bytes equal those of a lower offset in the same partition.
 
-    The first offset of each (partition, value) is a combinable minimum, so the aggregation is
-    partial on the map side; the join back to the messages is an equi-join that adaptive
-    execution splits when one value repeats very often.
+    Values are compared by their SHA-256 digest, so only digests are shuffled.  The first offset of
+    each (partition, digest) is a combinable minimum, so the aggregation is partial on the map side;
+    the join back to the messages is an equi-join that adaptive execution splits when one value
+    repeats very often.
     """
     valued = messages.where(F.col("message_value").isNotNull()).select(
-        "topic_partition", "message_offset", "message_value")
-    firsts = valued.groupBy("topic_partition", "message_value").agg(
+        "topic_partition", "message_offset", F.sha2("message_value", 256).alias("digest"))
+    firsts = valued.groupBy("topic_partition", "digest").agg(
         F.min("message_offset").alias("first_offset"))
-    return (valued.join(firsts, ["topic_partition", "message_value"], "inner")
+    return (valued.join(firsts, ["topic_partition", "digest"], "inner")
             .where(F.col("message_offset") > F.col("first_offset"))
             .select("topic_partition", "message_offset", "first_offset"))
 
@@ -144,3 +146,28 @@ def cast_failure_counts(records: DataFrame) -> DataFrame:
                                  F.col(f"{f}__unparseable").alias("unparseable"))
                         for f in NUMERIC_LISTING_FIELDS])
     return wide.select(F.inline(entries))
+
+
+def served_freshness(publications: DataFrame, listings: DataFrame, observations: DataFrame
+                     ) -> DataFrame:
+    """Per mart: when its served copy was last replaced, from which landing runs, and how many landed
+    runs it lacks.  A mart that was never replaced lacks all of them.
+
+    Attempts that replaced nothing do not count; of equal times the greatest id is the last.
+    """
+    marts = publications.sparkSession.createDataFrame([(n,) for n in MART_NAMES], "table_name string")
+    stamps = F.sort_array(F.array_distinct(F.array_compact("_last.batch_stamps")))
+    last = (publications.where(F.col("replaced_at").isNotNull())
+            .groupBy("table_name")
+            .agg(F.max(F.struct("replaced_at", "publication_id", "batch_stamps")).alias("_last")))
+    served = marts.join(last, "table_name", "left").select(
+        "table_name", F.col("_last.replaced_at").alias("replaced_at"),
+        F.coalesce(stamps, F.array().cast("array<string>")).alias("batch_stamps"))
+    landed = listings.select("batch_stamp").unionByName(observations.select("batch_stamp")).distinct()
+    present = (served.select("table_name", F.explode("batch_stamps").alias("batch_stamp"))
+               .join(landed, "batch_stamp").groupBy("table_name")
+               .agg(F.count(F.lit(1)).alias("_present")))
+    return (served.join(present, "table_name", "left")
+            .crossJoin(F.broadcast(landed.agg(F.count("batch_stamp").alias("_landed"))))
+            .select("table_name", "replaced_at", "batch_stamps",
+                    (F.col("_landed") - F.coalesce("_present", F.lit(0))).alias("pending_runs")))

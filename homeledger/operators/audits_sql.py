@@ -86,3 +86,22 @@ def _token_null(c: str) -> str:
 SCAN_LISTINGS_CSV_SQL = "SELECT " + ", ".join(
     _token_null(c) for c in ("city", "state", "zip_code", "price", "bed", "bath", "house_size",
                              "acre_lot")) + " FROM listing_csv"
+
+SERVED_FRESHNESS_SQL = """
+WITH runs AS (
+    SELECT batch_stamp FROM listing_records UNION SELECT batch_stamp FROM observation_records
+),
+served AS (
+    SELECT table_name, last.replaced_at AS replaced_at,
+           COALESCE(list_sort(list_distinct(last.batch_stamps)), []) AS batch_stamps
+    FROM unnest(['gold_price_stats', 'gold_city_stats', 'gold_property_segments',
+                 'gold_affordability', 'gold_market_overview']) AS m(table_name)
+    LEFT JOIN (SELECT table_name,
+                      arg_max({'replaced_at': replaced_at, 'batch_stamps': batch_stamps},
+                              (replaced_at, publication_id)) AS last
+               FROM mart_publications WHERE replaced_at IS NOT NULL GROUP BY table_name)
+        USING (table_name)
+)
+SELECT *, (SELECT COUNT(*) FROM runs WHERE NOT list_contains(served.batch_stamps, batch_stamp))
+          AS pending_runs
+FROM served"""

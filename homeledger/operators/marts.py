@@ -1,5 +1,6 @@
 """The five marts: state, city, bedroom-segment, affordability and national summaries.
 
+Marts take staged listings, or partials of them (see ``partials``), and give the same rows for both.
 Every mart aggregates first and attaches the one-row indicator table afterwards.  That table
 comes from a global aggregate, so it has exactly one row (at most one for the mortgage rate)
 and broadcasting it is always safe.
@@ -14,6 +15,7 @@ from homeledger.functions.numbers import (affordability_tier, bedroom_segment, m
                                           price_per_sqft, round_half_away, segment_sort_order)
 from homeledger.operators.indicators import latest_indicators, latest_mortgage_rate
 from homeledger.operators.median import exact_median
+from homeledger.operators.partials import as_partials
 
 MART_NAMES = ("gold_price_stats", "gold_city_stats", "gold_property_segments",
               "gold_affordability", "gold_market_overview")
@@ -85,13 +87,25 @@ def with_segments(listings: DataFrame) -> DataFrame:
     })
 
 
+def _mean_of(value: str) -> F.Column:
+    """Mean of a key column over listings, NULLs left out."""
+    n = F.when(F.col(value).isNotNull(), F.col("n"))
+    return F.try_divide(F.sum(F.col(value) * n), F.sum(n).cast("double"))
+
+
+def _mean(measure: str) -> F.Column:
+    return F.try_divide(F.sum(f"{measure}_sum"), F.sum(f"{measure}_n").cast("double"))
+
+
+def _price_stats() -> list[F.Column]:
+    return [F.sum("n").alias("total_listings"),
+            round_half_away(_mean_of("price"), 2).alias("avg_price"),
+            F.coalesce(round_half_away(_mean("ppsf"), 2), F.lit(0.0)).alias("avg_price_per_sqft")]
+
+
 def gold_price_stats(listings: DataFrame, indicators: DataFrame) -> DataFrame:
-    per_state = (listings.where(F.col("state").isNotNull())
-                 .groupBy("state")
-                 .agg(F.count(F.lit(1)).alias("total_listings"),
-                      avg_price().alias("avg_price"),
-                      avg_price_per_sqft().alias("avg_price_per_sqft"),
-                      F.max("price").alias("max_price"),
+    per_state = (as_partials(listings).where(F.col("state").isNotNull()).groupBy("state")
+                 .agg(*_price_stats(), F.max("price").alias("max_price"),
                       F.min("price").alias("min_price")))
     return per_state.crossJoin(F.broadcast(latest_indicators(indicators))).select(
         "state", "total_listings", "avg_price", "avg_price_per_sqft", "max_price", "min_price",
@@ -100,14 +114,12 @@ def gold_price_stats(listings: DataFrame, indicators: DataFrame) -> DataFrame:
 
 def gold_city_stats(listings: DataFrame) -> DataFrame:
     keys = ["state", "city"]
-    placed = listings.where(F.col("state").isNotNull() & F.col("city").isNotNull())
+    placed = as_partials(listings).where(F.col("state").isNotNull() & F.col("city").isNotNull())
     per_city = placed.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_listings"),
-        avg_price().alias("avg_price"),
-        avg_price_per_sqft().alias("avg_price_per_sqft"),
-        round_half_away(F.avg("bedrooms"), 1).alias("avg_bedrooms"),
-        round_half_away(F.avg("sqft"), 0).alias("avg_sqft"))
-    medians = exact_median(placed, keys, "price", alias="_median")
+        *_price_stats(),
+        round_half_away(_mean_of("bedrooms"), 1).alias("avg_bedrooms"),
+        round_half_away(_mean("sqft"), 0).alias("avg_sqft"))
+    medians = exact_median(placed, keys, "price", weight="n", alias="_median")
     return (per_city.join(medians, keys, "left")
             .select("state", "city", "total_listings", "avg_price",
                     round_half_away(F.col("_median"), 2).alias("median_price"),
@@ -115,33 +127,34 @@ def gold_city_stats(listings: DataFrame) -> DataFrame:
 
 
 def gold_property_segments(listings: DataFrame) -> DataFrame:
-    return (with_segments(listings)
+    return (with_segments(as_partials(listings))
             .groupBy("bedroom_segment", "segment_sort_order")
-            .agg(F.count(F.lit(1)).alias("total_listings"),
-                 avg_price().alias("avg_price"),
-                 avg_price_per_sqft().alias("avg_price_per_sqft"),
-                 round_half_away(F.avg("sqft"), 0).alias("avg_sqft"),
-                 round_half_away(F.avg("acre_lot"), 3).alias("avg_acre_lot"))
+            .agg(*_price_stats(),
+                 round_half_away(_mean("sqft"), 0).alias("avg_sqft"),
+                 round_half_away(_mean("lot"), 3).alias("avg_acre_lot"))
             .orderBy("segment_sort_order"))
 
 
+def add_payment(averages: DataFrame) -> DataFrame:
+    """The payment on the rounded average price at ``current_mortgage_rate``, and its tier."""
+    payment = monthly_payment(F.col("avg_price"), F.col("current_mortgage_rate"))
+    return (averages.withColumn("est_monthly_payment", round_half_away(payment, 2))
+            .withColumn("affordability_tier", affordability_tier("est_monthly_payment")))
+
+
 def with_payment(averages: DataFrame, indicators: DataFrame) -> DataFrame:
     """Attach the latest mortgage rate, the payment on the rounded average price and its tier.
 
     The rate table has no row when the mortgage series is absent, so the result is empty then.
     """
-    rate = latest_mortgage_rate(indicators)
-    payment = round_half_away(monthly_payment(F.col("avg_price"), F.col("mortgage_rate")), 2)
-    return (averages.crossJoin(F.broadcast(rate))
-            .withColumn("current_mortgage_rate", F.col("mortgage_rate"))
-            .withColumn("est_monthly_payment", payment)
-            .withColumn("affordability_tier", affordability_tier("est_monthly_payment"))
-            .drop("mortgage_rate"))
+    rate = latest_mortgage_rate(indicators).withColumnRenamed("mortgage_rate",
+                                                              "current_mortgage_rate")
+    return add_payment(averages.crossJoin(F.broadcast(rate)))
 
 
 def gold_affordability(listings: DataFrame, indicators: DataFrame) -> DataFrame:
-    per_state = (listings.where(F.col("state").isNotNull())
-                 .groupBy("state").agg(avg_price().alias("avg_price")))
+    per_state = (as_partials(listings).where(F.col("state").isNotNull()).groupBy("state")
+                 .agg(round_half_away(_mean_of("price"), 2).alias("avg_price")))
     return (with_payment(per_state, indicators)
             .select("state", "avg_price", "current_mortgage_rate", "est_monthly_payment",
                     "affordability_tier")
@@ -149,16 +162,25 @@ def gold_affordability(listings: DataFrame, indicators: DataFrame) -> DataFrame:
 
 
 def gold_market_overview(listings: DataFrame, indicators: DataFrame) -> DataFrame:
-    stats = listings.agg(
-        F.count(F.lit(1)).alias("total_listings"),
-        F.count_distinct("state").alias("total_states"),
-        F.count_distinct("city").alias("total_cities"),
-        avg_price().alias("national_avg_price"),
-        avg_price_per_sqft().alias("national_avg_price_per_sqft"))
-    median = exact_median(listings, [], "price", alias="_median")
+    partials = as_partials(listings)
+    total, mean, per_sqft = _price_stats()
+    stats = partials.agg(total, mean, per_sqft, F.count_distinct("state").alias("total_states"),
+                         F.count_distinct("city").alias("total_cities"))
+    median = exact_median(partials, [], "price", weight="n", alias="_median")
     return (stats.crossJoin(F.broadcast(median))
             .crossJoin(F.broadcast(latest_indicators(indicators)))
-            .select("total_listings", "total_states", "total_cities", "national_avg_price",
+            .select(F.coalesce("total_listings", F.lit(0)).cast("long").alias("total_listings"),
+                    "total_states", "total_cities", F.col("avg_price").alias("national_avg_price"),
                     round_half_away(F.col("_median"), 2).alias("national_median_price"),
-                    "national_avg_price_per_sqft", "current_mortgage_rate",
-                    "current_case_shiller_index"))
+                    F.col("avg_price_per_sqft").alias("national_avg_price_per_sqft"),
+                    "current_mortgage_rate", "current_case_shiller_index"))
+
+
+def build_marts(listings: DataFrame, indicators: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "gold_price_stats": gold_price_stats(listings, indicators),
+        "gold_city_stats": gold_city_stats(listings),
+        "gold_property_segments": gold_property_segments(listings),
+        "gold_affordability": gold_affordability(listings, indicators),
+        "gold_market_overview": gold_market_overview(listings, indicators),
+    }

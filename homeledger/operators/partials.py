@@ -1,4 +1,4 @@
-"""Mergeable listing partials, and the five marts rebuilt from them.
+"""Mergeable listing partials, from which every mart is computed.
 
 Listings carry no key and every landing run re-sends the whole file, so bronze grows with the
 number of runs while the set of distinct listing attributes does not.  Every mart statistic is
@@ -13,115 +13,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.functions.numbers import (bedroom_segment, price_per_sqft, round_half_away,
-                                          segment_sort_order)
-from homeledger.operators.indicators import latest_indicators
-from homeledger.operators.marts import with_payment
-from homeledger.operators.median import exact_median
+from homeledger.functions.numbers import price_per_sqft
 
 KEYS = ("state", "city", "price", "bedrooms")
 SUMS = ("n", "ppsf_sum", "ppsf_n", "sqft_sum", "sqft_n", "lot_sum", "lot_n")
 
 
-def listing_partials(listings: DataFrame) -> DataFrame:
-    """Staged listings reduced to one row per (state, city, price, bedrooms), NULLs included."""
-    ppsf = price_per_sqft("price", "sqft")
-    return listings.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(ppsf).alias("ppsf_sum"), F.count(ppsf).alias("ppsf_n"),
-        F.sum("sqft").alias("sqft_sum"), F.count("sqft").alias("sqft_n"),
-        F.sum("acre_lot").alias("lot_sum"), F.count("acre_lot").alias("lot_n"))
+def as_partials(listings: DataFrame) -> DataFrame:
+    """Staged listings as partials of one row each; a table of partials stays as it is."""
+    if "ppsf_sum" in listings.columns:
+        return listings
+    measures = {"ppsf": price_per_sqft("price", "sqft"), "sqft": F.col("sqft"),
+                "lot": F.col("acre_lot")}
+    columns = [F.lit(1).cast("long").alias("n")]
+    for name, value in measures.items():
+        columns += [value.alias(f"{name}_sum"), value.isNotNull().cast("long").alias(f"{name}_n")]
+    return listings.select(*KEYS, *columns)
 
 
 def merge_partials(*parts: DataFrame) -> DataFrame:
-    """Sum partial tables by key (NULL keys group together, as in ``listing_partials``)."""
+    """Sum partial tables by key; NULL keys group together."""
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
     return union.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in SUMS])
 
 
-def _mean_of(value: str, weight: str = "n") -> F.Column:
-    """Mean of a key column over rows, from per-key row counts (NULL values excluded)."""
-    w = F.when(F.col(value).isNotNull(), F.col(weight))
-    return F.try_divide(F.sum(F.col(value) * w), F.sum(w).cast("double"))
-
-
-def _ratio(total: str, count: str) -> F.Column:
-    return F.try_divide(F.sum(total), F.sum(count).cast("double"))
-
-
-def _price_stats(partials: DataFrame, keys) -> list:
-    return [F.sum("n").alias("total_listings"),
-            round_half_away(_mean_of("price"), 2).alias("avg_price"),
-            F.coalesce(round_half_away(_ratio("ppsf_sum", "ppsf_n"), 2), F.lit(0.0))
-            .alias("avg_price_per_sqft")]
-
-
-def gold_price_stats(partials: DataFrame, indicators: DataFrame) -> DataFrame:
-    per_state = (partials.where(F.col("state").isNotNull()).groupBy("state")
-                 .agg(*_price_stats(partials, ["state"]),
-                      F.max("price").alias("max_price"), F.min("price").alias("min_price")))
-    return per_state.crossJoin(F.broadcast(latest_indicators(indicators))).select(
-        "state", "total_listings", "avg_price", "avg_price_per_sqft", "max_price", "min_price",
-        "current_mortgage_rate", "current_case_shiller_index")
-
-
-def gold_city_stats(partials: DataFrame) -> DataFrame:
-    keys = ["state", "city"]
-    placed = partials.where(F.col("state").isNotNull() & F.col("city").isNotNull())
-    per_city = placed.groupBy(*keys).agg(
-        *_price_stats(placed, keys),
-        round_half_away(_mean_of("bedrooms"), 1).alias("avg_bedrooms"),
-        round_half_away(_ratio("sqft_sum", "sqft_n"), 0).alias("avg_sqft"))
-    medians = exact_median(placed, keys, "price", weight="n", alias="_median")
-    return (per_city.join(medians, keys, "left")
-            .select("state", "city", "total_listings", "avg_price",
-                    round_half_away(F.col("_median"), 2).alias("median_price"),
-                    "avg_price_per_sqft", "avg_bedrooms", "avg_sqft"))
-
-
-def gold_property_segments(partials: DataFrame) -> DataFrame:
-    return (partials.withColumns({"bedroom_segment": bedroom_segment("bedrooms"),
-                                  "segment_sort_order": segment_sort_order("bedrooms")})
-            .groupBy("bedroom_segment", "segment_sort_order")
-            .agg(*_price_stats(partials, []),
-                 round_half_away(_ratio("sqft_sum", "sqft_n"), 0).alias("avg_sqft"),
-                 round_half_away(_ratio("lot_sum", "lot_n"), 3).alias("avg_acre_lot"))
-            .orderBy("segment_sort_order"))
-
-
-def gold_affordability(partials: DataFrame, indicators: DataFrame) -> DataFrame:
-    per_state = (partials.where(F.col("state").isNotNull()).groupBy("state")
-                 .agg(round_half_away(_mean_of("price"), 2).alias("avg_price")))
-    return (with_payment(per_state, indicators)
-            .select("state", "avg_price", "current_mortgage_rate", "est_monthly_payment",
-                    "affordability_tier")
-            .orderBy(F.asc_nulls_last("est_monthly_payment"), F.asc("state")))
-
-
-def gold_market_overview(partials: DataFrame, indicators: DataFrame) -> DataFrame:
-    stats = partials.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_listings"),
-        F.count_distinct("state").alias("total_states"),
-        F.count_distinct("city").alias("total_cities"),
-        round_half_away(_mean_of("price"), 2).alias("national_avg_price"),
-        F.coalesce(round_half_away(_ratio("ppsf_sum", "ppsf_n"), 2), F.lit(0.0))
-        .alias("national_avg_price_per_sqft"))
-    median = exact_median(partials, [], "price", weight="n", alias="_median")
-    return (stats.crossJoin(F.broadcast(median))
-            .crossJoin(F.broadcast(latest_indicators(indicators)))
-            .select("total_listings", "total_states", "total_cities", "national_avg_price",
-                    round_half_away(F.col("_median"), 2).alias("national_median_price"),
-                    "national_avg_price_per_sqft", "current_mortgage_rate",
-                    "current_case_shiller_index"))
-
-
-def build_marts(partials: DataFrame, indicators: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "gold_price_stats": gold_price_stats(partials, indicators),
-        "gold_city_stats": gold_city_stats(partials),
-        "gold_property_segments": gold_property_segments(partials),
-        "gold_affordability": gold_affordability(partials, indicators),
-        "gold_market_overview": gold_market_overview(partials, indicators),
-    }
+def listing_partials(listings: DataFrame) -> DataFrame:
+    """Staged listings reduced to one row per (state, city, price, bedrooms), NULLs included."""
+    return merge_partials(as_partials(listings))

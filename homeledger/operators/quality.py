@@ -92,8 +92,11 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
 
 
 def check_not_null_columns(df: DataFrame, suite: str, table: str, columns) -> DataFrame:
-    """not_null for several columns of one table in a single pass, one report row each."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_{i}")
+    """not_null for several columns of one table in a single pass, one report row each.
+
+    A row of listing partials fails as often as the listings that it stands for (its ``n``)."""
+    rows = F.col("n") if "ppsf_sum" in df.columns else F.lit(1)
+    counts = df.agg(*[F.coalesce(F.sum(F.when(F.col(c).isNull(), rows)), F.lit(0)).alias(f"_{i}")
                       for i, c in enumerate(columns)])
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}").alias("failures"))
                      for i, c in enumerate(columns)])

@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homeledger.operators import partials as P
-from homeledger.operators import quality
 from homeledger.operators.staging import stage_indicators, stage_listings
-from homeledger.plans.refresh import REPORT_TABLE, RefreshResult, full_report, publish, store_marts
+from homeledger.plans.refresh import RefreshResult, check_and_publish, store_marts
 from homeledger.plans.store import TableStore
 from homeledger.session import path_exists, read_text, write_text
 
@@ -107,12 +106,6 @@ def incremental_refresh(spark: SparkSession, listing_records: DataFrame,
     publish only when all pass; the same outputs as a full refresh over all bronze rows."""
     partials = fold_new_runs(state, listing_records)
     indicators = stage_indicators(observation_records)
-    stored = store_marts(gold, P.build_marts(partials, indicators))
-    staged = {"stg_listings": stage_listings(listing_records),
-              "stg_economic_indicators": indicators}
-    report = gold.replace(REPORT_TABLE,
-                          full_report(spark, staged, stored, stored["gold_market_overview"]))
-    passed = quality.gate_passed(report)
-    if passed and warehouse is not None:
-        publish(warehouse, stored)
-    return RefreshResult(report=report, marts=stored, published=passed and warehouse is not None)
+    stored = store_marts(gold, partials, indicators)
+    staged = {"stg_listings": partials, "stg_economic_indicators": indicators}
+    return check_and_publish(gold, staged, stored, warehouse, listing_records, observation_records)

@@ -7,7 +7,6 @@ tables (replaced on every run) and returned as stored.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from homeledger.operators import messages as _messages
 from homeledger.functions.numbers import parse_bedrooms, parse_decimal
 from homeledger.operators import price_model as _price_model
 from homeledger.operators import quality as _quality
+from homeledger.operators import quarantine as _quarantine
 from homeledger.operators import trends as _trends
 from homeledger.operators.indicators import latest_indicators as _latest_indicators
 from homeledger.operators.indicators import latest_mortgage_rate as _latest_mortgage_rate
@@ -108,16 +108,8 @@ def served_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _build_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    listings = stage_listings(spark, data_dir)
-    indicators = stage_indicators(spark, data_dir)
-    builders = {
-        "gold_price_stats": lambda: marts.gold_price_stats(listings, indicators),
-        "gold_city_stats": lambda: marts.gold_city_stats(listings),
-        "gold_property_segments": lambda: marts.gold_property_segments(listings),
-        "gold_affordability": lambda: marts.gold_affordability(listings, indicators),
-        "gold_market_overview": lambda: marts.gold_market_overview(listings, indicators),
-    }
-    return builders[name]()
+    return marts.build_marts(stage_listings(spark, data_dir),
+                             stage_indicators(spark, data_dir))[name]
 
 
 def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -344,28 +336,15 @@ def serving_warehouse(spark: SparkSession):
     return CatalogWarehouse(spark, warehouse_root(spark), SERVING_DATABASE)
 
 
-def _with_stored_marts(spark, data_dir, finish):
-    """Stage once (persisted for the five marts and the checks), store the marts, and hand
-    ``(staged, stored)`` to ``finish``, which must store or collect what it returns before the
-    staged listings are released."""
-    listings = stage_listings(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        indicators = stage_indicators(spark, data_dir)
-        stored = _refresh.store_marts(gold_store(spark),
-                                      _refresh.build_marts(listings, indicators))
-        staged = {"stg_listings": listings, "stg_economic_indicators": indicators}
-        return finish(staged, stored)
-    finally:
-        listings.unpersist()
+def _rebuild_marts(spark, data_dir):
+    return _refresh.rebuild_marts(gold_store(spark), stage_listings(spark, data_dir),
+                                  stage_indicators(spark, data_dir), _mart_inputs(spark, data_dir))
 
 
 def model_tests(spark, data_dir):
     """The fifteen column tests on the staging tables and the five marts (report stored)."""
-    def finish(staged, stored):
-        tables_ = dict(staged)
-        tables_.update(stored)
-        return gold_store(spark).replace("model_tests_report", _quality.model_tests(tables_))
-    return _with_stored_marts(spark, data_dir, finish)
+    staged, stored = _rebuild_marts(spark, data_dir)
+    return gold_store(spark).replace("model_tests_report", _quality.model_tests(staged | stored))
 
 
 def overview_expectations(spark, data_dir):
@@ -379,38 +358,48 @@ def overview_expectations(spark, data_dir):
 
 
 def quality_gate(spark, data_dir):
-    """All nineteen checks as one stored report.  ``quality.enforce`` turns a failure into an
-    error for runs that must stop."""
-    def finish(staged, stored):
-        warehouse = serving_warehouse(spark)
-        overview = stored["gold_market_overview"]
-        warehouse.publish("gold_market_overview", overview,
-                          marts.MART_DESCRIPTIONS["gold_market_overview"],
-                          marts.column_descriptions("gold_market_overview", overview.columns))
-        report = _refresh.full_report(spark, staged, stored,
-                                      warehouse.read("gold_market_overview"))
-        return gold_store(spark).replace(_refresh.REPORT_TABLE, report)
-    return _with_stored_marts(spark, data_dir, finish)
+    """All nineteen checks on freshly stored marts as one stored report; nothing is published.
+    ``quality.enforce`` turns a failure into an error for runs that must stop."""
+    staged, stored = _rebuild_marts(spark, data_dir)
+    return _refresh.check_and_publish(gold_store(spark), staged, stored, None).report
 
 
 def refresh_marts(spark, data_dir):
     """Rebuild and store the marts, check them, and publish them only when all checks pass."""
     result = _refresh.refresh_marts(spark, tables.listing_records(spark, data_dir),
                                     tables.observation_records(spark, data_dir),
-                                    gold_store(spark), serving_warehouse(spark))
+                                    gold_store(spark), serving_warehouse(spark),
+                                    _mart_inputs(spark, data_dir))
     return result.report
 
 
+def quarantine_refresh(spark, data_dir):
+    """Set landed rows that fail the staging checks aside, whole, in the ``quarantine`` database, and
+    refresh the marts from all other rows; the quarantined rows counted by run and raw text."""
+    store = TableStore(spark, warehouse_root(spark), QUARANTINE_DATABASE)
+    listings, bad_listings = _quarantine.split_listings(tables.listing_records(spark, data_dir))
+    observations, bad_observations = _quarantine.split_observations(
+        tables.observation_records(spark, data_dir))
+    kept = {name: store.replace(name, rows, "Landed rows set aside by the staging checks.")
+            for name, rows in ((tables.LISTING_RECORDS, bad_listings),
+                               (tables.OBSERVATION_RECORDS, bad_observations))}
+    _refresh.refresh_marts(spark, listings, observations, gold_store(spark),
+                           serving_warehouse(spark))
+    return _quarantine.counted(kept[tables.LISTING_RECORDS], kept[tables.OBSERVATION_RECORDS])
+
+
 def publish_warehouse(spark, data_dir):
     """Replace the five served marts with their current content; report served row counts."""
     warehouse = serving_warehouse(spark)
+    _refresh.publish(warehouse, _rebuild_marts(spark, data_dir)[1])
+    return _refresh.served_row_counts(warehouse, marts.MART_NAMES)
 
-    def finish(staged, stored):
-        _refresh.publish(warehouse, stored)
-        return stored
 
-    _with_stored_marts(spark, data_dir, finish)
-    return _refresh.served_row_counts(warehouse, marts.MART_NAMES)
+def served_freshness(spark, data_dir):
+    """Per served mart: its last replacement, the landing runs in it and how many it still lacks."""
+    return _audits.served_freshness(tables.mart_publications(spark, data_dir),
+                                    tables.listing_records(spark, data_dir),
+                                    tables.observation_records(spark, data_dir))
 
 
 def price_model(spark, data_dir):
@@ -452,6 +441,17 @@ def state_price_trend(spark, data_dir):
     return _trends.state_price_trend(tables.listing_records(spark, data_dir))
 
 
+def affordability_history(spark, data_dir):
+    """The affordability mart as it stood after each landing run."""
+    return _trends.affordability_history(tables.listing_records(spark, data_dir),
+                                         tables.observation_records(spark, data_dir))
+
+
+def property_price_history(spark, data_dir):
+    """Asking-price history of every property: one row per spell at one price."""
+    return _trends.property_price_history(tables.listing_records(spark, data_dir))
+
+
 def indicator_history(spark, data_dir):
     """Per series and month: the month's last observation, as most recently landed."""
     return _trends.indicator_history(tables.observation_records(spark, data_dir))

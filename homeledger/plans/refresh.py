@@ -1,18 +1,20 @@
 """The refresh plan: bronze to staged tables to stored marts, checks, then publishing.
 
 Checks run on the stored marts before anything is published, so a failing check leaves the
-served tables as they were.  Staged listings are persisted once and shared by all five marts.
+served tables as they were.  Listings are read once, into partials that all five marts share.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homeledger.operators import marts, quality
+from homeledger.operators.partials import listing_partials
 from homeledger.operators.staging import stage_indicators, stage_listings
 from homeledger.plans.store import TableStore, run_concurrently
 
@@ -26,16 +28,6 @@ class RefreshResult:
     published: bool
 
 
-def build_marts(listings: DataFrame, indicators: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "gold_price_stats": marts.gold_price_stats(listings, indicators),
-        "gold_city_stats": marts.gold_city_stats(listings),
-        "gold_property_segments": marts.gold_property_segments(listings),
-        "gold_affordability": marts.gold_affordability(listings, indicators),
-        "gold_market_overview": marts.gold_market_overview(listings, indicators),
-    }
-
-
 def full_report(spark: SparkSession, staged: dict[str, DataFrame],
                 stored: dict[str, DataFrame], overview: DataFrame) -> DataFrame:
     """The nineteen checks: fifteen model tests and four overview expectations."""
@@ -45,42 +37,77 @@ def full_report(spark: SparkSession, staged: dict[str, DataFrame],
                               quality.overview_expectations(spark, overview)])
 
 
-def store_marts(gold: TableStore, built: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace every stored mart (concurrently) and return the stored tables."""
+def store_marts(gold: TableStore, partials: DataFrame, indicators: DataFrame,
+                inputs: str | None = None) -> dict[str, DataFrame]:
+    """Replace every stored mart (concurrently) from listing partials; return the stored tables."""
     return run_concurrently({
         name: (lambda n=name, df=df: gold.replace(
-            n, df, marts.MART_DESCRIPTIONS[n], marts.column_descriptions(n, df.columns)))
-        for name, df in built.items()})
+            n, df, marts.MART_DESCRIPTIONS[n], marts.column_descriptions(n, df.columns), inputs))
+        for name, df in marts.build_marts(partials, indicators).items()})
 
 
-def publish(warehouse, stored: dict[str, DataFrame]) -> None:
-    """Replace every served mart with its stored content, with its description."""
-    run_concurrently({
-        name: (lambda n=name, df=df: warehouse.publish(
-            n, df, marts.MART_DESCRIPTIONS[n], marts.column_descriptions(n, df.columns)))
-        for name, df in stored.items()})
+def rebuild_marts(gold: TableStore, listings: DataFrame, indicators: DataFrame,
+                  inputs: str | None = None) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Store the marts; return what the checks read for the staged tables, and the marts.
 
-
-def refresh_marts(spark: SparkSession, listing_records: DataFrame,
-                  observation_records: DataFrame, gold: TableStore, warehouse=None) -> RefreshResult:
-    """Rebuild and store the marts, run the checks, publish only when all of them pass.
+    The staged listings are read once, into stored partials that all marts and checks share.
+    """
+    partials = gold.replace("listing_partials", listing_partials(listings),
+                            "Staged listings summed by state, city, price and bedrooms.")
+    stored = store_marts(gold, partials, indicators, inputs)
+    return {"stg_listings": partials, "stg_economic_indicators": indicators}, stored
+
+
+def publish(warehouse, stored: dict[str, DataFrame]) -> dict[str, datetime]:
+    """Replace every served mart with its stored content; return when each was replaced."""
+    def replace(name: str, df: DataFrame) -> datetime:
+        warehouse.publish(name, df, marts.MART_DESCRIPTIONS[name],
+                          marts.column_descriptions(name, df.columns))
+        return datetime.now(timezone.utc)
+
+    return run_concurrently({name: (lambda n=name, df=df: replace(n, df))
+                             for name, df in stored.items()})
+
+
+def log_publications(gold: TableStore, started: datetime, replaced: dict[str, datetime],
+                     *landed: DataFrame) -> None:
+    """Append one row per mart to ``mart_publications``: when its served copy was replaced (NULL if
+    it was not) and the landing runs that its content came from."""
+    first = time.time_ns() // 1000
+    rows = [(first + i, name, started, replaced.get(name)) for i, name in enumerate(marts.MART_NAMES)]
+    runs = landed[0].select("batch_stamp")
+    for records in landed[1:]:
+        runs = runs.unionByName(records.select("batch_stamp"))
+    attempts = gold.spark.createDataFrame(
+        rows, "publication_id long, table_name string, started_at timestamp, replaced_at timestamp")
+    stamps = runs.agg(F.sort_array(F.collect_set("batch_stamp")).alias("batch_stamps"))
+    (attempts.crossJoin(F.broadcast(stamps)).coalesce(1)
+     .write.mode("append").parquet(gold.path("mart_publications")))
+
+
+def check_and_publish(gold: TableStore, staged: dict[str, DataFrame], stored: dict[str, DataFrame],
+                      warehouse, *landed: DataFrame) -> RefreshResult:
+    """Run the nineteen checks, store their report, and publish only when all of them pass.
 
     The report is stored next to the marts whatever the outcome; callers that must stop a
     failed run call ``quality.enforce`` on it.
     """
-    listings = stage_listings(listing_records).persist(StorageLevel.MEMORY_AND_DISK)
-    indicators = stage_indicators(observation_records)
-    try:
-        stored = store_marts(gold, build_marts(listings, indicators))
-        staged = {"stg_listings": listings, "stg_economic_indicators": indicators}
-        report = gold.replace(REPORT_TABLE,
-                              full_report(spark, staged, stored, stored["gold_market_overview"]))
-    finally:
-        listings.unpersist()
-    passed = quality.gate_passed(report)
-    if passed and warehouse is not None:
-        publish(warehouse, stored)
-    return RefreshResult(report=report, marts=stored, published=passed and warehouse is not None)
+    started = datetime.now(timezone.utc)
+    report = gold.replace(REPORT_TABLE, full_report(gold.spark, staged, stored,
+                                                    stored["gold_market_overview"]))
+    published = quality.gate_passed(report) and warehouse is not None
+    replaced = publish(warehouse, stored) if published else {}
+    if warehouse is not None:
+        log_publications(gold, started, replaced, *landed)
+    return RefreshResult(report=report, marts=stored, published=published)
+
+
+def refresh_marts(spark: SparkSession, listing_records: DataFrame, observation_records: DataFrame,
+                  gold: TableStore, warehouse=None, inputs: str | None = None) -> RefreshResult:
+    """Rebuild and store the marts, run the checks, publish only when all of them pass."""
+    staged, stored = rebuild_marts(gold, stage_listings(listing_records),
+                                   stage_indicators(observation_records), inputs)
+    return check_and_publish(gold, staged, stored, warehouse, listing_records, observation_records)
 
 
 def served_row_counts(warehouse, names) -> DataFrame:

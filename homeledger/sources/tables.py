@@ -17,6 +17,7 @@ TOPIC_MESSAGES = "topic_messages"
 OFFSET_COMMITS = "offset_commits"
 OBSERVATION_RECORDS = "observation_records"
 SERIES_RESPONSES = "series_responses"
+MART_PUBLICATIONS = "mart_publications"
 
 TOPIC_SCHEMA = T.StructType([
     T.StructField("topic_partition", T.IntegerType()),
@@ -49,10 +50,16 @@ SCHEMAS = {
         T.StructField("response_id", T.LongType()), T.StructField("series_id", T.StringType()),
         T.StructField("requested_at", T.TimestampType()),
         T.StructField("status_code", T.IntegerType()), T.StructField("body", T.StringType())]),
+    MART_PUBLICATIONS: T.StructType([
+        T.StructField("publication_id", T.LongType()), T.StructField("table_name", T.StringType()),
+        T.StructField("started_at", T.TimestampType()),
+        T.StructField("replaced_at", T.TimestampType()),
+        T.StructField("batch_stamps", T.ArrayType(T.StringType()))]),
 }
 
 # Feeds that may be absent: a missing one reads as an empty table instead of failing the job.
-OPTIONAL = {OBSERVATION_RECORDS, SERIES_RESPONSES, LISTING_CSV, OFFSET_COMMITS}
+OPTIONAL = {OBSERVATION_RECORDS, SERIES_RESPONSES, LISTING_CSV, OFFSET_COMMITS,
+            MART_PUBLICATIONS}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -90,6 +97,11 @@ def series_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SERIES_RESPONSES)
 
 
+def mart_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of attempts to replace served marts."""
+    return read_table(spark, data_dir, MART_PUBLICATIONS)
+
+
 def listing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings file as a text table (one row per data line, fields by header name)."""
     return read_table(spark, data_dir, LISTING_CSV)

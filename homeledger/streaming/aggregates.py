@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homeledger.operators.indicators import latest_per_series
+from homeledger.operators.marts import gold_market_overview
 from homeledger.operators.messages import FEED_INDICATOR, FEED_LISTING, route_messages
-from homeledger.operators.partials import gold_market_overview as overview_from_partials
 from homeledger.operators.partials import listing_partials, merge_partials
 from homeledger.operators.staging import stage_indicators, stage_listings
 from homeledger.session import path_exists
@@ -105,4 +105,4 @@ def merged_overview(spark: SparkSession, root: str) -> DataFrame:
                                 T._parse_datatype_string(_PARTIAL_SCHEMA)).drop("batch_id")
     latest = read_result(spark, f"{root}/{LATEST}",
                          T._parse_datatype_string(_LATEST_SCHEMA)).drop("batch_id")
-    return overview_from_partials(merge_partials(listing_parts), latest)
+    return gold_market_overview(merge_partials(listing_parts), latest)

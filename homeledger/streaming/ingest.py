@@ -10,6 +10,7 @@ in ``feed=rejected`` with their raw bytes and reason (the quarantine).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from homeledger.operators.messages import (BRONZE_COLUMNS, FEED_REJECTED, ROUTED
                                            route_messages)
 from homeledger.session import path_exists
 
-BATCH_STAMP_FORMAT = "yyyyMMdd_HHmmss"
+BATCH_STAMP_FORMAT = "%Y%m%d_%H%M%S"
 
 
 @dataclass
@@ -43,13 +44,13 @@ class IngestPaths:
 
 def bronze_stream(messages: DataFrame) -> DataFrame:
     """Routed messages in the stored bronze layout: the routed columns, plus the landing run's
-    ``batch_stamp``, the publish time, and for rejected rows the raw value and the reason."""
+    ``batch_stamp`` (when it started, the same for all its micro-batches), the publish time, and for rejected rows the raw value and the reason."""
     routed = route_messages(messages, keep=("topic_partition", "message_offset", "published_at",
                                             "message_value"))
     rejected = F.col("feed") == F.lit(FEED_REJECTED)
     return routed.select(
         *BRONZE_COLUMNS,
-        F.date_format(F.current_timestamp(), BATCH_STAMP_FORMAT).alias("batch_stamp"),
+        F.lit(datetime.now(timezone.utc).strftime(BATCH_STAMP_FORMAT)).alias("batch_stamp"),
         "published_at",
         F.when(rejected, F.col("message_value")).alias("raw_value"),
         F.when(rejected, F.col("reason")).alias("reject_reason"))

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("listing_records", "listing_csv", "topic_messages", "offset_commits",
-          "observation_records", "series_responses")
+          "observation_records", "series_responses", "mart_publications")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -32,6 +32,8 @@ def _norm(v):
         return ("b", bytes(v))
     if isinstance(v, dict):
         return ("m", tuple(sorted((k, _norm(x)) for k, x in v.items())))
+    if isinstance(v, list):
+        return ("l", tuple(v))
     if isinstance(v, int) and not isinstance(v, bool):
         return ("f", float(v))
     return ("v", v)

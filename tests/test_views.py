@@ -21,6 +21,8 @@ CASES = [
     ("state_segment_matrix", affordability_sql.STATE_SEGMENT_MATRIX_SQL, False),
     ("state_price_trend", trends_sql.STATE_PRICE_TREND_SQL, False),
     ("indicator_history", trends_sql.INDICATOR_HISTORY_SQL, False),
+    ("property_price_history", trends_sql.PROPERTY_PRICE_HISTORY_SQL, False),
+    ("served_freshness", audits_sql.SERVED_FRESHNESS_SQL, False),
     ("listing_field_completeness", trends_sql.LISTING_FIELD_COMPLETENESS_SQL, False),
 ] + [(name, sql, True) for name, sql in CARD_SQL.items()]
 
@@ -38,3 +40,14 @@ ODD_CASES = [c for c in CASES if not c[0].startswith("card_")]
 def test_odd_rows_match_reference_sql(spark, name, sql, ordered):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same_rows(getattr(jobs, name)(spark, odd), duck(odd), sql, ordered)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_affordability_history(spark, folder):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    history = jobs.affordability_history(spark, data).cache()
+    assert_same_rows(history.select("batch_stamp", "state", "avg_price", "current_mortgage_rate"),
+                     duck(data), trends_sql.AFFORDABILITY_HISTORY_SQL)
+    newest = history.agg({"batch_stamp": "max"}).first()[0]
+    now = history.where(history["batch_stamp"] == newest).drop("batch_stamp")
+    assert sorted(now.collect()) == sorted(jobs.gold_affordability(spark, data).collect())
