@@ -408,10 +408,12 @@ def price_model(spark, data_dir):
     The fit's figures (training rows, R squared and RMSE of log price) are stored in
     ``gold.price_model_metrics`` so the model's quality can be followed from run to run."""
     records = tables.listing_records(spark, data_dir)
-    typed = records.select(
+    # every step of the fit reads these rows, so their text is parsed once
+    typed = gold_store(spark).replace("price_model_listings", records.select(
         "city", "state", "zip_code", parse_decimal("price").alias("price"),
         parse_bedrooms("bed").alias("bedrooms"), parse_decimal("bath").alias("bathrooms"),
-        parse_decimal("house_size").alias("sqft"), parse_decimal("acre_lot").alias("acre_lot"))
+        parse_decimal("house_size").alias("sqft"), parse_decimal("acre_lot").alias("acre_lot")),
+        "Typed listings that the price model was fitted on or estimates.")
     model = _price_model.fit(typed.where(F.col("price").isNotNull()))
     metrics = _price_model.fit_metrics(model)
     gold_store(spark).replace("price_model_metrics", spark.createDataFrame([metrics]),

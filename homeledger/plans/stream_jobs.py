@@ -39,7 +39,7 @@ def _kafka(spark: SparkSession) -> tuple[str, str] | None:
     return (servers, topic) if servers and topic else None
 
 
-def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+def topic_stream(spark: SparkSession, data_dir: str, max_bytes_per_trigger: int | None = None
                  ) -> DataFrame:
     """The message topic as a stream: Kafka when the session names a broker and topic
     (``spark.homeledger.kafka.bootstrapServers``, ``spark.homeledger.kafka.topic``), otherwise
@@ -47,7 +47,8 @@ def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     kafka = _kafka(spark)
     if kafka:
         return read_kafka_stream(spark, *kafka)
-    return read_topic_stream(spark, _topic(data_dir), max_files_per_trigger)
+    return read_topic_stream(spark, _topic(data_dir),
+                             max_bytes_per_trigger=max_bytes_per_trigger)
 
 
 def _source_tag(spark: SparkSession, data_dir: str) -> str:
@@ -67,12 +68,16 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_bronze(spark, paths)
 
 
-def continuous_ingest(spark: SparkSession, data_dir: str, interval: str = "1 second") -> DataFrame:
-    """Ingest in periodic micro-batches until the available input is read; resumable."""
+def continuous_ingest(spark: SparkSession, data_dir: str, interval: str = "1 second",
+                      batch_bytes: int = 64 << 30) -> DataFrame:
+    """Ingest in periodic micro-batches until the available input is read; resumable.
+
+    A micro-batch takes topic files up to ``batch_bytes``, so a backlog is read at the rate of the
+    cluster and not of its number of files.
+    """
     paths = ingest.IngestPaths(_state_dir(spark, "continuous_ingest",
                                           _source_tag(spark, data_dir)))
-    reports = ingest.run_continuous(topic_stream(spark, data_dir, max_files_per_trigger=1000), paths,
-                                    interval)
+    reports = ingest.run_continuous(topic_stream(spark, data_dir, batch_bytes), paths, interval)
     if reports:
         spark.createDataFrame(reports).write.mode("append").parquet(f"{paths.root}/batch_feed_counts")
     return ingest.read_bronze(spark, paths).select("topic_partition", "message_offset", "feed")

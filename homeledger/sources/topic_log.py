@@ -4,9 +4,9 @@ With a broker, ``publish_kafka`` writes the values and the broker assigns offset
 transport a topic is Parquet files (existing base files plus appended segment folders) and
 appending must assign each partition's offsets itself, gap-free and continuing from the
 partition's end.  It does so without funnelling rows through one task: the values are first
-written once to a staging folder so that every later scan splits them identically; each Spark
-task's rows go to one topic partition, numbered by their position inside the task; a small
-per-task count table (one row per task) gives each task its starting offset.
+written to a staging folder, where file name and row position name every row for good; the rows of
+a file are dealt to the topic partitions in turn, and a small table (one row per file and topic
+partition) says at which offset each file's share starts.
 """
 
 from __future__ import annotations
@@ -19,11 +19,6 @@ from pyspark.sql import functions as F
 from homeledger.session import path_exists
 from homeledger.sources.tables import TOPIC_SCHEMA
 
-# Row positions inside a Spark task occupy the low 33 bits of monotonically_increasing_id.
-_ROW_BITS = 33
-# Per-task offset tables up to this many rows are broadcast.
-MAX_BROADCAST_TASKS = 200_000
-
 
 def publish_kafka(values: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Write unkeyed values (a ``message_value`` column) to a Kafka topic."""
@@ -70,25 +65,23 @@ class FileTopic:
         """Append ``message_value`` rows as one new segment; return the written messages."""
         run = uuid.uuid4().hex
         staging = f"{self.root}/staging/{run}"
-        values.select("message_value").write.parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        task = F.spark_partition_id()
-        numbered = staged.select(
-            "message_value", task.alias("_task"),
-            (F.monotonically_increasing_id()
-             - F.shiftleft(task.cast("long"), _ROW_BITS)).alias("_pos"),
-            F.pmod(task, F.lit(self.partitions)).alias("topic_partition"))
-        per_task = numbered.groupBy("_task", "topic_partition").agg(F.count(F.lit(1)).alias("_n"))
-        before = Window.partitionBy("topic_partition").orderBy("_task").rowsBetween(
+        values.select("message_value").write.parquet(f"{staging}/values")
+        row = F.col("_metadata.row_index")
+        numbered = self.spark.read.parquet(f"{staging}/values").select(
+            "message_value", F.col("_metadata.file_name").alias("_file"),
+            F.floor(row / self.partitions).alias("_pos"),
+            (row % self.partitions).cast("int").alias("topic_partition"))
+        per_file = numbered.groupBy("_file", "topic_partition").agg(F.count(F.lit(1)).alias("_n"))
+        before = Window.partitionBy("topic_partition").orderBy("_file").rowsBetween(
             Window.unboundedPreceding, -1)
-        firsts = (per_task.join(self.ends(), "topic_partition")
-                  .select("_task", "topic_partition",
-                          (F.col("_end") + F.coalesce(F.sum("_n").over(before), F.lit(0)))
-                          .alias("_first")))
-        if staged.rdd.getNumPartitions() <= MAX_BROADCAST_TASKS:
-            firsts = F.broadcast(firsts)
+        (per_file.join(self.ends(), "topic_partition")
+         .select("_file", "topic_partition",
+                 (F.col("_end") + F.coalesce(F.sum("_n").over(before), F.lit(0))).alias("_first"))
+         .write.parquet(f"{staging}/firsts"))
+        # stored, its size is known when the join is planned
+        firsts = self.spark.read.parquet(f"{staging}/firsts")
         published = F.current_timestamp()
-        segment = (numbered.join(firsts, ["_task", "topic_partition"])
+        segment = (numbered.join(firsts, ["_file", "topic_partition"])
                    .select("topic_partition",
                            (F.col("_first") + F.col("_pos")).alias("message_offset"),
                            published.alias("published_at"),

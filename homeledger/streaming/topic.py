@@ -24,12 +24,17 @@ def file_stream_path(spark: SparkSession, path: str) -> str:
     return f"{folder}/[{name[0]}]{name[1:]}"
 
 
-def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
-                      ) -> DataFrame:
-    """The file-transport topic as a stream, from its earliest file."""
+def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """The file-transport topic as a stream, from its earliest file.
+
+    Micro-batches can be limited by files or by bytes, not by both.
+    """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(file_stream_path(spark, path))
 
 
