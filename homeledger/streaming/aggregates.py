@@ -4,12 +4,14 @@ Per-feed counts, the newest value of each indicator series and per-state listing
 Spark stateful aggregations: the state store keeps one row per group and each micro-batch
 publishes the complete (small) result table.  The national overview needs exact distinct counts
 and an exact median, which a streaming aggregation cannot keep, so each micro-batch writes its
-own mergeable partials (idempotently, keyed by batch id) and the overview is merged from the
-partials whenever it is read, with the same code that builds the marts incrementally.
+own mergeable partials (idempotently, keyed by batch id).  Reading the overview merges the batches
+since the last reading into one stored table, with the code that builds the marts incrementally.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,7 +21,7 @@ from homeledger.operators.marts import gold_market_overview
 from homeledger.operators.messages import FEED_INDICATOR, FEED_LISTING, route_messages
 from homeledger.operators.partials import listing_partials, merge_partials
 from homeledger.operators.staging import stage_indicators, stage_listings
-from homeledger.session import path_exists
+from homeledger.session import folder_names, path_exists, read_text, write_text
 
 
 def routed_stream(messages: DataFrame) -> DataFrame:
@@ -97,12 +99,38 @@ _PARTIAL_SCHEMA = ("state string, city string, price double, bedrooms int, n lon
 _LATEST_SCHEMA = "series_id string, observation_date date, indicator_value double"
 
 
+def merge_batches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Listing partials and the newest point per series over all batches, each as a stored table.
+
+    Only batches after those merged before are read, together with the last merged tables, so the
+    cost of a call does not grow with the life of the stream.  Call it while the stream is stopped:
+    all its batches are complete then.  A pointer written last names the newest merged tables.
+    """
+    pointer = f"{root}/_merged"
+    current = read_text(spark, pointer)
+    last = int(current.partition("-")[0]) if current else -1
+    batches = [int(name.partition("=")[2]) for name in folder_names(spark, f"{root}/{LATEST}")]
+    new = sorted(batch for batch in batches if batch > last)
+
+    def parts(kind: str, schema: str) -> DataFrame:
+        paths = [f"{root}/{kind}/batch_id={batch}" for batch in new]
+        if current:
+            paths.append(f"{root}/merged/{current}/{kind}")
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    if new:
+        merged = f"{new[-1]}-{uuid.uuid4().hex[:8]}"
+        merge_partials(parts(PARTIALS, _PARTIAL_SCHEMA)).write.parquet(f"{root}/merged/{merged}/{PARTIALS}")
+        latest_per_series(parts(LATEST, _LATEST_SCHEMA)).write.parquet(f"{root}/merged/{merged}/{LATEST}")
+        write_text(spark, pointer, merged)
+        current, new = merged, []
+    return parts(PARTIALS, _PARTIAL_SCHEMA), parts(LATEST, _LATEST_SCHEMA)
+
+
 def merged_overview(spark: SparkSession, root: str) -> DataFrame:
-    """The national overview row from all committed batch partials: the partials are summed by
-    key and the newest points per batch stand in for the staged indicators (the newest of the
-    newest is the newest), so the rules are those of the batch mart."""
-    listing_parts = read_result(spark, f"{root}/{PARTIALS}",
-                                T._parse_datatype_string(_PARTIAL_SCHEMA)).drop("batch_id")
-    latest = read_result(spark, f"{root}/{LATEST}",
-                         T._parse_datatype_string(_LATEST_SCHEMA)).drop("batch_id")
-    return gold_market_overview(merge_partials(listing_parts), latest)
+    """The national overview row from the partials of all batches.
+
+    The newest points per batch stand in for the staged indicators (the newest of the newest is the
+    newest), so the rules are those of the batch mart.
+    """
+    return gold_market_overview(*merge_batches(spark, root))

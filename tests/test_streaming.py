@@ -11,7 +11,7 @@ from homeledger.operators.messages import bronze_rows, feed_counts, route_messag
 from homeledger.operators.staging import stage_indicators, stage_listings
 from homeledger.plans import stream_jobs
 from homeledger.sources import tables
-from homeledger.streaming import ingest
+from homeledger.streaming import aggregates, ingest
 from homeledger.streaming.topic import read_topic_stream
 
 
@@ -96,6 +96,23 @@ def test_stream_overview_equals_batch_overview(spark, folder, batch_routed):
     assert got == want
 
 
+def test_overview_merges_only_new_batches(spark, small_dir, scratch_dir):
+    routed = route_messages(tables.topic_messages(spark, small_dir)).persist()
+    listings = stage_listings(routed.where("feed = 'listing'"))
+    indicators = stage_indicators(routed.where("feed = 'indicator'"))
+    assert aggregates.merged_overview(spark, scratch_dir).first().total_listings == 0
+    third = F.pmod("message_offset", F.lit(3))
+    for batch_id in range(3):
+        aggregates.write_overview_partials(routed.where(third == batch_id), batch_id, scratch_dir)
+        if batch_id != 1:
+            got = aggregates.merged_overview(spark, scratch_dir)
+    assert [tuple(r) for r in got.collect()] == [
+        tuple(r) for r in marts.gold_market_overview(listings, indicators).collect()]
+    # a call without new batches reads the merged tables alone
+    partials, _ = aggregates.merge_batches(spark, scratch_dir)
+    assert all("/merged/2-" in name for name in partials.inputFiles())
+
+
 def test_continuous_ingest_reports_per_batch_counts(spark, small_dir):
     rows = stream_jobs.continuous_ingest(spark, small_dir).collect()
     paths = ingest.IngestPaths(stream_jobs._state_dir(spark, "continuous_ingest",
