@@ -71,7 +71,8 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     lengths = np.array([len(t) for t in texts], np.int64)
     strings = np.maximum(lengths - LENGTH + 1, 0)
     if not strings.sum():
-        return (np.zeros(0, np.int64),) * 5
+        none, hashed = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return none, hashed, hashed, none, none
     hashes = _Hashes(data)
     low = hashes.of_all(GRAM)
     keys = low.copy()

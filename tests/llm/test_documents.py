@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -87,6 +88,15 @@ def test_repeated_strings_are_cut(docs, rows, monkeypatch):
     assert cut.columns == docs.columns and cut.count() == len(rows)
 
 
+def test_repeats_are_found_beside_a_long_text(spark):
+    draw = random.Random(5)
+    long, passage = ("".join(draw.choices("abcdefgh", k=k)) for k in (1_100_000, 300))
+    first = spark.createDataFrame([(1, long + passage), (2, "short")], "doc_id long, text string")
+    second = spark.createDataFrame([(3, f"{passage} end")], "doc_id long, text string")
+    docs = first.coalesce(1).union(second.repartition(2))  # not in one batch with the long text
+    assert {r.doc_id: r.n_removed for r in repeats.repeat_report(docs).collect()} == {1: 300, 2: 0, 3: 300}
+
+
 def test_maximal_repeats_have_all_occurrences():
     shared = "".join(chr(97 + i * i % 23) for i in range(230)).encode()
     segments = [b"x" + shared + b"1", b"y" + shared + b"2", b"z" + shared[:210] + b"3"]
