@@ -23,8 +23,8 @@ def interleaved_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's tokens placed in training sequences of at most 1,024."""
-    return packing.pack_documents(_documents(spark, folder))
+    """Where every document's tokens stand in training sequences of at most 1,024."""
+    return packing.packing_report(_documents(spark, folder))
 
 
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,8 @@ from homeledger.llm.ranking import add_rank, bucket_count
 from homeledger.llm.storage import stored
 from homeledger.session import ship_package
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
+PLACES = "sequence_id long, offset long"
 
 
 def token_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2,
@@ -24,7 +25,7 @@ def token_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2,
     """Encode each whole text, end it with ``end_id`` and cut it into pieces.
 
     Only documents longer than ``capacity`` are cut: all pieces are full but perhaps the first.
-    Returns ``doc_id, piece, start, length, ids_crc32``.
+    Returns ``doc_id, piece, start, length, ids``.
     """
     content = read_vocabulary(vocabulary)
 
@@ -32,23 +33,21 @@ def token_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2,
         encode = encoder(content)
         for batch in (part for whole in batches for part in portions(whole, "text")):
             ids, ends = encode(batch.column("text").to_pylist())
-            ids = ids.astype("<u4")
-            last = np.array([end_id], "<u4").tobytes()
-            rows, begin = [], 0
-            for doc_id, end in zip(batch.column("doc_id").to_pylist(), ends.tolist(), strict=True):
-                own, begin = memoryview(ids[begin:end].tobytes() + last).toreadonly(), end
-                n = len(own) // 4
-                stops = range((n - 1) % capacity + 1, n + 1, capacity)
+            ids = np.insert(ids, ends, end_id)
+            sizes = np.diff(ends, prepend=0) + 1
+            rows = []
+            for doc_id, n in zip(batch.column("doc_id").to_pylist(), sizes.tolist(), strict=True):
                 start = 0
-                for piece, stop in enumerate(stops):
-                    rows.append((doc_id, piece, start, stop - start,
-                                 zlib.crc32(own[4 * start:4 * stop])))
+                for piece, stop in enumerate(range((n - 1) % capacity + 1, n + 1, capacity)):
+                    rows.append((doc_id, piece, start, stop - start))
                     start = stop
-            columns = list(zip(*rows, strict=True)) or [[]] * 5
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+            columns = list(zip(*rows, strict=True)) or [[]] * 4
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+            stops = np.cumsum([0, *columns[3]])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                names=["doc_id", "piece", "start", "length", "ids_crc32"])
+                [*(pa.array(c, t) for c, t in zip(columns, types, strict=True)),
+                 pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(ids, pa.int32()))],
+                names=["doc_id", "piece", "start", "length", "ids"])
 
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
@@ -98,7 +97,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     The histogram of lengths, at most ``capacity`` numbers, is planned by ``plan_best_fit``.  Every
     piece is ranked among those of its length and takes the planned place of its rank.
     """
-    pieces = stored(pieces.withColumn("order", F.xxhash64("doc_id", "piece", "ids_crc32")), "pieces")
+    pieces = stored(pieces.withColumn("order", F.xxhash64("doc_id", "piece", "ids")), "pieces")
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     plan = plan_best_fit(counts, capacity)
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
@@ -116,24 +115,43 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
                 row[own] = starts[k] + np.searchsorted(own_ranks, rank[own], "right") - 1
             _, first_rank, each, first, offset = plan[row].T
             nth = rank - first_rank
-            kept = batch.select(["doc_id", "piece", "start", "length", "ids_crc32"])
+            kept = batch.select(["doc_id", "piece", "start", "length", "ids"])
             yield pa.RecordBatch.from_arrays(
                 [*kept.columns, pa.array(first + nth // each),
                  pa.array(offset + nth % each * length)],
                 names=[*kept.schema.names, "sequence_id", "offset"])
 
-    rows = sum(counts.values())
-    ranked = add_rank(pieces, "length", "order", ["doc_id", "piece", "ids_crc32"],
-                      bucket_count(rows))
-    return ranked.mapInArrow(place, PIECES + ", sequence_id long, offset long")
+    rows, tokens = sum(counts.values()), sum(length * n for length, n in counts.items())
+    ranked = add_rank(pieces, "length", "order", ["doc_id", "piece", "ids"],
+                      bucket_count(max(rows, tokens // 64)))  # long pieces in smaller buckets
+    return ranked.mapInArrow(place, f"{PIECES}, {PLACES}")
 
 
 def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 2,
                    vocabulary: str | None = None) -> DataFrame:
     """Pack whole documents into as few sequences of at most ``capacity`` tokens as best fit can.
 
-    Returns one row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.  A
-    missing or empty text is a piece that holds only the end id.  A missing ``doc_id`` stays
-    missing.  Repeated rows are packed each.  Other columns are ignored.
+    Returns one row per piece: ``doc_id, piece, start, length, ids, sequence_id, offset``.  The
+    ``ids`` of a sequence's pieces, joined by ``offset``, are the sequence.  A missing or empty text
+    is a piece that holds only the end id.  A missing ``doc_id`` stays missing.  Repeated rows are
+    packed each.  Other columns are ignored.
     """
     return pack(token_pieces(docs, capacity, end_id, vocabulary), capacity)
+
+
+def packing_report(docs: DataFrame, capacity: int = 1024) -> DataFrame:
+    """What ``pack_documents`` returns, with ``ids_crc32`` instead of the ids.
+
+    The checksum is taken over 32-bit ids, lowest byte first.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids").flatten().to_numpy(zero_copy_only=False).astype("<u4")
+            stops = np.cumsum(batch.column("length").to_numpy()).tolist()
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip([0, *stops], stops)]
+            at = batch.schema.get_field_index("ids")
+            yield batch.set_column(at, "ids_crc32", pa.array(sums, pa.int64()))
+
+    return pack_documents(docs, capacity).mapInArrow(
+        run, f"{PIECES.replace('ids array<int>', 'ids_crc32 long')}, {PLACES}")

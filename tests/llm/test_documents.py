@@ -131,15 +131,18 @@ def test_near_copies(docs, rows):
 
 def test_packing_places_every_token_once(docs, rows, encode):
     found = packing.pack_documents(docs, capacity=64).collect()
-    expected = Counter()
+    expected, tokens = Counter(), Counter()
     for row in rows:
         ids = np.array([*encode(row[1]), 2], "<u4")
         start = 0
         for piece, stop in enumerate(range((len(ids) - 1) % 64 + 1, len(ids) + 1, 64)):
             part = ids[start:stop]
             expected[row[0], piece, start, len(part), zlib.crc32(part.tobytes())] += 1
+            tokens[row[0], piece, start, len(part), tuple(part.tolist())] += 1
             start = stop
-    assert Counter(tuple(r)[:5] for r in found) == expected
+    assert Counter((*r[:4], tuple(r.ids)) for r in found) == tokens
+    report = packing.packing_report(docs, capacity=64).collect()
+    assert Counter(tuple(r)[:5] for r in report) == expected
     sequences = defaultdict(list)
     for r in found:
         sequences[r.sequence_id].append((r.offset, r.length))
@@ -191,6 +194,6 @@ def test_quality_without_labels(spark, docs, rows):
 @pytest.mark.parametrize("run", [
     copies.copy_groups, copies.drop_copies, shards.interleave_sources, repeats.repeat_report,
     repeats.without_repeats, ngrams.near_copies, ngrams.drop_near_copies, packing.pack_documents,
-    token_files.token_file_report, pieces.piece_ids])
+    packing.packing_report, token_files.token_file_report, pieces.piece_ids])
 def test_empty_tables_give_empty_results(empty, run):
     assert run(empty).count() == 0
