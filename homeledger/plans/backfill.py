@@ -24,16 +24,17 @@ LOADS_SCHEMA = "batch_stamp string, load string"
 
 
 def load_listings_file(spark: SparkSession, file: str, bronze: str,
-                       batch_stamp: str | None = None) -> DataFrame:
+                       batch_stamp: str | None = None, multi_line: bool = True) -> DataFrame:
     """Land a listings CSV (a file or a folder of files) below ``bronze``; the rows landed.
 
     Fields are found by header name and keep their text, line breaks included; missing-value tokens
-    become NULL.  All rows carry ``batch_stamp``, by default the time of the call.  Spark reads a
-    file with line breaks in its fields in one task, so deliver large listings in several files.
+    become NULL.  All rows carry ``batch_stamp``, by default the time of the call.  With
+    ``multi_line`` Spark reads each file in one task; turn it off for a large file whose fields hold
+    no line breaks, so that many tasks share it.
     """
     stamp = batch_stamp or datetime.now(timezone.utc).strftime(BATCH_STAMP_FORMAT)
     load = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    raw = read_listings_csv(spark, file, missing_ok=False, multi_line=True)
+    raw = read_listings_csv(spark, file, missing_ok=False, multi_line=multi_line)
     target = f"{bronze}/rows/load={load}"
     (listing_text(raw, LISTING_RECORD_FIELDS)
      .select(F.lit(stamp).alias("batch_stamp"), *LISTING_RECORD_FIELDS).write.parquet(target))

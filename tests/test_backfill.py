@@ -53,6 +53,19 @@ def test_a_run_loaded_again_is_replaced_and_others_stay(spark, scratch_dir, file
     assert first.count() == 4
 
 
+def test_a_file_without_line_breaks_in_fields_is_split(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "plain.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write("state,price\n" + "".join(f"Ohio,{n}\n" for n in range(1_000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        landed = load_listings_file(spark, path, f"{scratch_dir}/bronze", multi_line=False)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(landed.inputFiles()) > 1
+    assert sorted(int(r.price) for r in landed.collect()) == list(range(1_000))
+
+
 def test_a_missing_file_is_an_error(spark, scratch_dir):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         load_listings_file(spark, f"{scratch_dir}/none.csv", f"{scratch_dir}/bronze")
