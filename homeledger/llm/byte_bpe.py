@@ -5,9 +5,9 @@ from __future__ import annotations
 import functools
 import json
 import os
+from collections.abc import Callable
 
-from homeledger.llm.chunks import ChunkEncoder
-
+import numpy as np
 
 # How the vocabulary's texts are split before merging: contractions, words, numbers, other signs,
 # white space.
@@ -24,12 +24,8 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-def _ends_in_space(chunk: str) -> bool:
-    return not chunk or chunk[-1].isspace()
-
-
-def _ranks(vocabulary: str) -> dict[bytes, int]:
-    """The vocabulary's tokens as bytes.
+def token_bytes(vocabulary: str) -> dict[bytes, int]:
+    """The vocabulary's tokens as bytes, without the special ones.
 
     Files of this kind write each byte as a character: printable Latin-1 ones as themselves, the
     others as the characters from 256 on, in order.
@@ -38,19 +34,31 @@ def _ranks(vocabulary: str) -> dict[bytes, int]:
     hidden = [b for b in range(256) if b not in shown]
     byte_of = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
     tokens = json.loads(vocabulary)["model"]["vocab"]
-    return {bytes(byte_of[c] for c in token): i for token, i in tokens.items()
-            if all(c in byte_of for c in token) and not token.startswith("<|")}
+    special = special_tokens(vocabulary)
+    return {bytes(byte_of[c] for c in token): i for token, i in tokens.items() if token not in special}
+
+
+def special_tokens(vocabulary: str) -> dict[str, int]:
+    return {t["content"]: t["id"] for t in json.loads(vocabulary)["added_tokens"] if t["special"]}
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(vocabulary: str) -> ChunkEncoder:
-    """The encoder of this vocabulary, kept by a worker process from task to task.
+def encoder(vocabulary: str, special: bool = True
+            ) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """A function that gives the ids of all texts in a row, and where those of each text end.
 
-    It gives the ids that the ``tokenizers`` library gives without special tokens; their names in a
-    text are ordinary text.  New chunks go through ``tiktoken``, which merges short texts faster.
+    The ids are those of the ``tokenizers`` library with ``add_special_tokens=False``: the name of a
+    special token in a text becomes that token.  With ``special=False`` it is ordinary text.  A
+    worker process keeps the encoder from task to task.
     """
     import tiktoken
 
-    encoding = tiktoken.Encoding("byte-bpe", pat_str=WORDS, mergeable_ranks=_ranks(vocabulary),
-                                 special_tokens={})
-    return ChunkEncoder(lambda chunks: map(encoding.encode_ordinary, chunks), _ends_in_space)
+    encoding = tiktoken.Encoding("byte-bpe", pat_str=WORDS, mergeable_ranks=token_bytes(vocabulary),
+                                 special_tokens=special_tokens(vocabulary))
+    how = {"allowed_special": "all"} if special else {"disallowed_special": ()}
+
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [np.zeros(0, np.uint32), *(encoding.encode_to_numpy(text, **how) for text in texts)]
+        return np.concatenate(found).astype(np.int32), np.cumsum([len(x) for x in found[1:]], dtype=np.int64)
+
+    return encode

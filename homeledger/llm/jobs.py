@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homeledger.llm import (copies, neighbours, ngrams, packing, pieces, quality,
-                            repeats, shards, token_files)
+from homeledger.llm import (alignment, copies, neighbours, ngrams, packing, pieces, products,
+                            quality, repeats, shards, token_files, vector_codes)
+from homeledger.llm.vectors import whole_numbers
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +57,20 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def coded_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus written as range-coded token ids, described as read back from the files."""
     return token_files.token_file_report(_documents(spark, folder))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in four bytes, with what the compression loses."""
+    return vector_codes.compression_report(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def highest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every fiftieth id."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select(
+        "vec_id", whole_numbers("embedding", 256).alias("vector"))
+    return products.top_products(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How far two tokenizers cut every document at the same places."""
+    return alignment.alignment_report(_documents(spark, folder))

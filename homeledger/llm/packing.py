@@ -16,16 +16,18 @@ from homeledger.llm.ranking import add_rank, bucket_count
 from homeledger.llm.storage import stored
 from homeledger.session import ship_package
 
-PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
+PIECES = "doc_id long, piece int, start long, length long"
+TOKENS = {False: "ids array<int>", True: "ids_crc32 long"}
 PLACES = "sequence_id long, offset long"
 
 
 def token_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2,
-                 vocabulary: str | None = None) -> DataFrame:
+                 vocabulary: str | None = None, digest: bool = False) -> DataFrame:
     """Encode each whole text, end it with ``end_id`` and cut it into pieces.
 
     Only documents longer than ``capacity`` are cut: all pieces are full but perhaps the first.
-    Returns ``doc_id, piece, start, length, ids``.
+    Returns ``doc_id, piece, start, length, ids``, or ``ids_crc32`` instead of the ids: their checksum
+    as 32-bit numbers, lowest byte first.
     """
     content = read_vocabulary(vocabulary)
 
@@ -44,15 +46,19 @@ def token_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2,
             columns = list(zip(*rows, strict=True)) or [[]] * 4
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64()]
             stops = np.cumsum([0, *columns[3]])
+            if digest:
+                data, ends = memoryview(ids.astype("<u4").tobytes()), (4 * stops).tolist()
+                tokens = pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+            else:
+                tokens = pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, t) for c, t in zip(columns, types, strict=True)),
-                 pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(ids, pa.int32()))],
-                names=["doc_id", "piece", "start", "length", "ids"])
+                [*(pa.array(c, t) for c, t in zip(columns, types, strict=True)), tokens],
+                names=["doc_id", "piece", "start", "length", TOKENS[digest].split()[0]])
 
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(cut, PIECES)
+    return texts.mapInArrow(cut, f"{PIECES}, {TOKENS[digest]}")
 
 
 def plan_best_fit(counts: dict[int, int], capacity: int) -> np.ndarray:
@@ -92,12 +98,13 @@ def plan_best_fit(counts: dict[int, int], capacity: int) -> np.ndarray:
 
 
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces of ``length`` 1 to ``capacity``.
+    """Add ``sequence_id`` and ``offset`` to the ``token_pieces`` of ``length`` 1 to ``capacity``.
 
     The histogram of lengths, at most ``capacity`` numbers, is planned by ``plan_best_fit``.  Every
     piece is ranked among those of its length and takes the planned place of its rank.
     """
-    pieces = stored(pieces.withColumn("order", F.xxhash64("doc_id", "piece", "ids")), "pieces")
+    columns, schema = pieces.columns, f"{PIECES}, {TOKENS['ids_crc32' in pieces.columns]}, {PLACES}"
+    pieces = stored(pieces.withColumn("order", F.xxhash64("doc_id", "piece", columns[-1])), "pieces")
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     plan = plan_best_fit(counts, capacity)
     plan = plan[np.lexsort((plan[:, 1], plan[:, 0]))]
@@ -115,16 +122,16 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
                 row[own] = starts[k] + np.searchsorted(own_ranks, rank[own], "right") - 1
             _, first_rank, each, first, offset = plan[row].T
             nth = rank - first_rank
-            kept = batch.select(["doc_id", "piece", "start", "length", "ids"])
+            kept = batch.select(columns)
             yield pa.RecordBatch.from_arrays(
                 [*kept.columns, pa.array(first + nth // each),
                  pa.array(offset + nth % each * length)],
                 names=[*kept.schema.names, "sequence_id", "offset"])
 
     rows, tokens = sum(counts.values()), sum(length * n for length, n in counts.items())
-    ranked = add_rank(pieces, "length", "order", ["doc_id", "piece", "ids"],
+    ranked = add_rank(pieces, "length", "order", ["doc_id", "piece", columns[-1]],
                       bucket_count(max(rows, tokens // 64)))  # long pieces in smaller buckets
-    return ranked.mapInArrow(place, f"{PIECES}, {PLACES}")
+    return ranked.mapInArrow(place, schema)
 
 
 def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 2,
@@ -139,19 +146,10 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 2,
     return pack(token_pieces(docs, capacity, end_id, vocabulary), capacity)
 
 
-def packing_report(docs: DataFrame, capacity: int = 1024) -> DataFrame:
+def packing_report(docs: DataFrame, capacity: int = 1024, end_id: int = 2,
+                   vocabulary: str | None = None) -> DataFrame:
     """What ``pack_documents`` returns, with ``ids_crc32`` instead of the ids.
 
-    The checksum is taken over 32-bit ids, lowest byte first.
+    The ids stay in the tasks that make them; only places and checksums are stored and sorted.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids").flatten().to_numpy(zero_copy_only=False).astype("<u4")
-            stops = np.cumsum(batch.column("length").to_numpy()).tolist()
-            sums = [zlib.crc32(ids[a:b]) for a, b in zip([0, *stops], stops)]
-            at = batch.schema.get_field_index("ids")
-            yield batch.set_column(at, "ids_crc32", pa.array(sums, pa.int64()))
-
-    return pack_documents(docs, capacity).mapInArrow(
-        run, f"{PIECES.replace('ids array<int>', 'ids_crc32 long')}, {PLACES}")
+    return pack(token_pieces(docs, capacity, end_id, vocabulary, digest=True), capacity)

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 
 from homeledger.llm import byte_bpe, packing, pieces, range_coder
 
-TEXTS = st.lists(st.text(st.sampled_from("ab the ing \n\t▁é中½0'sS.,\x00\xa0🙂")), min_size=1, max_size=5)
+PARTS = [*"ab the ing \n\t▁é中½0'sS.,\x00\xa0🙂", "<|endoftext|>", "<|end"]
+TEXTS = st.lists(st.lists(st.sampled_from(PARTS)).map("".join), min_size=1, max_size=5)
 
 
 def parts(ids, ends):
@@ -30,19 +31,24 @@ def test_blocks_are_checked():
         range_coder.decode(bytes(frame))
 
 
-@settings(max_examples=150, deadline=None)
-@given(TEXTS)
-def test_chunked_ids_equal_the_libraries(texts):
+@pytest.fixture(scope="module")
+def libraries():
     import sentencepiece
     from tokenizers import Tokenizer
 
     content = byte_bpe.read_vocabulary()
-    tokenizer = Tokenizer.from_str(content)
-    assert parts(*byte_bpe.encoder(content)(texts)) == [
-        x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    return (content, Tokenizer.from_str(content), model,
+            sentencepiece.SentencePieceProcessor(model_proto=model))
+
+
+@settings(max_examples=150, deadline=None)
+@given(TEXTS)
+def test_ids_equal_the_libraries(libraries, texts):
+    content, tokenizer, model, library = libraries
+    assert parts(*byte_bpe.encoder(content)(texts)) == [
+        x.ids for x in tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert parts(*pieces.encode_texts(texts, model)) == library.encode(texts)
 
 
