@@ -19,6 +19,7 @@ from homeledger.llm.storage import stored
 from homeledger.session import ship_package
 
 STRETCH = 1 << 18  # tokens spelled at once
+PORTION = 1 << 20  # bytes of text aligned at once
 
 
 def common_ends(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +171,7 @@ def align_tokens(docs: DataFrame, vocabulary: str | None = None, model: str | No
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = _aligner(*contents)
-        for batch in (part for whole in batches for part in portions(whole, "text")):
+        for batch in (part for whole in batches for part in portions(whole, "text", PORTION)):
             found = align(batch.column("text").to_pylist())
             groups = np.diff(found.stops, prepend=0)
             a_first, b_first = (np.repeat(stops - np.diff(stops, prepend=0), groups)
@@ -202,7 +203,7 @@ def alignment_report(docs: DataFrame, vocabulary: str | None = None, model: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = _aligner(*contents)
-        for batch in (part for whole in batches for part in portions(whole, "text")):
+        for batch in (part for whole in batches for part in portions(whole, "text", PORTION)):
             found = align(batch.column("text").to_pylist())
             listed, ends = align.listed(found)
             pairs = found.a_ids[found.a_last].astype(np.int64) << 32 | found.b_ids[found.b_last]

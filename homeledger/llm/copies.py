@@ -55,8 +55,9 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """
     first = _groups(docs).select(F.col("_hash").alias("_first_hash"), F.col("_sha").alias("_first_sha"),
                                  F.col("keep_id").alias("_first_id"))
-    rows = _keyed(docs).withColumn("_sha", F.sha2("_plain", 256)).drop("_plain")
+    rows = _keyed(docs.select("doc_id", "text", F.struct("*").alias("_row"))).select(
+        "doc_id", "_row", "_hash", F.sha2("_plain", 256).alias("_sha"))
     return (rows.join(first, (F.col("_hash") == F.col("_first_hash"))
                       & (F.col("_sha") == F.col("_first_sha"))
                       & F.col("doc_id").eqNullSafe(F.col("_first_id")), "left_semi")
-            .dropDuplicates(["_hash", "_sha", "doc_id"]).select(*docs.columns))
+            .dropDuplicates(["_hash", "_sha", "doc_id"]).select("_row.*"))

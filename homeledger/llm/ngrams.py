@@ -257,6 +257,5 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999)
 
 def drop_near_copies(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
     """One document of each class of near copies, the one with the smallest id, as it is."""
-    gone = near_copies(docs, similarity, recall).where("not kept").select(
-        F.col("doc_id").alias("_gone_id")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone_id"), "left_anti").select(*docs.columns)
+    gone = near_copies(docs, similarity, recall).where("not kept").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)

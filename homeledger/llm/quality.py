@@ -29,6 +29,11 @@ def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, np.repeat(begins, per_text) + nth * STRIDE, firsts
 
 
+def _across(starts: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The windows that would reach from the end of one text into the next."""
+    return np.sort((starts[firsts[1:], None] - np.arange(1, WIDTH)).ravel())
+
+
 @dataclass
 class ByteNetwork:
     """Filters over ``WIDTH`` bytes, the largest response per chunk, and a logistic output.
@@ -56,7 +61,7 @@ class ByteNetwork:
         """Mean and maximum over the chunks of each text."""
         data, starts, firsts = _joined(texts)
         pairs = data[:-1].astype(np.int32) | data[1:].astype(np.int32) << 8
-        peaks = []
+        peaks, across = [], _across(starts, firsts)
         for a in range(0, len(starts), BLOCK // STRIDE):
             own = starts[a:a + BLOCK // STRIDE]
             stop = starts[a + len(own)] if a + len(own) < len(starts) else len(data)
@@ -64,6 +69,8 @@ class ByteNetwork:
             n = min(stop, len(data) - WIDTH + 1) - own[0]
             response = tables[0].take(at[:n], axis=0)
             response += tables[1].take(at[2:n + 2], axis=0)
+            first, last = np.searchsorted(across, [own[0], own[0] + n])
+            response[across[first:last] - own[0]] = -np.inf
             peaks.append(np.maximum.reduceat(response, own - own[0], axis=0))
         peak = np.maximum(np.concatenate(peaks) + self.bias, 0)
         counts = np.diff(np.append(firsts, len(starts)))
@@ -90,6 +97,7 @@ class ByteNetwork:
         data, starts, firsts = _joined(texts)
         n = self.filters.shape[2]
         response = sum(self.filters[k][data[k:len(data) - WIDTH + 1 + k]] for k in range(WIDTH))
+        response[_across(starts, firsts)] = -np.inf
         last = np.append(starts[1:], len(response))
         peak_at = np.stack([a + response[a:b].argmax(axis=0) for a, b in
                             zip(starts, np.minimum(last, starts + STRIDE), strict=True)])
@@ -189,5 +197,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The documents whose score is at least ``threshold``, with all their columns as they are."""
-    scored = _with_score(docs, train(docs, labels), "_score", keep_text=True)
-    return scored.where(F.col("_score") >= threshold).select(*docs.columns)
+    score = "_".join(["score", *docs.columns])  # longer than any of their names
+    scored = _with_score(docs, train(docs, labels), score, keep_text=True)
+    return scored.where(F.col(f"`{score}`") >= threshold).select(*docs.columns)

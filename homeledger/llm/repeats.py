@@ -302,8 +302,17 @@ def _covered_by_hash(segments: DataFrame) -> DataFrame:
             i.alias("begin"), (i + LENGTH).alias("end"))).alias("spans"))
 
 
-def _cut(rows: DataFrame) -> DataFrame:
-    """Remove the spans of each document and describe what is left."""
+def _to_characters(text: bytes, begin: int, stop: int) -> tuple[int, int]:
+    """A span of UTF-8 text, widened to the whole of the characters at its ends."""
+    while begin and text[begin] & 0xC0 == 0x80:
+        begin -= 1
+    while stop < len(text) and text[stop] & 0xC0 == 0x80:
+        stop += 1
+    return begin, stop
+
+
+def _cut(rows: DataFrame, characters: bool) -> DataFrame:
+    """Remove the spans of each document, if wanted as whole characters, and describe what is left."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard
@@ -315,7 +324,10 @@ def _cut(rows: DataFrame) -> DataFrame:
                                      batch.column("spans").to_pylist(), strict=True):
                 text = unpack.decompress(packed)
                 left, at, removed, runs, end = [], 0, 0, 0, -1
-                for begin, stop in sorted((s["begin"], s["end"]) for s in spans or ()):
+                places = sorted((s["begin"], s["end"]) for s in spans or ())
+                if characters:
+                    places = [_to_characters(text, *place) for place in places]
+                for begin, stop in places:
                     if begin > end:
                         left.append(text[at:begin])
                         runs += 1
@@ -336,13 +348,14 @@ def _cut(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, schema.add("kept", "binary"))
 
 
-def cut_repeats(docs: DataFrame, carried: list[str]) -> DataFrame:
+def cut_repeats(docs: DataFrame, carried: list[str], characters: bool = False) -> DataFrame:
     """Remove every byte that lies in a 200-byte string which also starts anywhere else.
 
     Returns per document ``row`` (a number of its own), ``rest`` (a struct of the carried columns),
-    ``n_bytes, n_removed, n_spans`` (runs removed) and ``kept``, the bytes left.  Texts are UTF-8; a missing text is empty.  Strings may
-    overlap and may repeat within one document, but do not cross documents.  Repeated rows repeat
-    each other's strings.  Texts shorter than 200 bytes stay whole.  Other columns are ignored.
+    ``n_bytes, n_removed, n_spans`` (runs removed) and ``kept``, the bytes left.  With ``characters`` a
+    character of which some bytes are removed goes as a whole.  Texts are UTF-8; a missing text is
+    empty.  Strings may overlap and may repeat within one document, but do not cross documents.
+    Repeated rows repeat each other's strings.  Texts shorter than 200 bytes stay whole.  Other columns are ignored.
 
     Segments around an anchor that are all equal are repeated as a whole and need no comparison.
     Where they differ, one of each kind is compared with a suffix array.
@@ -376,7 +389,7 @@ def cut_repeats(docs: DataFrame, carried: list[str]) -> DataFrame:
     per_row = found.groupBy("row").agg(F.flatten(F.collect_list(F.transform(
         "spans", lambda s: F.struct((s["begin"] + F.col("start")).alias("begin"),
                                     (s["end"] + F.col("start")).alias("end"))))).alias("spans"))
-    return _cut(texts.select("row", "rest", "packed").join(per_row, "row", "left"))
+    return _cut(texts.select("row", "rest", "packed").join(per_row, "row", "left"), characters)
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:
@@ -393,9 +406,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     document in which nothing repeats.  No document is dropped, even if nothing of it is left.
     """
     others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("kept").cast("string"))
-    cut = cut_repeats(docs, others).select("rest.*", text.alias("text"))
+    cut = cut_repeats(docs, others, characters=True).select(
+        "rest.*", F.col("kept").cast("string").alias("text"))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         cut = cut.withColumn("n_chars", F.length("text").cast(kind))

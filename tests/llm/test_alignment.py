@@ -1,5 +1,6 @@
 """Aligned tokens against a comparison of all token ends."""
 
+import bisect
 import functools
 import hashlib
 import os
@@ -66,11 +67,14 @@ def test_alignment(spark):
     links, expected = Counter(), []
     for doc_id, text, *_ in rows:
         a, b = tokens(text or "")
-        linked = [(i, j) for i, p in a for j, q in b if p == q] if len(a) < 500 else [
-            (i, dict((q, j) for j, q in b)[p]) for i, p in a if p in {q for _, q in b}]
-        groups, ends = [], sorted({p for _, p in a} & {q for _, q in b})
-        for start, end in zip([0, *ends], ends):
-            groups.append("|".join(",".join(str(i) for i, p in side if start < p <= end) for side in (a, b)))
+        by_end = {q: j for j, q in b}
+        linked = [(i, by_end[p]) for i, p in a if p in by_end]
+        ends = sorted({p for _, p in a} & set(by_end))
+        members = [[[] for _ in ends] for _ in range(2)]
+        for side, group in zip((a, b), members, strict=True):
+            for i, p in side:
+                group[bisect.bisect_left(ends, p)].append(str(i))
+        groups = [f"{','.join(x)}|{','.join(y)}" for x, y in zip(*members, strict=True)]
         links.update(linked)
         expected.append((doc_id, len(a), len(b), len(groups), linked,
                          hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else ""))

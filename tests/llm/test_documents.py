@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from homeledger.llm import copies, ngrams, packing, pieces, quality, repeats, shards, token_files
-from tests.llm.rows import SCHEMA, Groups, documents
+from tests.llm.rows import SCHEMA, Groups, documents, sentence
 
 
 @pytest.fixture(scope="module")
@@ -83,8 +83,50 @@ def test_repeated_strings_are_cut(docs, rows, monkeypatch):
     assert counted(repeats.repeat_report(docs)) == expected
     monkeypatch.setattr(repeats, "MOST_VARIANTS", 1)  # the way for anchors with many variants
     assert counted(repeats.repeat_report(docs)) == expected
-    cut = repeats.without_repeats(docs)
-    assert cut.columns == docs.columns and cut.count() == len(rows)
+
+
+def test_documents_lose_only_what_repeats(spark):
+    draw = random.Random(9)
+    shared = "é".join(sentence(draw, 8) for _ in range(6))  # over 200 bytes, cut within characters
+    rows = [(1, f"keep � this {shared[:-1]}é end", "a", 7), (2, f"è{shared}è�", None, None),
+            (3, "� alone", "b", 7), (4, None, "c", None), (5, f"ü{shared}", "a", 0)]
+    texts = [(r[1] or "").encode() for r in rows]
+    seen = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
+    expected = []
+    for row, text in zip(rows, texts, strict=True):
+        gone = {k for i in range(len(text) - 199) if seen[text[i:i + 200]] > 1 for k in range(i, i + 200)}
+        left, at = "", 0
+        for character in row[1] or "":
+            size = len(character.encode())
+            left += character if gone.isdisjoint(range(at, at + size)) else ""
+            at += size
+        expected.append((row[0], left, row[2], len(left)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string, n_chars int")
+    assert expected[0][1].startswith("keep � this ") and len(expected[1][1]) < 10
+    assert sorted(map(tuple, repeats.without_repeats(docs).collect())) == expected
+
+
+def test_stages_return_their_rows_as_they_were(spark, docs, rows):
+    """Columns may have any names, those that the stages use themselves included."""
+    names = ["_hash", "_plain", "_sha", "_row", "_score", "score", "_gone_id", "keep_id"]
+    wide = docs.selectExpr("doc_id", "text", *(f"doc_id + {i} as {name}" for i, name in enumerate(names)))
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    whole = counted(wide)
+    assert counted(quality.keep_good(wide, labels)) == whole
+    texts = {row[0]: row[1] for row in rows}
+    one_each = copies.drop_copies(wide).collect()
+    assert counted(copies.drop_copies(wide)) <= whole
+    assert Counter(re.sub("[\x20\x09-\x0D]+", " ", r.text or "") for r in one_each) == Counter(
+        {re.sub("[\x20\x09-\x0D]+", " ", t or "") for t in texts.values()})
+    near = {r.doc_id for r in ngrams.near_copies(wide).where("not kept").collect()}
+    assert counted(ngrams.drop_near_copies(wide)) == Counter(
+        {row: n for row, n in whole.items() if row[0] not in near})
+
+
+def test_scores_do_not_depend_on_other_texts():
+    network = quality.ByteNetwork.fresh(8, 1)
+    texts = [b"", b"abc", b"some longer text", b"", b"x" * 9_000]
+    assert np.allclose(network.score(texts), [network.score([t])[0] for t in texts], atol=1e-9)
 
 
 def test_repeats_are_found_beside_a_long_text(spark):
