@@ -7,8 +7,11 @@ break on state (then city) so the order is fully determined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TOP_K = 20
 
@@ -101,3 +104,53 @@ def card_top_cities_by_listings(city_stats: DataFrame, k: int = TOP_K) -> DataFr
             .limit(k)
             .select("city", "state", "total_listings", "avg_price", "median_price",
                     "avg_bedrooms", "avg_sqft"))
+
+
+# The dashboard: each card and the mart that it shows.
+CARDS = {
+    card_total_listings: "gold_market_overview",
+    card_avg_price: "gold_market_overview",
+    card_median_price: "gold_market_overview",
+    card_mortgage_rate: "gold_market_overview",
+    card_price_index: "gold_market_overview",
+    card_price_per_sqft: "gold_market_overview",
+    card_payment_by_state: "gold_affordability",
+    card_tier_distribution: "gold_affordability",
+    card_price_by_state: "gold_price_stats",
+    card_sqft_price_by_state: "gold_price_stats",
+    card_listings_by_state: "gold_price_stats",
+    card_price_range_by_state: "gold_price_stats",
+    card_price_by_segment: "gold_property_segments",
+    card_listings_by_segment: "gold_property_segments",
+    card_sqft_by_segment: "gold_property_segments",
+    card_top_cities_by_price: "gold_city_stats",
+    card_top_cities_by_listings: "gold_city_stats",
+}
+DASHBOARD = "card string, position long, column_name string, text_value string, number_value double"
+
+
+def _cells(card: DataFrame, name: str) -> DataFrame:
+    """A card's cells in rows, numbered in the card's own order.
+
+    A card has at most a row per state, so one task can number them.
+    """
+    cells = []
+    for field in card.schema:
+        value, text = F.col(field.name), isinstance(field.dataType, T.StringType)
+        cells.append(F.struct(
+            F.lit(field.name).alias("column_name"),
+            (value if text else F.lit(None).cast("string")).alias("text_value"),
+            (F.lit(None) if text else value).cast("double").alias("number_value")))
+    placed = card.withColumn("_at", F.monotonically_increasing_id()).select(
+        F.row_number().over(Window.orderBy("_at")).cast("long").alias("position"),
+        F.array(*cells).alias("cells"))
+    return placed.select(F.lit(name).alias("card"), "position", F.explode("cells").alias("cell")).select(
+        "card", "position", "cell.*")
+
+
+def dashboard(spark: SparkSession, marts: dict[str, DataFrame]) -> DataFrame:
+    """All cards in one table: a row per card, card row and column; none before all marts are served."""
+    if not set(CARDS.values()) <= set(marts):
+        return spark.createDataFrame([], DASHBOARD)
+    cards = [_cells(card(marts[mart]), card.__name__) for card, mart in CARDS.items()]
+    return functools.reduce(DataFrame.unionByName, cards)

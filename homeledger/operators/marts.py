@@ -176,11 +176,15 @@ def gold_market_overview(listings: DataFrame, indicators: DataFrame) -> DataFram
                     "current_mortgage_rate", "current_case_shiller_index"))
 
 
+def build_mart(name: str, listings: DataFrame, indicators: DataFrame) -> DataFrame:
+    if name == "gold_city_stats":
+        return gold_city_stats(listings)
+    if name == "gold_property_segments":
+        return gold_property_segments(listings)
+    both = {"gold_price_stats": gold_price_stats, "gold_affordability": gold_affordability,
+            "gold_market_overview": gold_market_overview}
+    return both[name](listings, indicators)
+
+
 def build_marts(listings: DataFrame, indicators: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "gold_price_stats": gold_price_stats(listings, indicators),
-        "gold_city_stats": gold_city_stats(listings),
-        "gold_property_segments": gold_property_segments(listings),
-        "gold_affordability": gold_affordability(listings, indicators),
-        "gold_market_overview": gold_market_overview(listings, indicators),
-    }
+    return {name: build_mart(name, listings, indicators) for name in MART_NAMES}

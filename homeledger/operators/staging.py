@@ -17,12 +17,12 @@ STG_LISTINGS_COLUMNS = ("city", "state", "zip_code", "price", "bedrooms", "bathr
 STG_INDICATOR_COLUMNS = ("observation_date", "indicator_value", "series_id")
 
 
-def stage_listings(raw: DataFrame) -> DataFrame:
+def stage_listings(raw: DataFrame, *carried: str) -> DataFrame:
     """Bronze listing text to ``stg_listings``: keep records with raw price text, then type them.
 
     city, state and zip_code stay as written; price, bath, house_size and acre_lot become
     doubles (NULL when the text is not a decimal number); bed becomes an INT rounded half to
-    even.  Every record counts, across runs and repeats.
+    even.  Every record counts, across runs and repeats.  ``carried`` columns are kept as well.
     """
     return (raw.where(F.col("price").isNotNull())
             .select(
@@ -33,7 +33,7 @@ def stage_listings(raw: DataFrame) -> DataFrame:
                 parse_bedrooms("bed").alias("bedrooms"),
                 parse_decimal("bath").alias("bathrooms"),
                 parse_decimal("house_size").alias("sqft"),
-                parse_decimal("acre_lot").alias("acre_lot"),
+                parse_decimal("acre_lot").alias("acre_lot"), *carried,
             ))
 
 

@@ -1,35 +1,33 @@
-"""Incremental refresh: fold only new landing runs into compacted partials, then rebuild the
-marts from the partials instead of from all of bronze.
-
-State lives in two slots (``a`` and ``b``) below one folder, each holding a partial table and
-the ledger of landing runs it covers, plus a pointer file naming the current slot.  A refresh
-reads the current slot, folds in the bronze rows of runs missing from its ledger (a semi-join
-with that small set of runs), writes the merged partials and ledger to the other slot, and only
-then moves the pointer.  A run that stops half-way leaves the pointer on the old, complete slot,
-and the next run overwrites the unfinished one.  A rerun with no new runs reuses the current
-slot as it is.
+"""Incremental refresh: the marts follow the landed files without reading history again.
+
+All listings are kept as compacted partials.  A ledger names every file that they cover, with its
+size and time, and each file's own partials stay beside them.  A refresh lists the files and compares
+them with the ledger: new files are read and added, and what a replaced or removed file had given is
+subtracted.  Nothing else is read.
+
+Every change is a new version in a folder of its own, and a pointer written last names the newest one.
+A run that stops half-way leaves the pointer on the old, complete version.
 """
 
 from __future__ import annotations
 
+import functools
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from homeledger.functions.text import LISTING_RECORD_FIELDS
 from homeledger.operators import partials as P
 from homeledger.operators.staging import stage_indicators, stage_listings
 from homeledger.plans.refresh import RefreshResult, check_and_publish, store_marts
 from homeledger.plans.store import TableStore
-from homeledger.session import path_exists, read_text, write_text
-
-RUNS_SCHEMA = T.StructType([T.StructField("batch_stamp", T.StringType()),
-                            T.StructField("landed_rows", T.LongType())])
+from homeledger.session import read_text, write_text
+from homeledger.sources.landed_files import FILE, LandedFiles
 
-# New landing runs up to this many are read through a pushed-down list of run stamps; more (a
-# backfill) go through a semi-join, which reads every row group.
-MAX_LISTED_RUNS = 1024
+LEDGER = f"{FILE} string, state string, version string, batch_stamps array<string>"
 
 
 @dataclass
@@ -37,9 +35,6 @@ class PartialState:
     spark: SparkSession
     root: str
 
-    def _slot(self, name: str) -> str:
-        return f"{self.root}/slot-{name}"
-
     @property
     def pointer(self) -> str:
         return f"{self.root}/_current"
@@ -47,65 +42,63 @@ class PartialState:
     def current(self) -> str | None:
         return read_text(self.spark, self.pointer)
 
-    def partials(self, slot: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self._slot(slot)}/partials")
-
-    def runs(self, slot: str | None) -> DataFrame:
-        if slot is None or not path_exists(self.spark, f"{self._slot(slot)}/runs"):
-            return self.spark.createDataFrame([], RUNS_SCHEMA)
-        return self.spark.read.parquet(f"{self._slot(slot)}/runs")
-
-    def write(self, slot: str, partials: DataFrame, runs: DataFrame) -> None:
-        partials.write.mode("overwrite").parquet(f"{self._slot(slot)}/partials")
-        runs.write.mode("overwrite").parquet(f"{self._slot(slot)}/runs")
-        write_text(self.spark, self.pointer, slot)
-
-
-def fold_new_runs(state: PartialState, listing_records: DataFrame) -> DataFrame:
-    """Bring the compacted partials up to date with ``listing_records``; return them.
-
-    The ledger holds every folded run with its number of rows.  When rows were added to a folded run
-    or taken from it, all partials are built anew, so late rows always count.
-    """
-    current = state.current()
-    covered = state.runs(current)
-    landed = listing_records.groupBy("batch_stamp").agg(F.count(F.lit(1)).alias("landed_rows"))
-    now = landed.withColumnRenamed("landed_rows", "rows_now")
-    if covered.join(now, covered["batch_stamp"].eqNullSafe(now["batch_stamp"]), "left").where(
-            "not landed_rows <=> rows_now").limit(1).count():
-        current_rows, covered = None, covered.limit(0)
-    else:
-        current_rows = current
-    known = covered.select(F.col("batch_stamp").alias("known"))
-    new_runs = landed.join(known, F.col("batch_stamp").eqNullSafe(F.col("known")), "left_anti")
-    stamps = [r.batch_stamp for r in new_runs.limit(MAX_LISTED_RUNS + 1).collect()]
-    if not stamps and current is not None:
-        return state.partials(current)
-    if len(stamps) <= MAX_LISTED_RUNS:
-        # a literal list is pushed into the Parquet scan, so row groups of runs already folded
-        # are skipped by their statistics instead of being read and discarded
-        named = F.col("batch_stamp").isin([s for s in stamps if s is not None])
-        fresh = listing_records.where(named | F.col("batch_stamp").isNull()
-                                      if None in stamps else named)
+    def read(self, version: str, part: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{version}/{part}")
+
+    def runs(self) -> DataFrame:
+        """The landing runs of the files covered, as ``batch_stamp``."""
+        return self.read(self.current(), "ledger").select(
+            F.explode("batch_stamps").alias("batch_stamp")).distinct()
+
+
+def _given_by(state: PartialState, files: dict[str, str]) -> DataFrame:
+    """The partials that some files gave, each read from the version that it was added in."""
+    spark = state.spark
+    versions = [f"{state.root}/{version}/files" for version in sorted(set(files.values()))]
+    named = spark.createDataFrame([(file,) for file in files], f"{FILE} string")
+    return spark.read.parquet(*versions).join(named, FILE, "left_semi")
+
+
+def fold_landed_files(state: PartialState, *tables: LandedFiles) -> DataFrame:
+    """Bring the partials up to date with the files of all tables of listing records; return them."""
+    spark, current = state.spark, state.current()
+    now = {file: stamp for table in tables for file, stamp in table.states.items()}
+    ledger = state.read(current, "ledger").collect() if current else []  # one row per file
+    same = [row for row in ledger if now.get(row[FILE]) == row.state]
+    if current and len(same) == len(ledger) == len(now):
+        return state.read(current, "partials")
+    covered = {row[FILE] for row in same}
+    gone = {row[FILE]: row.version for row in ledger if row[FILE] not in covered}
+    new = [(table, [file for file in table.states if file not in covered]) for table in tables]
+    rows = [table.read(files).select("batch_stamp", FILE, *LISTING_RECORD_FIELDS) for table, files in new if files]
+
+    version, added, stamps = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", [], {}
+    if rows:
+        fresh = functools.reduce(DataFrame.unionByName, rows)
+        P.listing_partials(stage_listings(fresh, FILE), FILE).write.parquet(f"{state.root}/{version}/files")
+        added = [state.read(version, "files").drop(FILE)]
+        stamps = {row[FILE]: row.stamps for row in fresh.groupBy(FILE).agg(
+            F.collect_set("batch_stamp").alias("stamps")).collect()}
+    if same:  # a file that changed after the ledger was written is found again next time
+        subtracted = [_given_by(state, gone).drop(FILE)] if gone else []
+        partials = P.replace_partials(state.read(current, "partials"), subtracted, added)
     else:
-        # a large backfill: one row per run is still small next to the rows of those runs
-        runs = new_runs.select(F.col("batch_stamp").alias("run"))
-        fresh = listing_records.join(runs, F.col("batch_stamp").eqNullSafe(F.col("run")), "left_semi")
-    parts = [P.listing_partials(stage_listings(fresh))]
-    if current_rows is not None:
-        parts.insert(0, state.partials(current))
-    target = "b" if current == "a" else "a"
-    state.write(target, P.merge_partials(*parts), covered.unionByName(new_runs))
-    return state.partials(target)
-
-
-def incremental_refresh(spark: SparkSession, listing_records: DataFrame,
-                        observation_records: DataFrame, state: PartialState, gold: TableStore,
-                        warehouse=None) -> RefreshResult:
+        partials = P.merge_partials(*added) if added else spark.createDataFrame([], P.SCHEMA)
+    partials.write.parquet(f"{state.root}/{version}/partials")
+    entries = [tuple(row) for row in same] + [
+        (file, now[file], version, stamps.get(file, [])) for file in now if file not in covered]
+    spark.createDataFrame(entries, LEDGER).coalesce(1).write.parquet(f"{state.root}/{version}/ledger")
+    write_text(spark, state.pointer, version)
+    return state.read(version, "partials")
+
+
+def incremental_refresh(listings: list[LandedFiles], observation_records: DataFrame,
+                        state: PartialState, gold: TableStore, warehouse=None,
+                        inputs: str | None = None) -> RefreshResult:
     """Rebuild and store the marts from up-to-date partials, run the nineteen checks, and
     publish only when all pass; the same outputs as a full refresh over all bronze rows."""
-    partials = fold_new_runs(state, listing_records)
+    partials = fold_landed_files(state, *listings)
     indicators = stage_indicators(observation_records)
-    stored = store_marts(gold, partials, indicators)
+    stored = store_marts(gold, partials, indicators, inputs)
     staged = {"stg_listings": partials, "stg_economic_indicators": indicators}
-    return check_and_publish(gold, staged, stored, warehouse, listing_records, observation_records)
+    return check_and_publish(gold, staged, stored, warehouse, state.runs(), observation_records)

@@ -32,6 +32,7 @@ from homeledger.session import (WAREHOUSE_JDBC_PASSWORD, WAREHOUSE_JDBC_SCHEMA,
                                 input_state, input_tag, setting, warehouse_root)
 from homeledger.sources import responses as _responses
 from homeledger.sources import tables
+from homeledger.sources.landed_files import landed_files
 from homeledger.sources.listings_csv import listing_text
 from homeledger.sources.warehouse import CatalogWarehouse, JdbcWarehouse
 
@@ -98,18 +99,15 @@ def store_mart(spark: SparkSession, name: str, df: DataFrame, inputs: str | None
 
 
 def served_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The stored mart when it was built from exactly the current input files; otherwise the
-    mart's rows computed from those files.  Dashboard cards read marts this way and never replace a
+    """The newest stored mart that was built from exactly the current input files; if there is none,
+    the mart's rows computed from those files.  Dashboard cards read marts this way and never replace a
     stored mart, which belongs to the job that refreshes it."""
-    store = gold_store(spark)
-    if store.exists(name) and store.built_from(name) == _mart_inputs(spark, data_dir):
-        return _ordered(name, store.read(name))
-    return _ordered(name, _build_mart(spark, data_dir, name))
+    stored = gold_store(spark).built_on(name, _mart_inputs(spark, data_dir))
+    return _ordered(name, stored if stored is not None else _build_mart(spark, data_dir, name))
 
 
 def _build_mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return marts.build_marts(stage_listings(spark, data_dir),
-                             stage_indicators(spark, data_dir))[name]
+    return marts.build_mart(name, stage_listings(spark, data_dir), stage_indicators(spark, data_dir))
 
 
 def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -350,13 +348,16 @@ def model_tests(spark, data_dir):
 def overview_expectations(spark, data_dir):
     """The four expectations, run on the overview as served (published, then read back)."""
     warehouse = serving_warehouse(spark)
-    overview = gold_market_overview(spark, data_dir)
-    warehouse.publish("gold_market_overview", overview,
-                      marts.MART_DESCRIPTIONS["gold_market_overview"],
-                      marts.column_descriptions("gold_market_overview", overview.columns))
+    _refresh.publish_logged(gold_store(spark), warehouse,
+                            {"gold_market_overview": gold_market_overview(spark, data_dir)},
+                            *_landed(spark, data_dir))
     return _quality.overview_expectations(spark, warehouse.read("gold_market_overview"))
 
 
+def _landed(spark, data_dir):
+    return tables.listing_records(spark, data_dir), tables.observation_records(spark, data_dir)
+
+
 def quality_gate(spark, data_dir):
     """All nineteen checks on freshly stored marts as one stored report; nothing is published.
     ``quality.enforce`` turns a failure into an error for runs that must stop."""
@@ -388,10 +389,22 @@ def quarantine_refresh(spark, data_dir):
     return _quarantine.counted(kept[tables.LISTING_RECORDS], kept[tables.OBSERVATION_RECORDS])
 
 
+def refresh_dashboard(spark, data_dir):
+    """``quarantine_refresh``, then every card of the dashboard as its readers see it."""
+    quarantine_refresh(spark, data_dir)
+    return served_dashboard(spark)
+
+
+def served_dashboard(spark):
+    """Every card from the served marts, whichever job published them; nothing is recomputed."""
+    return cards.dashboard(spark, serving_warehouse(spark).served())
+
+
 def publish_warehouse(spark, data_dir):
     """Replace the five served marts with their current content; report served row counts."""
     warehouse = serving_warehouse(spark)
-    _refresh.publish(warehouse, _rebuild_marts(spark, data_dir)[1])
+    _refresh.publish_logged(gold_store(spark), warehouse, _rebuild_marts(spark, data_dir)[1],
+                            *_landed(spark, data_dir))
     return _refresh.served_row_counts(warehouse, marts.MART_NAMES)
 
 
@@ -460,16 +473,15 @@ def indicator_history(spark, data_dir):
 
 
 def incremental_refresh(spark, data_dir):
-    """The refresh of ``refresh_marts``, but folding only landing runs not yet seen into
-    compacted partials kept below the checkpoint folder, so a daily run reads the new run and
-    the partials instead of every landed record.  Returns the same 19-row report."""
+    """The refresh of ``refresh_marts``, but reading only files that landed or changed since the last
+    one; everything else comes from compacted partials kept below the checkpoint folder.  Returns the
+    same 19-row report."""
     records_path = tables.table_path(data_dir, tables.LISTING_RECORDS)
     state = _incremental.PartialState(
         spark, f"{checkpoint_root(spark)}/incremental/{input_tag(records_path)}")
     result = _incremental.incremental_refresh(
-        spark, tables.listing_records(spark, data_dir),
-        tables.observation_records(spark, data_dir), state, gold_store(spark),
-        serving_warehouse(spark))
+        [landed_files(spark, records_path)], tables.observation_records(spark, data_dir), state,
+        gold_store(spark), serving_warehouse(spark), _mart_inputs(spark, data_dir))
     return result.report
 
 

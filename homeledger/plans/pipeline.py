@@ -22,6 +22,7 @@ from homeledger.plans.refresh import RefreshResult
 from homeledger.plans.store import TableStore
 from homeledger.session import path_exists
 from homeledger.sources import responses as resp
+from homeledger.sources.landed_files import FILE, LandedFiles, landed_files
 from homeledger.sources.listings_csv import listing_text
 from homeledger.sources.topic_log import FileTopic
 from homeledger.streaming import ingest
@@ -68,14 +69,14 @@ def produce(listings_file: DataFrame, responses: DataFrame, topic: FileTopic,
     return ProduceResult(messages=written, counts=counts)
 
 
-def to_listing_records(bronze: DataFrame) -> DataFrame:
+def to_listing_records(bronze: DataFrame, *carried: str) -> DataFrame:
     """Bronze listing rows in the landed listing-record layout (fields kept in ``extra``
-    return to their own columns)."""
+    return to their own columns), with any further columns carried along."""
     extra = F.col("extra")
     return bronze.where(F.col("feed") == FEED_LISTING).select(
         "batch_stamp", extra["brokered_by"].alias("brokered_by"), extra["status"].alias("status"),
         "price", "bed", "bath", "acre_lot", extra["street"].alias("street"), "city", "state",
-        "zip_code", "house_size", extra["prev_sold_date"].alias("prev_sold_date"))
+        "zip_code", "house_size", extra["prev_sold_date"].alias("prev_sold_date"), *carried)
 
 
 def to_observation_records(bronze: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def ingest_from_commits(spark: SparkSession, topic: FileTopic, commits: DataFram
 
 
 def daily_run(spark: SparkSession, listings_file: DataFrame, responses: DataFrame,
-              topic: FileTopic, offset_commits: DataFrame, listing_records: DataFrame,
+              topic: FileTopic, offset_commits: DataFrame, listing_records: LandedFiles,
               observation_records: DataFrame, state: str, gold: TableStore, warehouse,
               group: str = "bronze_loader") -> RefreshResult:
     """Produce, ingest from committed positions, then refresh, check and publish."""
@@ -113,8 +114,11 @@ def daily_run(spark: SparkSession, listings_file: DataFrame, responses: DataFram
         commits = commits.unionByName(spark.read.parquet(paths.commits))
     ingest_from_commits(spark, topic, commits, group, paths)
     landed = spark.read.parquet(paths.bronze)
-    listings = listing_records.unionByName(to_listing_records(landed))
     observations = observation_records.unionByName(to_observation_records(landed))
-    # the marts are folded from compacted partials: only runs not seen before are read
-    partials = PartialState(spark, f"{state}/partials")
-    return incremental_refresh(spark, listings, observations, partials, gold, warehouse)
+    # the marts are folded from compacted partials: only files not seen before are read
+    bronze = landed_files(spark, paths.bronze, streamed=True)
+    listings = LandedFiles(
+        {file: stamp for file, stamp in bronze.states.items() if f"/feed={FEED_LISTING}/" in file},
+        lambda files: to_listing_records(bronze.read(files), FILE))
+    return incremental_refresh([listing_records, listings], observations,
+                               PartialState(spark, f"{state}/partials"), gold, warehouse)

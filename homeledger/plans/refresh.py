@@ -17,6 +17,7 @@ from homeledger.operators import marts, quality
 from homeledger.operators.partials import listing_partials
 from homeledger.operators.staging import stage_indicators, stage_listings
 from homeledger.plans.store import TableStore, run_concurrently
+from homeledger.sources.warehouse import Published
 
 REPORT_TABLE = "quality_report"
 
@@ -59,22 +60,26 @@ def rebuild_marts(gold: TableStore, listings: DataFrame, indicators: DataFrame,
 
 
 def publish(warehouse, stored: dict[str, DataFrame]) -> dict[str, datetime]:
-    """Replace every served mart with its stored content; return when each was replaced."""
-    def replace(name: str, df: DataFrame) -> datetime:
-        warehouse.publish(name, df, marts.MART_DESCRIPTIONS[name],
-                          marts.column_descriptions(name, df.columns))
-        return datetime.now(timezone.utc)
+    """Replace the served marts with their stored content, all or none; return when each was replaced."""
+    warehouse.publish({name: Published(df, marts.MART_DESCRIPTIONS[name],
+                                       marts.column_descriptions(name, df.columns))
+                       for name, df in stored.items()})
+    return dict.fromkeys(stored, datetime.now(timezone.utc))
 
-    return run_concurrently({name: (lambda n=name, df=df: replace(n, df))
-                             for name, df in stored.items()})
+
+def publish_logged(gold: TableStore, warehouse, stored: dict[str, DataFrame], *landed: DataFrame) -> None:
+    """Publish marts without checking them, and log that."""
+    started = datetime.now(timezone.utc)
+    replaced = publish(warehouse, stored)
+    log_publications(gold, started, replaced, *landed, names=tuple(stored))
 
 
 def log_publications(gold: TableStore, started: datetime, replaced: dict[str, datetime],
-                     *landed: DataFrame) -> None:
+                     *landed: DataFrame, names: tuple[str, ...] = marts.MART_NAMES) -> None:
     """Append one row per mart to ``mart_publications``: when its served copy was replaced (NULL if
     it was not) and the landing runs that its content came from."""
     first = time.time_ns() // 1000
-    rows = [(first + i, name, started, replaced.get(name)) for i, name in enumerate(marts.MART_NAMES)]
+    rows = [(first + i, name, started, replaced.get(name)) for i, name in enumerate(names)]
     runs = landed[0].select("batch_stamp")
     for records in landed[1:]:
         runs = runs.unionByName(records.select("batch_stamp"))

@@ -19,6 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from homeledger.session import folder_names, path_exists, read_text, write_text
 
+
+def new_version() -> str:
+    """A folder name that sorts after all earlier ones."""
+    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 _CATALOG = threading.Lock()  # one thread at a time repoints tables
 READY = "_ready"
 
@@ -32,6 +38,11 @@ def run_concurrently(tasks: dict[str, Callable[[], DataFrame]], max_workers: int
         return {name: f.result() for name, f in futures.items()}
 
 
+def sql_text(text: str) -> str:
+    """A text as a literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, database: str):
         self.spark = spark
@@ -53,20 +64,44 @@ class TableStore:
         digest of the input files, see ``session.input_state``), so readers can tell whether the
         stored rows still match their inputs.  Parquet readers skip files starting with "_".
         """
-        if column_comments:
-            df = df.select(*[
-                df[c].alias(c, metadata={"comment": column_comments[c]})
-                if c in column_comments else df[c] for c in df.columns])
-        version = f"{self.path(name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(version)
-        stored = self.spark.read.parquet(version)
+        version = self.write(name, df, column_comments)
+        write_text(self.spark, f"{version}/{READY}", inputs or "-")
+        self.show(name, version, description)
+        return self.spark.read.parquet(version)
+
+    def write(self, name: str, df: DataFrame, column_comments: dict[str, str] | None = None) -> str:
+        """Write a version that nobody reads yet; its folder."""
+        comments = column_comments or {}
+        version = f"{self.path(name)}/{new_version()}"
+        df.select(*[df[c].alias(c, metadata={"comment": comments[c]}) if c in comments else df[c]
+                    for c in df.columns]).write.parquet(version)
+        return version
+
+    def show(self, name: str, version: str, description: str | None = None) -> None:
+        """Let the catalog's table lead to a version.
+
+        A table that keeps its columns is moved without being dropped, so reading it by name never
+        fails.
+        """
+        schema, table = self.spark.read.parquet(version).schema, self.qualified(name)
         with _CATALOG:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            self.spark.catalog.createTable(f"{self.database}.{name}", path=version, source="parquet",
-                                           schema=stored.schema, description=description)
-        write_text(self.spark, f"{version}/{READY}", inputs or "-")
-        return stored
+            if self.spark.catalog.tableExists(table) and self.spark.table(table).schema == schema:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_text(version)}")
+                self.spark.catalog.refreshTable(table)
+                if description:
+                    self.spark.sql(f"COMMENT ON TABLE {table} IS {sql_text(description)}")
+            else:
+                self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+                self.spark.catalog.createTable(f"{self.database}.{name}", path=version,
+                                               source="parquet", schema=schema, description=description)
+
+    def built_on(self, name: str, inputs: str) -> DataFrame | None:
+        """The newest version made from exactly these inputs, also if others came after it."""
+        for version in sorted(folder_names(self.spark, self.path(name)), reverse=True):
+            if read_text(self.spark, f"{self.path(name)}/{version}/{READY}") == inputs:
+                return self.spark.read.parquet(f"{self.path(name)}/{version}")
+        return None
 
     def _current(self, name: str) -> str | None:
         """The folder of the newest complete version."""

@@ -17,6 +17,7 @@ from homeledger.plans.store import TableStore
 from homeledger.session import (KAFKA_SERVERS, KAFKA_TOPIC, checkpoint_root, input_state,
                                 input_tag, is_file, setting)
 from homeledger.sources import tables
+from homeledger.sources.landed_files import landed_files
 from homeledger.sources.topic_log import FileTopic
 from homeledger.streaming import aggregates as agg
 from homeledger.streaming import ingest
@@ -171,7 +172,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP
     result = daily_run(spark, tables.listing_csv(spark, data_dir),
                        tables.series_responses(spark, data_dir), topic,
                        tables.offset_commits(spark, data_dir),
-                       tables.listing_records(spark, data_dir),
+                       landed_files(spark, tables.table_path(data_dir, tables.LISTING_RECORDS)),
                        tables.observation_records(spark, data_dir), root,
                        jobs.gold_store(spark), jobs.serving_warehouse(spark), group)
     return result.report

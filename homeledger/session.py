@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import SparkSession
 
@@ -71,28 +72,43 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isFile())
 
 
+def metadata_path(uri: str) -> str:
+    """A file's URI as Spark writes it in ``_metadata.file_path``."""
+    return re.sub("^file:/+", "file:/", uri)
+
+
+def file_states(spark: SparkSession, path: str) -> dict[str, str]:
+    """Size and modification time of every data file at or below ``path``, by URI; none if absent.
+
+    Listing is metadata only, as Spark's own file index does when it plans a scan.  Files and folders
+    whose names start with "_" or "." hold no data.
+    """
+    jpath, fs = _hadoop_path(spark, path)
+    if not fs.exists(jpath):
+        return {}
+    states, files = {}, fs.listFiles(jpath, True)
+    root = len(metadata_path(fs.makeQualified(jpath).toUri().toString()))
+    while files.hasNext():
+        status = files.next()
+        file = metadata_path(status.getPath().toUri().toString())
+        if not re.search("/[_.]", file[root:]):
+            states[file] = f"{status.getLen()}:{status.getModificationTime()}"
+    return states
+
+
 def input_state(spark: SparkSession, paths) -> str:
     """A digest of the files under ``paths``: names, sizes and modification times.
 
     It changes whenever a file is added, replaced or removed, so a result stamped with it can be
-    reused exactly while its inputs stay the same.  Listing is metadata only, as Spark's own file
-    index does when it plans a scan.
+    reused exactly while its inputs stay the same.
     """
     digest = hashlib.sha1()
     for path in paths:
-        jpath, fs = _hadoop_path(spark, path)
-        if not fs.exists(jpath):
+        states = file_states(spark, path)
+        for file in sorted(states):
+            digest.update(f"{file}:{states[file]}\n".encode("utf-8"))
+        if not states:
             digest.update(f"{path}:absent\n".encode("utf-8"))
-            continue
-        files = fs.listFiles(jpath, True)
-        entries = []
-        while files.hasNext():
-            status = files.next()
-            entries.append(f"{status.getPath().toString()}:{status.getLen()}:"
-                           f"{status.getModificationTime()}")
-        for entry in sorted(entries):
-            digest.update(entry.encode("utf-8"))
-            digest.update(b"\n")
     return digest.hexdigest()
 
 

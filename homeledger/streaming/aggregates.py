@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from homeledger.operators.indicators import latest_per_series
 from homeledger.operators.marts import gold_market_overview
 from homeledger.operators.messages import FEED_INDICATOR, FEED_LISTING, route_messages
-from homeledger.operators.partials import listing_partials, merge_partials
+from homeledger.operators.partials import SCHEMA, listing_partials, merge_partials
 from homeledger.operators.staging import stage_indicators, stage_listings
 from homeledger.session import folder_names, path_exists, read_text, write_text
 
@@ -93,9 +93,6 @@ def run_overview_partials(messages: DataFrame, root: str, checkpoint: str,
      .start().awaitTermination())
 
 
-_PARTIAL_SCHEMA = ("state string, city string, price double, bedrooms int, n long, "
-                   "ppsf_sum double, ppsf_n long, sqft_sum double, sqft_n long, "
-                   "lot_sum double, lot_n long")
 _LATEST_SCHEMA = "series_id string, observation_date date, indicator_value double"
 
 
@@ -120,11 +117,11 @@ def merge_batches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
 
     if new:
         merged = f"{new[-1]}-{uuid.uuid4().hex[:8]}"
-        merge_partials(parts(PARTIALS, _PARTIAL_SCHEMA)).write.parquet(f"{root}/merged/{merged}/{PARTIALS}")
+        merge_partials(parts(PARTIALS, SCHEMA)).write.parquet(f"{root}/merged/{merged}/{PARTIALS}")
         latest_per_series(parts(LATEST, _LATEST_SCHEMA)).write.parquet(f"{root}/merged/{merged}/{LATEST}")
         write_text(spark, pointer, merged)
         current, new = merged, []
-    return parts(PARTIALS, _PARTIAL_SCHEMA), parts(LATEST, _LATEST_SCHEMA)
+    return parts(PARTIALS, SCHEMA), parts(LATEST, _LATEST_SCHEMA)
 
 
 def merged_overview(spark: SparkSession, root: str) -> DataFrame:

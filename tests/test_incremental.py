@@ -56,6 +56,6 @@ def test_incremental_refresh_matches_full_rebuild(spark, data_dir, scratch_dir):
     slot = state.current()
     jobs.incremental_refresh(spark, data)
     assert state.current() == slot
-    assert state.runs(slot).count() == len(stamps)
-    assert state.partials(slot).count() < jobs.stage_listings(spark, data).count()
+    assert state.runs().count() == len(stamps)
+    assert state.read(slot, "partials").count() < jobs.stage_listings(spark, data).count()
     _assert_stored_equal_full(spark, data)

@@ -1,9 +1,13 @@
 """Marts are published only after every check passed, and publications are logged."""
 
+import pytest
+
 from homeledger.operators.audits import served_freshness
+from homeledger.operators.cards import CARDS, dashboard
 from homeledger.operators.marts import MART_NAMES
 from homeledger.operators.quarantine import counted, split_listings, split_observations
-from homeledger.plans.refresh import refresh_marts
+from homeledger.plans import jobs
+from homeledger.plans.refresh import publish, refresh_marts
 from homeledger.plans.store import TableStore
 from homeledger.sources.listings_csv import read_listings_csv
 from homeledger.sources.warehouse import CatalogWarehouse
@@ -60,3 +64,38 @@ def test_csv_fields_keep_line_breaks(spark, scratch_dir):
         file.write('price,street,city\n100,"1 Main St\nUnit ""B"", rear",Harrow Bay\n200,,Elm\n')
     rows = [tuple(r) for r in read_listings_csv(spark, path, multi_line=True).collect()]
     assert rows == [("100", '1 Main St\nUnit "B", rear', "Harrow Bay"), ("200", None, "Elm")]
+
+
+def test_served_marts_change_together_or_not_at_all(spark, scratch_dir):
+    gold = TableStore(spark, scratch_dir, "together_gold")
+    served = CatalogWarehouse(spark, scratch_dir, "together_serving")
+    rates = _observations(spark, "MORTGAGE30US", "CSUSHPINSA")
+    assert dashboard(spark, served.served()).count() == 0
+    refresh_marts(spark, _listings(spark, "100000", "200000"), rates, gold, served)
+    before = {name: df.collect() for name, df in served.served().items()}
+
+    new = refresh_marts(spark, _listings(spark, "5", "6", "7"), rates, gold).marts
+    broken = new["gold_property_segments"].selectExpr("raise_error('made-up failure') AS avg_price")
+    with pytest.raises(Exception, match="made-up failure"):
+        publish(served, {**new, "gold_property_segments": broken})
+    assert {name: df.collect() for name, df in served.served().items()} == before
+    assert spark.table("together_serving.gold_price_stats").collect() == before["gold_price_stats"]
+
+    held = served.read("gold_market_overview")
+    publish(served, new)
+    assert held.first().total_listings == 2
+    assert spark.table("together_serving.gold_market_overview").first().total_listings == 3
+    shown = {r.column_name: r.number_value for r in dashboard(spark, served.served()).collect()
+             if r.card == "card_total_listings"}
+    assert shown == {"total_listings": 3.0}
+
+
+def test_the_dashboard_shows_the_cards_in_their_order(spark, small_dir):
+    shown = jobs.refresh_dashboard(spark, small_dir).collect()
+    served = jobs.serving_warehouse(spark).served()
+    assert {r.card for r in shown} == {card.__name__ for card in CARDS} and len(CARDS) == 17
+    for card, mart in CARDS.items():
+        rows = card(served[mart]).collect()
+        cells = {(r.position, r.column_name): r.text_value if r.number_value is None else r.number_value
+                 for r in shown if r.card == card.__name__}
+        assert cells == {(n, c): v for n, row in enumerate(rows, 1) for c, v in row.asDict().items()}

@@ -3,10 +3,13 @@
 from pyspark.sql import functions as F
 
 from homeledger.operators.messages import route_messages
-from homeledger.plans.incremental import PartialState, fold_new_runs
+from homeledger.operators.partials import listing_partials
+from homeledger.operators.staging import stage_listings
+from homeledger.plans.incremental import PartialState, fold_landed_files
 from homeledger.plans.store import TableStore
 from homeledger.session import checkpoint_root
 from homeledger.sources import tables
+from homeledger.sources.landed_files import landed_files
 
 
 def test_a_held_result_survives_a_replacement(spark, scratch_dir):
@@ -21,13 +24,37 @@ def test_state_lies_in_the_configured_folder(spark):
     assert checkpoint_root(spark) == spark.conf.get("spark.checkpoint.dir")
 
 
-def test_late_rows_of_a_known_run_count(spark, small_dir, scratch_dir):
+def test_the_marts_follow_every_change_of_the_landed_files(spark, small_dir, scratch_dir):
+    folder = f"{scratch_dir}/landed files/records"  # a blank in the path is encoded by Spark
     records = tables.listing_records(spark, small_dir)
-    late = records.where("price is not null").limit(50)
-    total = lambda df: df.agg(F.sum("n")).first()[0]
     state = PartialState(spark, f"{scratch_dir}/partials")
-    before = total(fold_new_runs(state, records))
-    assert total(fold_new_runs(state, records.unionByName(late))) == before + 50
+
+    def write(name, rows):
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{folder}/run={name}")
+
+    def folded():
+        found = fold_landed_files(state, landed_files(spark, folder))
+        whole = listing_partials(stage_listings(spark.read.parquet(folder)))
+        rows = [sorted(([x if not isinstance(x, float) else round(x, 6) for x in r] for r in df.collect()),
+                       key=repr) for df in (found.select(*whole.columns), whole)]
+        assert rows[0] == rows[1]
+        return state.current()
+
+    part = F.pmod(F.hash("street", "price"), F.lit(3))
+    for n in range(3):
+        write(n, records.where(part == n))
+    first = folded()
+    assert folded() == first
+    corrected = F.when(F.col("price").isNotNull(), F.lit("999")).alias("price")
+    write(1, records.where(part == 1).select(*records.drop("price").columns, corrected))  # as many rows
+    second = folded()
+    assert second != first
+    # only the replaced file was read again
+    assert {r.version for r in state.read(second, "ledger").collect()} == {first, second}
+    assert state.read(second, "files").select("landed_file").distinct().count() == 1
+    write(2, records.limit(0))
+    write(3, records.limit(40))
+    folded()
 
 
 def test_no_message_stops_ingestion(spark):
