@@ -11,18 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from homeledger.operators.messages import BRONZE_COLUMNS
 from homeledger.plans import jobs
 from homeledger.plans.pipeline import daily_run, produce
 from homeledger.plans.store import TableStore
 from homeledger.session import (KAFKA_SERVERS, KAFKA_TOPIC, checkpoint_root, input_state,
-                                input_tag, is_file, setting)
+                                input_tag, is_file, path_exists, setting)
 from homeledger.sources import tables
 from homeledger.sources.landed_files import landed_files
 from homeledger.sources.topic_log import FileTopic
 from homeledger.streaming import aggregates as agg
 from homeledger.streaming import ingest
-from homeledger.streaming.topic import (kafka_stream_from_commits, read_kafka_stream,
-                                        read_topic_stream)
+from homeledger.streaming.ingest import bronze_stream
+from homeledger.streaming.landings import Landings, missing_ranges, ranges_from, starts_at
+from homeledger.streaming.topic import read_kafka_batch, read_kafka_stream, read_topic_stream
 
 DEFAULT_GROUP = "bronze_loader"
 
@@ -84,22 +86,63 @@ def continuous_ingest(spark: SparkSession, data_dir: str, interval: str = "1 sec
     return ingest.read_bronze(spark, paths).select("topic_partition", "message_offset", "feed")
 
 
-def resume_ingest(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
-    """Ingest only messages at or after the group's committed positions, then commit the new
-    positions; the bronze rows from the start positions on."""
-    commits_path = tables.table_path(data_dir, tables.OFFSET_COMMITS)
-    paths = ingest.IngestPaths(_state_dir(spark, f"resume_ingest/{group}",
-                                          _source_tag(spark, data_dir), commits_path))
-    starts = ingest.start_positions(tables.offset_commits(spark, data_dir), group)
+def _landing_state(spark: SparkSession, data_dir: str, group: str) -> tuple[DataFrame, Landings, str]:
+    """The topic's messages, what a consumer group has landed of them, and its own commit log."""
+    root = _state_dir(spark, f"landings/{group}", _source_tag(spark, data_dir))
     kafka = _kafka(spark)
-    if kafka:
-        stream = kafka_stream_from_commits(spark, kafka[0], kafka[1], starts)
-    else:
-        stream = ingest.from_positions(read_topic_stream(spark, _topic(data_dir)), starts)
-    ingest.drain(stream, paths)
-    bronze = ingest.read_bronze(spark, paths)
-    ingest.commit_positions(spark, bronze, group, paths.commits)
-    return ingest.from_positions(bronze, starts)
+    messages = read_kafka_batch(spark, *kafka) if kafka else tables.topic_messages(spark, data_dir)
+    return messages, Landings(spark, root), f"{root}/offset_commits"
+
+
+def _committed(spark: SparkSession, commits: DataFrame, own: str) -> DataFrame:
+    return commits.unionByName(spark.read.parquet(own)) if path_exists(spark, own) else commits
+
+
+def _land(spark: SparkSession, messages: DataFrame, landings: Landings, starts: DataFrame, group: str,
+          own_commits: str, again: bool = False) -> DataFrame:
+    """Land the messages from the starts on that bronze lacks, or all of them ``again``, commit the ends
+    and return the landed messages from the starts on."""
+    wanted = ranges_from(messages, starts)
+    landings.land(messages, wanted if again else missing_ranges(wanted, landings.ranges()))
+    if wanted:
+        ends = [(group, r.topic_partition, r.stop) for r in wanted]
+        (spark.createDataFrame(ends, "consumer_group string, topic_partition int, committed_offset long")
+         .withColumn("committed_at", F.current_timestamp()).coalesce(1)
+         .write.mode("append").parquet(own_commits))
+    landed = landings.read(wanted)
+    if landed is None:
+        landed = bronze_stream(messages.limit(0))
+    return landed.select(*BRONZE_COLUMNS)
+
+
+def resume_ingest(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP,
+                  own_commits: bool = False) -> DataFrame:
+    """The messages at or after the group's committed positions, landed in bronze.
+
+    Only messages that bronze lacks are read from the topic.  So a group can be set back to any earlier
+    position and still gets every message from there, each once.  The ends reached are committed in
+    a log of the job's own after the write.  With ``own_commits`` they count as well, so that the next
+    run starts behind them; otherwise the same committed positions give the same rows again.
+    """
+    messages, landings, own = _landing_state(spark, data_dir, group)
+    commits = tables.offset_commits(spark, data_dir)
+    starts = ingest.start_positions(_committed(spark, commits, own) if own_commits else commits, group)
+    return _land(spark, messages, landings, starts, group, own)
+
+
+def replay_from_time(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP,
+                     moment: str = "2026-10-01 00:00:00+00:00") -> DataFrame:
+    """Land a group's messages again from a moment on, in place of what bronze holds of them.
+
+    The backlog is landed first.  Then every partition is read again from its first message
+    published at or after ``moment``; partitions without one are left alone.  Mends bronze after a
+    faulty ingestion.
+    """
+    resume_ingest(spark, data_dir, group)
+    messages, landings, own = _landing_state(spark, data_dir, group)
+    starts = starts_at(messages, moment)
+    again = messages.join(F.broadcast(starts.select("topic_partition")), "topic_partition", "left_semi")
+    return _land(spark, again, landings, starts, group, own, again=True)
 
 
 FEED_COUNT_SCHEMA = T.StructType([T.StructField("feed", T.StringType()),

@@ -38,14 +38,20 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(file_stream_path(spark, path))
 
 
+def _topic_columns(records: DataFrame) -> DataFrame:
+    return records.select(
+        F.col("partition").alias("topic_partition"), F.col("offset").alias("message_offset"),
+        F.col("timestamp").alias("published_at"), F.col("key").alias("message_key"),
+        F.col("value").alias("message_value"))
+
+
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                       starting_offsets: str = "earliest",
                       max_offsets_per_trigger: int | None = None,
                       min_partitions: int | None = None) -> DataFrame:
     """A Kafka topic as a stream, renamed to the topic columns used throughout.
 
-    ``starting_offsets`` is "earliest" or Kafka's JSON form, for example the committed
-    positions from ``committed_starting_offsets``.  A Kafka source reads one task per topic
+    ``starting_offsets`` is "earliest" or Kafka's JSON form.  A Kafka source reads one task per topic
     partition unless told otherwise, so ``min_partitions`` (default: the cluster's parallelism)
     splits offset ranges to decode every micro-batch on all cores without a shuffle.  Needs the
     Kafka connector on the classpath.
@@ -58,28 +64,14 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
               .option("failOnDataLoss", "true"))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
-    return reader.load().select(
-        F.col("partition").alias("topic_partition"), F.col("offset").alias("message_offset"),
-        F.col("timestamp").alias("published_at"), F.col("key").alias("message_key"),
-        F.col("value").alias("message_value"))
-
-
-def committed_starting_offsets(topic: str, positions: dict[int, int]) -> str:
-    """Kafka's startingOffsets JSON for per-partition committed positions."""
-    import json
-    return json.dumps({topic: {str(p): int(o) for p, o in positions.items()}})
+    return _topic_columns(reader.load())
 
 
-def kafka_stream_from_commits(spark: SparkSession, bootstrap_servers: str, topic: str,
-                              starts: DataFrame, max_offsets_per_trigger: int | None = None
-                              ) -> DataFrame:
-    """A Kafka stream starting each partition at a committed position.
+def read_kafka_batch(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
+    """All messages that a Kafka topic holds now, with the topic columns used throughout.
 
-    ``starts`` holds one row per topic partition (``topic_partition``, ``_start``), as
-    ``streaming.ingest.start_positions`` returns; a table that small is read on the driver to
-    build Kafka's ``startingOffsets``.  Partitions without a commit start at the earliest offset.
+    Filters on ``message_offset`` and ``published_at`` are applied after the broker has sent them.
     """
-    positions = {r["topic_partition"]: r["_start"] for r in starts.collect()
-                 if r["_start"] is not None}
-    starting = committed_starting_offsets(topic, positions) if positions else "earliest"
-    return read_kafka_stream(spark, bootstrap_servers, topic, starting, max_offsets_per_trigger)
+    return _topic_columns(spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+                          .option("subscribe", topic)
+                          .option("minPartitions", str(spark.sparkContext.defaultParallelism)).load())

@@ -131,12 +131,8 @@ def test_session_settings_select_the_connectors(spark, small_dir):
     assert stream_jobs.topic_stream(spark, small_dir).isStreaming
 
 
-def test_kafka_positions_and_file_stream_paths(spark, small_dir, scratch_dir):
-    import json
-
-    from homeledger.streaming.topic import committed_starting_offsets, file_stream_path
-    assert json.loads(committed_starting_offsets("listings", {0: 1461, 3: 7})) == \
-        {"listings": {"0": 1461, "3": 7}}
+def test_file_stream_paths(spark, small_dir, scratch_dir):
+    from homeledger.streaming.topic import file_stream_path
     single = tables.table_path(small_dir, "topic_messages")
     assert file_stream_path(spark, single).endswith("/[t]opic_messages.parquet")
     assert file_stream_path(spark, scratch_dir + "/") == scratch_dir
