@@ -9,7 +9,7 @@ GOLD_PRICE_STATS_SQL = f"""{_BOTH},
 of_state AS (
     SELECT state, COUNT(*) AS total_listings, {r('AVG(price)', 2)} AS avg_price,
            {PPSF} AS avg_price_per_sqft, MAX(price) AS max_price, MIN(price) AS min_price
-    FROM stg_listings GROUP BY state HAVING state IS NOT NULL
+    FROM stg_listings WHERE state IS NOT NULL GROUP BY state
 )
 SELECT *, (SELECT current_mortgage_rate FROM latest_indicators) AS current_mortgage_rate,
        (SELECT current_case_shiller_index FROM latest_indicators) AS current_case_shiller_index
@@ -51,22 +51,14 @@ def tier_sql(payment: str) -> str:
             f"WHEN {payment} < 3500 THEN '$$$' ELSE '$$$$' END")
 
 
-# One sign more for each bound that the payment reaches; a missing payment gets all four.
 GOLD_AFFORDABILITY_SQL = f"""{_BOTH},
-loan AS (
-    SELECT mortgage_rate, mortgage_rate / 100.0 / 12 AS monthly, POWER(1 + monthly, 360) AS growth,
-           (monthly * growth) AS numerator, NULLIF(growth - 1, 0) AS denominator
-    FROM latest_mortgage
+paid AS (
+    SELECT state, {r('AVG(price)', 2)} AS avg_price, ANY_VALUE(mortgage_rate) AS current_mortgage_rate,
+           {payment_sql(r('AVG(price)', 2), 'ANY_VALUE(mortgage_rate)')} AS est_monthly_payment
+    FROM stg_listings, latest_mortgage WHERE state IS NOT NULL GROUP BY state
 )
-SELECT state, {r('AVG(price)', 2)} AS avg_price, ANY_VALUE(mortgage_rate) AS current_mortgage_rate,
-       {r(f"({r('AVG(price)', 2)} * 0.8) * ANY_VALUE(numerator) / ANY_VALUE(denominator)", 2)}
-           AS est_monthly_payment,
-       REPEAT('$', COALESCE(1 + (est_monthly_payment >= 1000)::INT + (est_monthly_payment >= 2000)::INT
-                            + (est_monthly_payment >= 3500)::INT, 4)) AS affordability_tier
-FROM stg_listings, loan
-WHERE state IS NOT NULL
-GROUP BY state
-ORDER BY est_monthly_payment NULLS LAST, state"""
+SELECT *, {tier_sql('est_monthly_payment')} AS affordability_tier
+FROM paid ORDER BY est_monthly_payment NULLS LAST, state"""
 
 GOLD_MARKET_OVERVIEW_SQL = f"""{_BOTH},
 stats AS (
