@@ -15,7 +15,7 @@ def interleave_sources(docs: DataFrame, shards: int = 40, seed: int = 17) -> Dat
     """Deal documents into shards of equal row counts in which every source has its share.
 
     Each source is shuffled by a seeded hash and ranked.  A row's fractional rank is its place
-    within its source, from 0 to 1.  Sorted by it, the sources are interleaved in proportion, and
+    within its source, from 0 to 1, shifted by a seeded part of one rank.  Sorted by it, the sources are interleaved in proportion, and
     cutting this order into equal runs gives the shards.  Only ids, sizes and hashes are shuffled,
     and no source is sorted in one task.
 
@@ -34,10 +34,11 @@ def interleave_sources(docs: DataFrame, shards: int = 40, seed: int = 17) -> Dat
     buckets = bucket_count(total)
 
     ranked = add_rank(rows, "source", "order", ["doc_id", "size", "text_crc32"], buckets)
-    odd = F.col("rank") * 2 + 1
+    # each source starts at a place of its own, so that small sources are spread as well
+    phase = (F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 20)) + 0.5) / (1 << 20)
     placed = stored(ranked.select(
         "doc_id", "size", "text_crc32", "order",
-        (odd / (F.col("group_rows") * 2)).alias("fraction")).withColumn(
+        ((F.col("rank") + phase) / F.col("group_rows")).alias("fraction")).withColumn(
         "stretch", F.floor(F.col("fraction") * buckets).cast("int")), "shard-order")
 
     before = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)

@@ -68,6 +68,13 @@ def test_shards_are_even_and_mixed(docs, rows):
         assert abs(in_first - n / 4) <= 2
 
 
+def test_small_sources_are_spread_over_the_shards(spark):
+    rows = [(i, "text", "large" if i < 800 else f"small {i}") for i in range(1_200)]
+    found = shards.interleave_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), shards=8)
+    small = Counter(r.shard for r in found.collect() if r.doc_id >= 800)
+    assert len(small) == 8 and max(abs(n - 50) for n in small.values()) <= 25
+
+
 def test_repeated_strings_are_cut(docs, rows, monkeypatch):
     texts = [(r[1] or "").encode() for r in rows]
     seen = Counter(t[i:i + 200] for t in texts for i in range(len(t) - 199))
