@@ -21,6 +21,8 @@ LEVEL_RATIO = 16
 AT_ONCE = 4  # beam members whose neighbours are looked at together
 QUERIES = 256
 AUDITED = 64
+AUDITED_PAIRS = 500
+ROUNDING = 1e-5  # of cosines in single precision
 
 
 class SmallWorld:
@@ -121,30 +123,88 @@ class SmallWorld:
         return np.take_along_axis(ids, order, 1) * scale, np.take_along_axis(score, order, 1)
 
     def near(self, queries: np.ndarray, least: float, recall: float) -> tuple[np.ndarray, ...]:
-        """Pairs (query, node) whose cosine is at least ``least``.
+        """Pairs (query, node) whose cosine is at least ``least``, their cosines, and crowded queries.
 
-        Queries whose whole beam is that near go on with twice the beam.  In every round some of the
-        others are audited against all vectors; unless the search found the share ``recall`` of
-        their pairs, the round is repeated with twice the beam.  A beam as wide as the graph is an
-        exact comparison.
+        A crowded query has a whole beam of nodes that near, and perhaps more.  It has no pairs here and
+        is left to ``compare``.  Some of the others are audited against all vectors.  Unless the search
+        found the share ``recall`` of their pairs, it is repeated with twice the beam.  A beam as wide as
+        the graph leaves every query to ``compare``.
         """
-        pairs, todo, beam = [], np.arange(len(queries)), 32
+        todo, crowded, beam = np.arange(len(queries)), [], 32
         while len(todo) and beam < len(self.vectors):
             ids, score = self._search(queries[todo], beam)
             close = score >= least
             full = close.all(axis=1)
-            audited = np.flatnonzero(~full)
-            audited = audited[:: max(1, len(audited) // AUDITED)]
-            there = (queries[todo[audited]] @ self.vectors.T >= least).sum()
-            if close[audited].sum() >= recall * there:
-                i, j = np.nonzero(close & ~full[:, None])
-                pairs.append((todo[i], ids[i, j]))
-                todo = todo[full]
+            crowded.append(todo[full])
+            todo, ids, score, close = (x[~full] for x in (todo, ids, score, close))
+            if self._recall(queries[todo], close.sum(axis=1), least) >= recall:
+                i, j = np.nonzero(close)
+                return todo[i], ids[i, j], score[i, j], np.concatenate(crowded)
             beam *= 2
-        for a in range(0, len(todo), QUERIES):
-            i, j = np.nonzero(queries[todo[a:a + QUERIES]] @ self.vectors.T >= least)
-            pairs.append((todo[a + i], j))
-        return tuple(np.concatenate(x) for x in zip(*pairs, strict=True))
+        none = np.zeros(0, np.int64)
+        return none, none, none.astype(np.float32), np.concatenate([*crowded, todo])
+
+    def _recall(self, queries: np.ndarray, found: np.ndarray, least: float) -> float:
+        """The share of all pairs that was found, from queries spread over all of them.
+
+        Queries without any partner tell nothing, so more are compared until ``AUDITED_PAIRS`` pairs were
+        seen or no query is left.
+        """
+        order = np.random.default_rng(0).permutation(len(queries))
+        seen = there = 0
+        for a in range(0, len(order), AUDITED):
+            part = order[a:a + AUDITED]
+            there += np.count_nonzero(queries[part] @ self.vectors.T >= least)
+            seen += found[part].sum()
+            if there >= AUDITED_PAIRS:
+                break
+        return seen / there if there else 1.0
+
+    def compare(self, queries: np.ndarray, which: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, ...]]:
+        """All pairs of the queries ``which``, in blocks of (query, node, cosine)."""
+        for a in range(0, len(which), QUERIES):
+            part = which[a:a + QUERIES]
+            score = queries[part] @ self.vectors.T
+            i, j = np.nonzero(score >= least)
+            yield part[i], j, score[i, j]
+
+
+def _links(graph: SmallWorld, own: np.ndarray, others: np.ndarray | None, copies: np.ndarray,
+           least: float, recall: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per vector, the copies it links with and the smallest vector that its links lead to.
+
+    Vectors are numbered through ``own``, which the graph holds, and ``others``, which query it; without
+    others, the graph's own vectors do.  Cosines too close to ``least`` for single precision are computed
+    again in double precision.  Pairs are counted block by block and never held together.
+    """
+    asking, first = (own, 0) if others is None else (others, len(own))
+    queries = asking.astype(np.float32)
+    query, node, cosine, crowded = graph.near(queries, least - ROUNDING, recall)
+    whole = np.zeros(len(copies), bool)
+    whole[crowded + first] = True  # they meet all their partners in compare()
+    links, low = np.zeros(len(copies)), np.arange(len(copies))
+
+    def count(i: np.ndarray, j: np.ndarray, cosine: np.ndarray) -> None:
+        nonlocal links, low
+        near = cosine >= least + ROUNDING
+        doubt = np.flatnonzero(~near)
+        near[doubt] = np.einsum("nd,nd->n", asking[i[doubt]], own[j[doubt]]) >= least
+        i = i + first
+        near &= i != j
+        i, j = i[near], j[near]
+        if others is None and not whole[i].all():  # found from one side or from both
+            alone = ~whole[i] & ~whole[j]
+            i, j = np.unique(np.sort(np.stack([i[alone], j[alone]]), axis=0), axis=1)
+        back = ~whole[j]
+        links += np.bincount(i, copies[j], len(links))
+        links += np.bincount(j[back], copies[i[back]], len(links))
+        apart = low[i] != low[j]
+        low = spanning(low[i[apart]], low[j[apart]], len(low))[low]
+
+    count(query, node, cosine)
+    for block in graph.compare(queries, crowded, least - ROUNDING):
+        count(*block)
+    return links.astype(np.int64), low
 
 
 def _pack(arrays: list[np.ndarray]) -> bytes:
@@ -163,10 +223,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return wide / np.linalg.norm(wide, axis=1, keepdims=True)
 
 
-def _shards(distinct: DataFrame) -> DataFrame:
+def _shards(distinct: DataFrame, shard_rows: int) -> DataFrame:
     """One row per shard: its vectors with their ids and copies, and its graph."""
     sizes = distinct.groupBy("label", "dims").agg(F.count(F.lit(1)).alias("n"))
-    rows = F.least(F.lit(SHARD_ROWS), F.greatest(F.lit(64), F.lit(SHARD_FLOATS) / F.col("dims")))
+    rows = F.least(F.lit(shard_rows), F.greatest(F.lit(64), F.lit(SHARD_FLOATS) / F.col("dims")))
     dealt = distinct.join(sizes, ["label", "dims"]).withColumn(
         "shards", F.ceil(F.col("n") / rows).cast("int")).withColumn(
         "shard", F.pmod(F.xxhash64("vector_key"), F.col("shards")).cast("int"))
@@ -193,20 +253,12 @@ def _linked(shards: DataFrame, least: float, recall: float) -> DataFrame:
         parts = [_unpack(x) for x in frame["rows"]]
         vectors = [_unit(p[0]) for p in parts]
         graph = SmallWorld(vectors[0], _unpack(frame["graph"][0]))
-        i, j = graph.near(vectors[-1].astype(np.float32), least - 1e-5, recall)
-        exact = np.einsum("nd,nd->n", vectors[-1][i], vectors[0][j]) >= least
-        i, j = i[exact], j[exact]
-        if len(parts) == 1:
-            pair = np.unique(np.stack([np.minimum(i, j), np.maximum(i, j)])[:, i != j], axis=1)
-            i, j = pair
-        else:
-            i = i + len(vectors[0])
         ids, copies, keys = (np.concatenate([p[k] for p in parts]) for k in (1, 2, 3))
-        links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
+        links, low = _links(graph, vectors[0], vectors[1] if len(parts) > 1 else None, copies, least, recall)
         some = links > 0
         return pd.DataFrame({"vector_key": [k.tobytes() for k in keys[some]],
-                             "keep_id": ids[some], "links": links[some].astype(np.int64),
-                             "other": ids[spanning(i, j, len(ids))][some]})
+                             "keep_id": ids[some], "links": links[some],
+                             "other": ids[low][some]})
 
     other = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     pairs = shards.withColumn("other", other).select(
@@ -217,7 +269,8 @@ def _linked(shards: DataFrame, least: float, recall: float) -> DataFrame:
         search, "vector_key binary, keep_id long, links long, other long")
 
 
-def near_vectors(vectors: DataFrame, least: float = 0.98, recall: float = 0.99) -> DataFrame:
+def near_vectors(vectors: DataFrame, least: float = 0.98, recall: float = 0.99,
+                 shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Per vector: ``vec_id, n_links, component_id, kept``.
 
     ``vectors`` has ``vec_id, embedding, label``.  Two vectors of one label link when their cosine, in
@@ -227,7 +280,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, recall: float = 0.99)
     link.  Repeated rows count as copies of each other.  Other columns are ignored.
 
     Equal vectors are searched once.  The others are dealt into shards with a graph each, and all
-    vectors of the label query every shard.  Tasks return counts and spanning links, never pairs.
+    vectors of the label query every shard; ``shard_rows`` bounds a shard's vectors.  Tasks return counts and spanning links, never pairs.
     """
     ship_package(vectors.sparkSession)
     size = F.coalesce(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") ** 2),
@@ -243,7 +296,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, recall: float = 0.99)
         F.min("vec_id").alias("keep_id"), F.count(F.lit(1)).alias("copies"),
         F.any_value("label").alias("label"), F.any_value("embedding").alias("embedding"))
     distinct = stored(distinct.withColumn("dims", F.size("embedding")), "distinct-vectors")
-    found = stored(_linked(stored(_shards(distinct), "vector-graphs"), least, recall), "vector-links")
+    found = stored(_linked(stored(_shards(distinct, shard_rows), "vector-graphs"), least, recall), "vector-links")
 
     classes = connected(found.select(F.col("keep_id").alias("a"), F.col("other").alias("b")))
     links = found.groupBy("vector_key").agg(F.sum("links").alias("links"))

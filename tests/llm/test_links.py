@@ -34,13 +34,42 @@ def test_near_vectors(spark):
     assert Counter((r.vec_id, r.n_links, r.component_id) for r in found.collect()) == expected
 
 
-def test_graph_search_finds_pairs_that_fill_the_beam():
+def test_graph_search_leaves_full_beams_to_the_comparison():
     draw = np.random.default_rng(8)
     vectors = np.concatenate([draw.normal(size=(900, 16)),
                               draw.normal(size=16) + draw.normal(0, 0.01, (300, 16))])
     vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
-    query, node = SmallWorld(vectors).near(vectors, 0.98, 0.99)
-    assert len(set(zip(query.tolist(), node.tolist()))) >= 0.98 * (vectors @ vectors.T >= 0.98).sum()
+    graph = SmallWorld(vectors)
+    query, node, _, crowded = graph.near(vectors, 0.98, 0.99)
+    pairs = set(zip(query.tolist(), node.tolist()))
+    for i, j, _ in graph.compare(vectors, crowded, 0.98):
+        pairs |= set(zip(i.tolist(), j.tolist()))
+    assert set(crowded.tolist()) >= set(range(900, 1200))
+    assert len(pairs) >= 0.98 * (vectors @ vectors.T >= 0.98).sum()
+
+
+def test_many_near_equal_vectors_among_others(spark):
+    """One crowd of near-equal vectors, pairs outside it, and several shards."""
+    draw = np.random.default_rng(3)
+    crowd = draw.normal(size=12) + draw.normal(0, 0.12, (700, 12))
+    single = draw.normal(size=(500, 12))
+    vectors = np.concatenate([crowd, single, single[:200] + draw.normal(0, 0.1, (200, 12))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    np.fill_diagonal(near, False)
+    groups = Groups(len(vectors))
+    for a, b in np.argwhere(near):
+        groups.join(int(a), int(b))
+    rows = spark.createDataFrame([(i, v, 1) for i, v in enumerate(vectors.tolist())],
+                                 "vec_id long, embedding array<double>, label int")
+    for shard_rows in (8_192, 400):
+        found = sorted((r.vec_id, r.n_links, r.component_id)
+                       for r in near_vectors(rows, shard_rows=shard_rows).collect())
+        assert found == [(i, near[i].sum(), groups.find(i)) for i in range(len(vectors))]
+
+
+def test_no_vectors(spark):
+    assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
 
 
 def test_components(spark):
