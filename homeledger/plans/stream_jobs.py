@@ -80,10 +80,8 @@ def continuous_ingest(spark: SparkSession, data_dir: str, interval: str = "1 sec
     """
     paths = ingest.IngestPaths(_state_dir(spark, "continuous_ingest",
                                           _source_tag(spark, data_dir)))
-    reports = ingest.run_continuous(topic_stream(spark, data_dir, batch_bytes), paths, interval)
-    if reports:
-        spark.createDataFrame(reports).write.mode("append").parquet(f"{paths.root}/batch_feed_counts")
-    return ingest.read_bronze(spark, paths).select("topic_partition", "message_offset", "feed")
+    ingest.run_continuous(topic_stream(spark, data_dir, batch_bytes), paths, interval)
+    return ingest.read_batches(spark, paths).select("topic_partition", "message_offset", "feed")
 
 
 def _landing_state(spark: SparkSession, data_dir: str, group: str) -> tuple[DataFrame, Landings, str]:

@@ -21,7 +21,7 @@ from homeledger.operators.marts import gold_market_overview
 from homeledger.operators.messages import FEED_INDICATOR, FEED_LISTING, route_messages
 from homeledger.operators.partials import SCHEMA, listing_partials, merge_partials
 from homeledger.operators.staging import stage_indicators, stage_listings
-from homeledger.session import folder_names, path_exists, read_text, write_text
+from homeledger.session import folder_names, read_text, write_text
 
 
 def routed_stream(messages: DataFrame) -> DataFrame:
@@ -48,9 +48,15 @@ def state_count_stream(messages: DataFrame) -> DataFrame:
 
 def run_complete(result: DataFrame, result_path: str, checkpoint: str,
                  trigger: dict | None = None) -> None:
-    """Run a streaming aggregation, replacing the stored result table after every batch."""
+    """Run a streaming aggregation that stores its whole result after every batch.
+
+    Each result has a folder of its own, and a pointer written last names the newest, so a result that
+    was read earlier stays readable.
+    """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        version = f"{batch_id}-{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(f"{result_path}/{version}")
+        write_text(batch.sparkSession, f"{result_path}/_newest", version)
 
     (result.writeStream.outputMode("complete").foreachBatch(publish)
      .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
@@ -58,9 +64,8 @@ def run_complete(result: DataFrame, result_path: str, checkpoint: str,
 
 
 def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+    version = read_text(spark, f"{path}/_newest")
+    return spark.read.parquet(f"{path}/{version}") if version else spark.createDataFrame([], schema)
 
 
 # ---- the national overview from per-batch partials ---------------------------------------

@@ -9,19 +9,22 @@ in ``feed=rejected`` with their raw bytes and reason (the quarantine).
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from homeledger.operators.audits import latest_commits
-from homeledger.operators.messages import (BRONZE_COLUMNS, FEED_REJECTED, ROUTED_FIELDS,
-                                           route_messages)
+from homeledger.operators.messages import (BRONZE_COLUMNS, FEED_INDICATOR, FEED_LISTING, FEED_REJECTED,
+                                           ROUTED_FIELDS, route_messages)
 from homeledger.session import path_exists
 
 BATCH_STAMP_FORMAT = "%Y%m%d_%H%M%S"
+FEEDS = (FEED_LISTING, FEED_INDICATOR, FEED_REJECTED)
 
 
 @dataclass
@@ -37,6 +40,14 @@ class IngestPaths:
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
+    @property
+    def batches(self) -> str:
+        return f"{self.root}/batches"
+
+    @property
+    def batch_feed_counts(self) -> str:
+        return f"{self.root}/batch_feed_counts"
+
     @property
     def commits(self) -> str:
         return f"{self.root}/offset_commits"
@@ -65,15 +76,17 @@ def start_bronze_sink(stream: DataFrame, paths: IngestPaths, trigger: dict, name
     return writer.start(paths.bronze)
 
 
+BRONZE_TYPES = T.StructType(
+    [T.StructField("topic_partition", T.IntegerType()),
+     T.StructField("message_offset", T.LongType()), T.StructField("feed", T.StringType())]
+    + [T.StructField(f, T.StringType()) for f in ROUTED_FIELDS]
+    + [T.StructField("extra", T.MapType(T.StringType(), T.StringType()))])
+
+
 def read_bronze(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The bronze table as committed by the sink (its commit log hides partial writes)."""
     if not path_exists(spark, paths.bronze):
-        schema = T.StructType(
-            [T.StructField("topic_partition", T.IntegerType()),
-             T.StructField("message_offset", T.LongType()), T.StructField("feed", T.StringType())]
-            + [T.StructField(f, T.StringType()) for f in ROUTED_FIELDS]
-            + [T.StructField("extra", T.MapType(T.StringType(), T.StringType()))])
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], BRONZE_TYPES)
     return spark.read.parquet(paths.bronze).select(*BRONZE_COLUMNS)
 
 
@@ -82,37 +95,57 @@ def drain(stream: DataFrame, paths: IngestPaths) -> None:
     start_bronze_sink(stream, paths, {"availableNow": True}).awaitTermination()
 
 
+BATCH_COUNTS = "batch_id long, folder string, " + ", ".join(f"{feed} long" for feed in FEEDS)
+
+
+def land_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
+    """Store a micro-batch of bronze rows, then log its folder with its messages per feed.
+
+    Rows count as landed once their folder is logged.  A batch that is repeated after a failure gets a
+    new folder and a new log row, and the newest counts.
+    """
+    folder, seen = f"b{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", Observation()
+    (batch.observe(seen, *[F.count_if(F.col("feed") == feed).alias(feed) for feed in FEEDS])
+     .write.partitionBy("feed").parquet(f"{paths.batches}/folder={folder}"))
+    row = (batch_id, folder, *[seen.get[feed] for feed in FEEDS])
+    (batch.sparkSession.createDataFrame([row], BATCH_COUNTS).coalesce(1)
+     .write.mode("append").parquet(paths.batch_feed_counts))
+
+
 def run_continuous(stream: DataFrame, paths: IngestPaths, interval: str = "5 seconds",
-                   stop_when_idle: bool = True) -> list[dict]:
-    """Ingest in periodic micro-batches; report per-feed counts of every micro-batch.
+                   stop_when_idle: bool = True) -> None:
+    """Ingest in periodic micro-batches, each stored and counted by ``land_batch``.
 
     With ``stop_when_idle`` the query stops once all input available at the start is processed
     (the checkpoint lets a later run resume where it stopped); otherwise it runs until stopped.
     """
-    # the query keeps only its newest progress reports unless told otherwise
-    stream.sparkSession.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(2 ** 31 - 1))
-    counted = stream.transform(bronze_stream)
-    observed = counted.observe(
-        "feed_counts",
-        F.count_if(F.col("feed") == "listing").alias("listing"),
-        F.count_if(F.col("feed") == "indicator").alias("indicator"),
-        F.count_if(F.col("feed") == "rejected").alias("rejected"))
-    query = (observed.writeStream.format("parquet").partitionBy("feed")
-             .option("checkpointLocation", paths.checkpoint).outputMode("append")
-             .trigger(processingTime=interval).start(paths.bronze))
+    query = (stream.transform(bronze_stream).writeStream
+             .foreachBatch(lambda batch, batch_id: land_batch(batch, batch_id, paths))
+             .option("checkpointLocation", f"{paths.checkpoint}-batches")
+             .trigger(processingTime=interval).start())
     if stop_when_idle:
         query.processAllAvailable()
         query.stop()
     else:
         query.awaitTermination()
-    reports = []
-    for progress in query.recentProgress:
-        metrics = (progress.get("observedMetrics") or {}).get("feed_counts") if isinstance(
-            progress, dict) else progress.observedMetrics.get("feed_counts")
-        if metrics is not None:
-            batch = progress["batchId"] if isinstance(progress, dict) else progress.batchId
-            reports.append({"batch_id": batch, **metrics.asDict()})
-    return reports
+
+
+def batch_counts(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """Messages per feed of every micro-batch that ``run_continuous`` landed, and its folder."""
+    if not path_exists(spark, paths.batch_feed_counts):
+        return spark.createDataFrame([], BATCH_COUNTS)
+    log = spark.read.schema(BATCH_COUNTS).parquet(paths.batch_feed_counts)
+    return log.groupBy("batch_id").agg(F.max(F.struct("folder", *FEEDS)).alias("newest")).select(
+        "batch_id", "newest.*")
+
+
+def read_batches(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """The bronze rows that ``run_continuous`` landed, each once."""
+    if not path_exists(spark, paths.batches):
+        return spark.createDataFrame([], BRONZE_TYPES)
+    stored = spark.read.schema(T.StructType([*BRONZE_TYPES, T.StructField("folder", T.StringType())]))
+    landed = batch_counts(spark, paths).select("folder")
+    return stored.parquet(paths.batches).join(landed, "folder", "left_semi").select(*BRONZE_COLUMNS)
 
 
 def start_positions(commits: DataFrame, group: str) -> DataFrame:

@@ -48,12 +48,45 @@ def test_continuous_ingest_across_restarts(spark, folder, scratch_dir, batch_rou
     def stream():
         return read_topic_stream(spark, topic_dir + "/*", max_files_per_trigger=1)
 
-    first = ingest.run_continuous(stream(), paths, "1 second")
-    assert sum(r["listing"] + r["indicator"] + r["rejected"] for r in first) > 0
+    def landed():
+        return sum(r["listing"] + r["indicator"] + r["rejected"]
+                   for r in ingest.batch_counts(spark, paths).collect())
+
+    assert landed() == ingest.read_batches(spark, paths).count() == 0
+    ingest.run_continuous(stream(), paths, "1 second")
+    assert landed() == messages.where("message_offset % 2 = 0").count() > 0
     messages.where("message_offset % 2 = 1").coalesce(1).write.parquet(f"{topic_dir}/seg=1")
     ingest.run_continuous(stream(), paths, "1 second")
     ingest.run_continuous(stream(), paths, "1 second")
-    assert _key_rows(ingest.read_bronze(spark, paths)) == _key_rows(batch_routed)
+    assert landed() == messages.count()
+    assert _key_rows(ingest.read_batches(spark, paths)) == _key_rows(batch_routed)
+
+
+def test_repeated_and_unfinished_batches_count_once(spark, small_dir, scratch_dir):
+    rows = ingest.bronze_stream(tables.topic_messages(spark, small_dir))
+    even, odd = rows.where("message_offset % 2 = 0"), rows.where("message_offset % 2 = 1")
+    paths = ingest.IngestPaths(scratch_dir)
+    for batch, batch_id in ((even, 0), (odd, 1), (odd, 1), (rows.limit(0), 2)):
+        ingest.land_batch(batch, batch_id, paths)
+    # a batch whose run stopped before it was logged
+    even.write.partitionBy("feed").parquet(f"{paths.batches}/folder=b0-stopped")
+    assert _key_rows(ingest.read_batches(spark, paths)) == _key_rows(rows)
+    counts = {r.batch_id: r.listing + r.indicator + r.rejected
+              for r in ingest.batch_counts(spark, paths).collect()}
+    assert counts == {0: even.count(), 1: odd.count(), 2: 0}
+
+
+def test_an_earlier_result_stays_readable(spark, small_dir, scratch_dir):
+    topic, result, state = (os.path.join(scratch_dir, name) for name in ("topic", "result", "state"))
+    messages = tables.topic_messages(spark, small_dir)
+    schema = stream_jobs.FEED_COUNT_SCHEMA
+    results = []
+    for part in range(2):
+        messages.where(f"message_offset % 2 = {part}").coalesce(1).write.parquet(f"{topic}/seg={part}")
+        aggregates.run_complete(aggregates.feed_count_stream(read_topic_stream(spark, topic + "/*")), result, state)
+        results.append(aggregates.read_result(spark, result, schema))
+    totals = [r.agg(F.sum("messages")).first()[0] for r in results]
+    assert totals == [messages.where("message_offset % 2 = 0").count(), messages.count()]
 
 
 def test_resume_reads_only_after_committed_positions(spark, folder, batch_routed):
