@@ -30,7 +30,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and the text decoded from them, as digests."""
-    return pieces.piece_ids(_documents(spark, folder))
+    return pieces.piece_report(_documents(spark, folder))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import hashlib
 import os
 from collections.abc import Iterator
 
@@ -12,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homeledger.llm.chunks import ChunkEncoder, pick
+from homeledger.llm.chunks import ChunkEncoder, pick, portions
 from homeledger.session import ship_package
 
 BLANK = "▁"
@@ -57,9 +56,6 @@ class PieceTable:
         self.pairs: dict[tuple[str, str], bool] = {}
         self.spelled_at = np.concatenate([[0], np.cumsum([len(x) for x in spelled])])
         self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
-        digits = [b"%d," % i for i in range(size)]
-        self.digits_at = np.concatenate([[0], np.cumsum([len(x) for x in digits])])
-        self.digits = np.frombuffer(b"".join(digits), np.uint8)
 
     def merged(self, text: str) -> list[str]:
         """The text after merging neighbours, best score first and leftmost among equals."""
@@ -121,11 +117,6 @@ class PieceTable:
         text = pick(self.spelled_at, self.spelled, ids)[0].tobytes()
         return text[1:] if text[:1] == b" " else text
 
-    def digests(self, ids: np.ndarray) -> tuple[str, str]:
-        """SHA-256 of the ids in decimals joined by commas, and of the text decoded from them."""
-        listed = pick(self.digits_at, self.digits, ids)[0][:-1]
-        return hashlib.sha256(listed).hexdigest(), hashlib.sha256(self.decode(ids)).hexdigest()
-
 
 @functools.lru_cache(maxsize=2)
 def _tools(model: bytes) -> tuple[PieceTable, ChunkEncoder]:
@@ -145,29 +136,38 @@ def encode_texts(texts: list[str], model: bytes) -> tuple[np.ndarray, np.ndarray
 
 
 def piece_ids(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """Encode and decode every whole text with a SentencePiece BPE model.
+    """Encode every whole text with a SentencePiece BPE model, and decode the ids again.
 
-    Returns ``doc_id, n_tokens, ids_sha256, decoded_sha256``.  A missing text counts as empty and
-    has no tokens.  Characters outside the vocabulary become byte tokens.  Repeated rows give
-    repeated results; columns besides ``doc_id`` and ``text`` are ignored.
+    Returns ``doc_id, ids, decoded``.  A missing text counts as empty and has no tokens.  Characters
+    outside the vocabulary become byte tokens.  ``decoded`` is the text as the model normalises it.
+    Repeated rows give repeated results; columns besides ``doc_id`` and ``text`` are ignored.
     """
     with open(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         content = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, _ = _tools(content)
-        for batch in batches:
+        for batch in (part for whole in batches for part in portions(whole, "text")):
             ids, ends = encode_texts(batch.column("text").to_pylist(), content)
-            starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
-            digests = [table.digests(ids[a:b]) for a, b in zip(starts, ends)]
+            starts = np.concatenate([[0], ends])
+            decoded = [table.decode(ids[a:b]) for a, b in zip(starts, ends)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ends - starts, pa.int64()),
-                 pa.array([x[0] for x in digests], pa.string()),
-                 pa.array([x[1] for x in digests], pa.string())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+                [batch.column("doc_id"),
+                 pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32())),
+                 pa.array(decoded, pa.binary()).cast(pa.string())], names=["doc_id", "ids", "decoded"])
 
     ship_package(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return texts.mapInArrow(run, "doc_id long, ids array<int>, decoded string")
+
+
+def piece_report(docs: DataFrame, model: str | None = None) -> DataFrame:
+    """What ``piece_ids`` gives per document, as ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
+
+    The ids are hashed as decimals joined by commas.
+    """
+    listed = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return piece_ids(docs, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

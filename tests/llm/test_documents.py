@@ -217,13 +217,15 @@ def test_sentence_pieces_match_the_library(docs, rows):
 
     library = sentencepiece.SentencePieceProcessor(
         model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    expected = Counter()
+    expected, encoded = Counter(), Counter()
     for row in rows:
         ids = library.encode(row[1] or "")
         listed, text = ",".join(map(str, ids)), library.decode(ids)
+        encoded[row[0], tuple(ids), text] += 1
         expected[row[0], len(ids), hashlib.sha256(listed.encode()).hexdigest(),
                  hashlib.sha256(text.encode()).hexdigest()] += 1
-    assert counted(pieces.piece_ids(docs)) == expected
+    assert counted(pieces.piece_report(docs)) == expected
+    assert Counter((r.doc_id, tuple(r.ids), r.decoded) for r in pieces.piece_ids(docs).collect()) == encoded
 
 
 def test_quality_on_held_out_documents(spark, data_dir):
@@ -242,6 +244,6 @@ def test_quality_without_labels(spark, docs, rows):
 @pytest.mark.parametrize("run", [
     copies.copy_groups, copies.drop_copies, shards.interleave_sources, repeats.repeat_report,
     repeats.without_repeats, ngrams.near_copies, ngrams.drop_near_copies, packing.pack_documents,
-    packing.packing_report, token_files.token_file_report, pieces.piece_ids])
+    packing.packing_report, token_files.token_file_report, pieces.piece_ids, pieces.piece_report])
 def test_empty_tables_give_empty_results(empty, run):
     assert run(empty).count() == 0
