@@ -21,7 +21,7 @@ from homeledger.operators.marts import gold_market_overview
 from homeledger.operators.messages import FEED_INDICATOR, FEED_LISTING, route_messages
 from homeledger.operators.partials import SCHEMA, listing_partials, merge_partials
 from homeledger.operators.staging import stage_indicators, stage_listings
-from homeledger.session import folder_names, read_text, write_text
+from homeledger.session import folder_names, path_exists, read_text, write_text
 
 
 def routed_stream(messages: DataFrame) -> DataFrame:
@@ -72,20 +72,21 @@ def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 PARTIALS = "listings"
 LATEST = "indicators"
+COMPLETE = "_complete"
 
 
 def write_overview_partials(batch: DataFrame, batch_id: int, root: str) -> None:
     """One micro-batch of routed messages as mergeable partials: its listing partials
-    (``operators.partials``) and the newest point of each indicator series, each written under
-    ``batch_id=<id>`` (overwritten if the batch is replayed)."""
+    (``operators.partials``) and the newest point of each indicator series, in a folder of
+    this attempt.  A marker written last completes it, so an attempt that failed is never read."""
+    attempt = f"{root}/batches/{batch_id}-{uuid.uuid4().hex[:8]}"
     batch = batch.persist()
     try:
         listings = stage_listings(batch.where(F.col("feed") == FEED_LISTING))
         indicators = stage_indicators(batch.where(F.col("feed") == FEED_INDICATOR))
-        listing_partials(listings).write.mode("overwrite").parquet(
-            f"{root}/{PARTIALS}/batch_id={batch_id}")
-        latest_per_series(indicators).write.mode("overwrite").parquet(
-            f"{root}/{LATEST}/batch_id={batch_id}")
+        listing_partials(listings).write.parquet(f"{attempt}/{PARTIALS}")
+        latest_per_series(indicators).write.parquet(f"{attempt}/{LATEST}")
+        write_text(batch.sparkSession, f"{attempt}/{COMPLETE}", str(batch_id))
     finally:
         batch.unpersist()
 
@@ -111,11 +112,12 @@ def merge_batches(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     pointer = f"{root}/_merged"
     current = read_text(spark, pointer)
     last = int(current.partition("-")[0]) if current else -1
-    batches = [int(name.partition("=")[2]) for name in folder_names(spark, f"{root}/{LATEST}")]
-    new = sorted(batch for batch in batches if batch > last)
+    attempts = {int(name.partition("-")[0]): name for name in folder_names(spark, f"{root}/batches")
+                if int(name.partition("-")[0]) > last and path_exists(spark, f"{root}/batches/{name}/{COMPLETE}")}
+    new = sorted(attempts)  # complete attempts at a batch hold the same messages, so one of them is enough
 
     def parts(kind: str, schema: str) -> DataFrame:
-        paths = [f"{root}/{kind}/batch_id={batch}" for batch in new]
+        paths = [f"{root}/batches/{attempts[batch]}/{kind}" for batch in new]
         if current:
             paths.append(f"{root}/merged/{current}/{kind}")
         return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

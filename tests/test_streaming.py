@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from homeledger.operators import marts
 from homeledger.operators.indicators import latest_per_series
 from homeledger.operators.messages import bronze_rows, feed_counts, route_messages
+from homeledger.operators.partials import listing_partials
 from homeledger.operators.staging import stage_indicators, stage_listings
 from homeledger.plans import stream_jobs
 from homeledger.sources import tables
@@ -134,9 +135,12 @@ def test_overview_merges_only_new_batches(spark, small_dir, scratch_dir):
     listings = stage_listings(routed.where("feed = 'listing'"))
     indicators = stage_indicators(routed.where("feed = 'indicator'"))
     assert aggregates.merged_overview(spark, scratch_dir).first().total_listings == 0
+    # an attempt that stopped half-way
+    listing_partials(listings).write.parquet(f"{scratch_dir}/batches/0-stopped/listings")
     third = F.pmod("message_offset", F.lit(3))
     for batch_id in range(3):
-        aggregates.write_overview_partials(routed.where(third == batch_id), batch_id, scratch_dir)
+        for _ in range(1 + batch_id % 2):  # the second batch is repeated, as after a failure
+            aggregates.write_overview_partials(routed.where(third == batch_id), batch_id, scratch_dir)
         if batch_id != 1:
             got = aggregates.merged_overview(spark, scratch_dir)
     assert [tuple(r) for r in got.collect()] == [
