@@ -102,3 +102,13 @@ def test_captures_meet_the_entries_of_their_time(spark):
     assert len(found) == len(captures)
     assert sorted(r.page_id for r in found if r.blocked) == [2, 3, 3, 5]
     assert {(r.n_block, r.n_allow) for r in found if r.page_id == 6} == {(1, 1)}
+
+
+def test_captures_without_entries_and_entries_without_captures(spark):
+    captures = spark.createDataFrame([(1, "http://spam.org", datetime.datetime(2026, 1, 9))],
+                                     "page_id long, url string, fetched_at timestamp")
+    changes = spark.createDataFrame([("spam.org", "a", "block", "add", datetime.datetime(2026, 1, 1))],
+                                    "domain string, list_name string, kind string, change string, "
+                                    "changed_at timestamp")
+    assert [r.blocked for r in judge_captures(captures, changes.limit(0)).collect()] == [False]
+    assert judge_captures(captures.limit(0), changes).count() == 0
