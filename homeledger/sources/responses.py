@@ -3,15 +3,17 @@
 A response counts when its status is 200 and its body is one strict JSON object holding an
 ``observations`` array.  Cut-off bodies, error objects and bodies without the array give no
 rows.  Field text is kept as written (see ``homeledger.functions.json_text``).  Bodies are parsed
-once per response inside an Arrow-batched pandas UDF; the exploded observations are built by
-Spark, so a large response fans out across the plan like any other row.
+one at a time and handed on in small batches, so that a task's memory does not grow with the
+number of responses; the exploded observations are built by Spark, so a large response fans out
+across the plan like any other row.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,8 @@ _ELEMENT = T.StructType(
     + [T.StructField("payload_json", T.StringType())])
 _ELEMENTS = T.ArrayType(_ELEMENT)
 
+PORTION = 4 << 20
+
 
 def observation_elements(body) -> str | None:
     """JSON list describing each element of the body's observations array, or None when the
@@ -63,18 +67,29 @@ def observation_elements(body) -> str | None:
     return json.dumps(out)
 
 
-@F.pandas_udf(T.StringType())
-def _elements_udf(bodies: pd.Series) -> pd.Series:
-    return pd.Series([observation_elements(b) for b in bodies], dtype=object)
+def _with_elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each body, the last column, by its elements, in batches of about ``PORTION`` characters."""
+    for batch in batches:
+        done, held, size = 0, [], 0
+        for n, body in enumerate(batch.column("body"), 1):
+            held.append(observation_elements(body.as_py()))
+            size += len(held[-1] or "")
+            if size >= PORTION or n == batch.num_rows:
+                rest = batch.slice(done, len(held)).columns[:-1]
+                yield pa.RecordBatch.from_arrays([*rest, pa.array(held, pa.string())],
+                                                 names=[*batch.schema.names[:-1], "elements"])
+                done, held, size = n, [], 0
 
 
 def parsed_responses(responses: DataFrame) -> DataFrame:
     """Each response with ``_e``, its observations elements, or NULL when the response is not
     a status-200 JSON object holding an observations array (such responses are skipped)."""
     ship_package(responses.sparkSession)
-    elements = F.when(F.col("status_code") == F.lit(200),
-                      F.from_json(_elements_udf(F.col("body")), _ELEMENTS))
-    return responses.select("response_id", "series_id", "status_code", elements.alias("_e"))
+    bodies = responses.select("response_id", "series_id", "status_code",
+                              F.when(F.col("status_code") == F.lit(200), F.col("body")).alias("body"))
+    schema = T.StructType([*bodies.schema.fields[:-1], T.StructField("elements", T.StringType())])
+    return bodies.mapInArrow(_with_elements, schema).select(
+        "response_id", "series_id", "status_code", F.from_json("elements", _ELEMENTS).alias("_e"))
 
 
 def skipped_responses(parsed: DataFrame) -> DataFrame:
