@@ -1,6 +1,7 @@
 """Coders and encoders on generated input."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -31,6 +32,22 @@ def test_blocks_are_checked():
         range_coder.decode(bytes(frame))
 
 
+def test_coding_is_fast_and_close_to_the_entropy():
+    ids = np.random.default_rng(1).zipf(1.3, 3_000_000)
+    ids = ids[ids < 50_000][:2_000_000]
+    begin = time.process_time()
+    total = 0
+    for x in ids.tolist():
+        total = total * 31 + x & 0xFFFF
+    loop = time.process_time()
+    frame = range_coder.encode(ids)
+    assert (range_coder.decode(frame) == ids).all()
+    assert time.process_time() - loop < 8 * (loop - begin)
+    share = np.bincount(ids) / len(ids)
+    entropy = -(share[share > 0] * np.log2(share[share > 0])).sum()
+    assert 8 * len(frame) < 1.05 * entropy * len(ids)
+
+
 @pytest.fixture(scope="module")
 def libraries():
     import sentencepiece
