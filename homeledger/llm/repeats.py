@@ -22,8 +22,7 @@ from homeledger.llm.storage import stored
 from homeledger.session import ship_package
 
 LENGTH = 200
-GRAM = 32
-REACH = LENGTH - GRAM + 1  # grams inside a string
+GRAM, LONG_GRAM = 32, 128
 SEPARATOR = 0xFF  # in no UTF-8 text
 BATCH = 1 << 20
 SUFFIXES = 40_000
@@ -62,11 +61,12 @@ class _Hashes:
         return x
 
 
-def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+def anchors(texts: list[bytes], gram: int = GRAM) -> tuple[np.ndarray, ...]:
     """The anchors of all strings in the texts: text, key, content hash, first start and count.
 
     Neighbouring strings share an anchor; together they are one stretch of the text.
     """
+    reach = LENGTH - gram + 1  # grams inside a string
     data = np.frombuffer(b"".join(texts), np.uint8)
     lengths = np.array([len(t) for t in texts], np.int64)
     strings = np.maximum(lengths - LENGTH + 1, 0)
@@ -74,15 +74,15 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
         none, hashed = np.zeros(0, np.int64), np.zeros(0, np.uint64)
         return none, hashed, hashed, none, none
     hashes = _Hashes(data)
-    low = hashes.of_all(GRAM)
+    low = hashes.of_all(gram)
     keys = low.copy()
     low &= np.uint64(0xFFFFFFFF00000000)
     low |= np.arange(len(low), dtype=np.uint64)
     span = 1
-    while span * 2 <= REACH:
+    while span * 2 <= reach:
         low = np.minimum(low[:-span], low[span:])
         span *= 2
-    low = np.minimum(low[:len(low) - (REACH - span)], low[REACH - span:])
+    low = np.minimum(low[:len(low) - (reach - span)], low[reach - span:])
     begins = np.cumsum(lengths) - lengths
     owner = np.repeat(np.arange(len(texts)), strings)
     nth = np.arange(len(owner)) - np.repeat(np.cumsum(strings) - strings, strings)
@@ -221,18 +221,18 @@ def _segments(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             for packed, places in zip(batch.column("packed").to_pylist(),
                                       batch.column("places").to_pylist(), strict=True):
                 text = unpack.decompress(packed)
-                rows += [(p["key"], p["segment"], p["common"],
+                rows += [(p["key"], p["segment"], p["many"],
                           text[p["start"]:p["start"] + p["strings"] + LENGTH - 1]) for p in places]
             columns = list(zip(*rows, strict=True)) or [[]] * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
                  pa.array(columns[2], pa.bool_()), pa.array(columns[3], pa.binary())],
-                names=["key", "segment", "common", "bytes"])
+                names=["key", "segment", "many", "bytes"])
 
     places = wanted.groupBy("row").agg(F.collect_list(
-        F.struct("key", "segment", "common", "start", "strings")).alias("places"))
+        F.struct("key", "segment", "many", "start", "strings")).alias("places"))
     return texts.select("row", "packed").join(places, "row").drop("row").mapInArrow(
-        run, "key long, segment long, common boolean, bytes binary")
+        run, "key long, segment long, many boolean, bytes binary")
 
 
 SPANS = "key long, segment long, spans array<struct<begin: int, end: int>>"
@@ -270,6 +270,29 @@ def _covered_by_suffixes(segments: DataFrame) -> DataFrame:
             .sortWithinPartitions("key").mapInPandas(run, SPANS))
 
 
+def _with_long_repeats(segments: DataFrame) -> DataFrame:
+    """The segments that can hold a repeated string.
+
+    A common phrase is the anchor of many strings that have nothing else in common.  Equal strings
+    also have equal anchors of ``LONG_GRAM`` bytes, which few others share.
+    """
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for a in range(0, len(frame), 4_096):
+                part = frame.iloc[a:a + 4_096]
+                owner, long_key, *_ = anchors(part["bytes"].tolist(), LONG_GRAM)
+                yield pd.DataFrame({"key": part["key"].to_numpy()[owner],
+                                    "segment": part["segment"].to_numpy()[owner],
+                                    "long_key": long_key.view(np.int64)})
+
+    found = stored(segments.select("key", "segment", "bytes").mapInPandas(
+        run, "key long, segment long, long_key long"), "long-anchors")
+    repeated = found.groupBy("long_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    kinds = found.join(repeated, "long_key").select("key", "segment").distinct()
+    return segments.join(kinds, ["key", "segment"])
+
+
 def _covered_by_hash(segments: DataFrame) -> DataFrame:
     """The same for anchors with very many different segments, which would not fit one task.
 
@@ -293,7 +316,7 @@ def _covered_by_hash(segments: DataFrame) -> DataFrame:
                     "head": hashes.of(at, at + LENGTH // 2).view(np.int64),
                     "tail": hashes.of(at + LENGTH // 2, at + LENGTH).view(np.int64)})
 
-    strings = stored(segments.select("key", "segment", "bytes").mapInPandas(
+    strings = stored(_with_long_repeats(segments).select("key", "segment", "bytes").mapInPandas(
         run, "key long, segment long, nth int, head long, tail long"), "strings")
     repeated = stored(strings.groupBy("head", "tail").agg(F.count(F.lit(1)).alias("n"))
                       .where("n > 1").drop("n"), "repeated-strings")
@@ -372,14 +395,16 @@ def cut_repeats(docs: DataFrame, carried: list[str], characters: bool = False) -
         F.min(F.struct("row", "start", "strings")).alias("place")), "segment-kinds")
     variants = stored(kinds.groupBy("key").agg(F.count(F.lit(1)).alias("variants"))
                       .where("variants > 1"), "variants")
-    wanted = kinds.join(variants, "key")
-    few = F.col("variants") <= MOST_VARIANTS
-    rows = wanted.select("key", "segment", "common", "variants", "place.*")
-    small = _covered_by_suffixes(_segments(texts, rows.where(few)))
-    results = [small]
-    if variants.where(~few).limit(1).count():
-        results.append(_covered_by_hash(stored(_segments(texts, rows.where(~few)), "segments")))
-    spans = functools.reduce(DataFrame.unionByName, results).where(F.size("spans") > 0)
+    many = F.col("variants") > MOST_VARIANTS
+    segments = _segments(texts, kinds.join(variants, "key").select(
+        "key", "segment", many.alias("many"), "place.*"))
+    if variants.where(many).limit(1).count():
+        segments = stored(segments, "segments")  # read twice, so that the texts are moved once
+        spans = _covered_by_suffixes(segments.where("not many")).unionByName(
+            _covered_by_hash(segments.where("many")))
+    else:
+        spans = _covered_by_suffixes(segments)
+    spans = spans.where(F.size("spans") > 0)
 
     whole = F.array(F.struct(F.lit(0).alias("begin"), (F.col("strings") + LENGTH - 1).alias("end")))
     judged = stored(kinds.select("key", "segment", "common").join(spans, ["key", "segment"], "left")

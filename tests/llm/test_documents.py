@@ -247,3 +247,14 @@ def test_quality_without_labels(spark, docs, rows):
     packing.packing_report, token_files.token_file_report, pieces.piece_ids, pieces.piece_report])
 def test_empty_tables_give_empty_results(empty, run):
     assert run(empty).count() == 0
+
+
+def test_common_phrases_alone_repeat_nothing(spark):
+    """Strings around a common phrase are only counted where more than the phrase is equal."""
+    draw = random.Random(8)
+    phrase, passage = b"a phrase that stands in very many texts", bytes(draw.choices(range(97, 123), k=210))
+    texts = [bytes(draw.choices(range(97, 123), k=120)) + phrase + bytes(draw.choices(range(97, 123), k=120))
+             for _ in range(40)] + [b"one " + passage, b"two " + passage]
+    segments = spark.createDataFrame([(7, n, t) for n, t in enumerate(texts)],
+                                     "key long, segment long, bytes binary")
+    assert sorted(r.segment for r in repeats._with_long_repeats(segments).collect()) == [40, 41]
